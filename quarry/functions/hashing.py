@@ -38,3 +38,11 @@ def normal_hash(seed_a: str, seed_b: str, key: Column | str) -> Column:
     a = (hash_bits(seed_a, key).cast("double") + F.lit(0.5)) / F.lit(TWO_32)
     b = unit_hash(seed_b, key)
     return F.sqrt(F.lit(-2.0) * F.log(a)) * F.cos(F.lit(2.0 * math.pi) * b)
+
+
+def unit_hash_sql(seed: str, key_sql: str) -> str:
+    """The same unit hash written in DuckDB SQL, for reference queries."""
+    return (
+        f"(CAST(('0x' || substr(md5('{seed}:' || CAST({key_sql} AS VARCHAR)), 1, 8)) AS BIGINT) "
+        f"/ 4294967296.0)"
+    )
