@@ -116,24 +116,57 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None, buckets
 
     count, mean, stddev, variance (sample), min, q25, q50, q75 (exact: value
     at 1-based rank max(1, ceil(p*count))), max, distinct, nulls.
+
+    The columns are unpivoted into (column, value) pairs and reduced to
+    counts per distinct value first; every statistic is then computed from
+    that (much smaller) table.  Moments use two passes over it -- the mean
+    first (exact decimal arithmetic for integer columns), then squared
+    deviations from that mean -- which avoids the cancellation a one-pass
+    variance suffers on large values such as 64-bit ids.
     """
     columns = list(columns or numeric_columns(df))
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value")) for c in columns])
-        ).alias("_p")
-    ).select("_p.*")
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.var_samp("value").alias("variance"),
+    types = {f.name: f.dataType for f in df.schema.fields}
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+    def pair(c: str) -> Column:
+        col = F.col(f"`{c}`")
+        exact = col.cast("decimal(38,0)") if isinstance(types[c], integral) else F.lit(None).cast("decimal(38,0)")
+        return F.struct(
+            F.lit(c).alias("column_name"), col.cast("double").alias("value"), exact.alias("exact")
+        )
+
+    long = df.select(F.explode(F.array(*[pair(c) for c in columns])).alias("_p")).select("_p.*")
+    counts = long.groupBy("column_name", "value", "exact").agg(F.count(F.lit(1)).alias("_n"))
+    present = F.col("value").isNotNull()
+    first = counts.groupBy("column_name").agg(
+        F.sum(F.when(present, F.col("_n")).otherwise(0)).alias("count"),
+        F.sum(F.when(~present, F.col("_n")).otherwise(0)).alias("nulls"),
+        F.count_if(present).alias("distinct"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.count_distinct("value").alias("distinct"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.sum(F.col("_n") * F.col("value")).alias("_sum"),
+        F.sum(F.col("_n").cast("decimal(20,0)") * F.col("exact")).alias("_exact_sum"),
+    )
+    mean = F.when(
+        F.col("_exact_sum").isNotNull(), (F.col("_exact_sum") / F.col("count")).cast("double")
+    ).otherwise(F.col("_sum") / F.col("count"))
+    firsts = first.withColumn("mean", F.when(F.col("count") > 0, mean)).withColumn(
+        "_exact_mean",
+        F.when(F.col("count") > 0, F.col("_exact_sum").cast("decimal(38,6)") / F.col("count").cast("decimal(20,0)")),
+    )
+    dev = F.when(
+        F.col("exact").isNotNull(), (F.col("exact") - F.col("_exact_mean")).cast("double")
+    ).otherwise(F.col("value") - F.col("mean"))
+    second = (
+        counts.where(present)
+        .join(F.broadcast(firsts.select("column_name", "mean", "_exact_mean")), "column_name")
+        .groupBy("column_name")
+        .agg(F.sum(F.col("_n") * dev * dev).alias("_m2"))
+    )
+    moments = firsts.join(second, "column_name", "left").withColumn(
+        "variance", F.when(F.col("count") >= 2, F.col("_m2") / (F.col("count") - 1))
     )
-    ranges = value_rank_ranges(long, "value", ["column_name"], buckets)
+    ranges = value_rank_ranges(counts.where(present).select("column_name", "value", "_n"), "value", ["column_name"], buckets, weight="_n")
     quart = (
         values_at_ranks(ranges, "value", [0.25, 0.5, 0.75], ["column_name"])
         .groupBy("column_name")
@@ -143,9 +176,9 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None, buckets
     )
     return moments.join(quart, "column_name", "left").select(
         "column_name",
-        "count",
+        F.col("count").cast("bigint").alias("count"),
         "mean",
-        "stddev",
+        F.sqrt("variance").alias("stddev"),
         "variance",
         "min",
         "q25",
@@ -153,7 +186,7 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None, buckets
         "q75",
         "max",
         F.col("distinct").cast("bigint").alias("distinct"),
-        "nulls",
+        F.col("nulls").cast("bigint").alias("nulls"),
     )
 
 

@@ -199,8 +199,9 @@ def house_price_regression(spark: SparkSession, root: str) -> DataFrame:
 _PROFILE_COLUMNS = ["id", *DOUBLE_FIELDS]
 
 HOUSE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
-    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev,
-  var_samp({c}) AS variance, CAST(min({c}) AS DOUBLE) AS min,
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,
+  sqrt(var_samp({c} - (SELECT min({c}) FROM house_sales))) AS stddev,
+  var_samp({c} - (SELECT min({c}) FROM house_sales)) AS variance, CAST(min({c}) AS DOUBLE) AS min,
   CAST(quantile_disc({c}, 0.25) AS DOUBLE) AS q25, CAST(quantile_disc({c}, 0.5) AS DOUBLE) AS q50,
   CAST(quantile_disc({c}, 0.75) AS DOUBLE) AS q75, CAST(max({c}) AS DOUBLE) AS max,
   count(DISTINCT {c}) AS distinct, count(*) - count({c}) AS nulls FROM house_sales"""

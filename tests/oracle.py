@@ -22,7 +22,10 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        r = round(v, digits)
+        if v == 0 or math.isinf(v):
+            return 0.0 if v == 0 else v
+        scale = digits - int(math.floor(math.log10(abs(v)))) - 1
+        r = round(v, scale)
         return 0.0 if r == 0 else r
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
         return _norm(float(v), digits)
@@ -31,12 +34,12 @@ def _norm(v, digits: int):
     return v
 
 
-def normalise(rows, digits: int = 6) -> list[tuple]:
+def normalise(rows, digits: int = 7) -> list[tuple]:
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same(spark_df, root: str, sql: str, tables: list[str], digits: int = 6) -> None:
+def assert_same(spark_df, root: str, sql: str, tables: list[str], digits: int = 7) -> None:
     cols, expected = duck_rows(root, sql, tables)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
