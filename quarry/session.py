@@ -17,11 +17,16 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", app: str = "quarry") -> SparkSession:
-    """A local session tuned for small tables: few shuffle partitions, UTC, AQE on."""
+def local_session(cores: int | str = "*", app: str = "quarry", driver_memory: str = "8g") -> SparkSession:
+    """A local session tuned for small tables: few shuffle partitions, UTC, AQE on.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    of the whole "cluster"; wide PCA also decomposes its covariance there.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
