@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, OneVsRest
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_int, strip_space
-from quarry.operators import metrics, profile, quantiles, sampling
+from quarry.operators import features, metrics, profile, quantiles, sampling
 from quarry.operators.joins import label_presence
 from quarry.sources.tables import read_table
 from quarry.sources.writer import persist_outputs
@@ -188,20 +188,13 @@ def delay_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
     typed = typed_flights(flights(spark, root)).where(F.col("ArrDelay").isNotNull())
     data = typed.select(*CATEGORICAL, *NUMERIC, delay_flag().alias("label"), "ArrDelay")
     train, test = _split_rows(data)
-    indexers = [
-        StringIndexer(
-            inputCol=c,
-            outputCol=f"{c}Indexed",
-            handleInvalid="skip",
-            stringOrderType="frequencyDesc",
-        )
-        for c in CATEGORICAL
-    ]
+    train = train.cache()
+    indexers = [features.category_indexer(CATEGORICAL, "skip")]
     assembler = VectorAssembler(
         inputCols=[f"{c}Indexed" for c in CATEGORICAL] + NUMERIC, outputCol="features", handleInvalid="skip"
     )
     lr = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8)
-    model = Pipeline(stages=[*indexers, assembler, OneVsRest(classifier=lr)]).fit(train)
+    model = Pipeline(stages=[*indexers, assembler, OneVsRest(classifier=lr, parallelism=2)]).fit(train)
     scored = model.transform(test)
     quality = metrics.multiclass_summary(scored)
     train_labels = train.select("label").distinct()

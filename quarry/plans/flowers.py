@@ -146,7 +146,7 @@ def classifier_comparison_report(spark: SparkSession, root: str) -> dict[str, Da
         "perceptron": MultilayerPerceptronClassifier(
             layers=[len(MEASURES), 5, 4, max(classes, 2)], blockSize=128, seed=1234, maxIter=100
         ),
-        "one_vs_rest": OneVsRest(classifier=LogisticRegression(regParam=0.01)),
+        "one_vs_rest": OneVsRest(classifier=LogisticRegression(regParam=0.01), parallelism=4),
     }
     rows, confusions = [], []
     for name, est in models.items():

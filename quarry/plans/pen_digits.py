@@ -103,7 +103,7 @@ def digit_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
         return d.select("digit_id", "label", features.as_vector(COORDS).alias("features"))
 
     tr = prep(train).cache()
-    model = OneVsRest(classifier=LogisticRegression(regParam=0.01)).fit(tr)
+    model = OneVsRest(classifier=LogisticRegression(regParam=0.01), parallelism=4).fit(tr)
     scored = model.transform(prep(test))
     per = metrics.per_class_metrics(scored).select("label", "support", "precision", "recall", "f1", "accuracy")
     shapes = profile.table_shape(train, "train").join(
