@@ -83,31 +83,45 @@ def _stack_row(wide: DataFrame, columns: Sequence[str], value_name: str, cast: s
     return wide.select(F.explode(F.array(*pairs)).alias("_r")).select("_r.*")
 
 
+def _as_text(f: T.StructField) -> Column:
+    """A column's value as exact text for distinct counting (-0.0 folded into 0.0)."""
+    c = F.col(f"`{f.name}`")
+    if isinstance(f.dataType, FLOATING):
+        c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+    return c.cast("string")
+
+
+def long_values(df: DataFrame, fields: Sequence[T.StructField] | None = None) -> DataFrame:
+    """Unpivot columns into (column_name, value as text) rows."""
+    fields = list(fields or df.schema.fields)
+    pairs = [F.struct(F.lit(f.name).alias("column_name"), _as_text(f).alias("value")) for f in fields]
+    return df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
+
+
 def column_inventory(df: DataFrame, name: str) -> DataFrame:
     """Type, rows, nulls and exact distinct non-null values of every column.
 
-    One aggregate computes all columns; Spark rewrites the several distinct
-    counts into one expanded aggregation instead of one pass per column.
+    All columns are unpivoted into one (column, value) stream and counted per
+    distinct value -- map-side partial aggregation shrinks each column to its
+    distinct values before the shuffle -- then reduced to one row per column.
     """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col("_rows").alias("rows"),
-            F.col(f"_n{i}").alias("nulls"),
-            F.col(f"_d{i}").cast("bigint").alias("distinct"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("_r")).select(
-        F.lit(name).alias("table_name"), "_r.*"
+    per_value = long_values(df, fields).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    per_column = per_value.groupBy("column_name").agg(
+        F.sum("_n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).alias("nulls"),
+        F.count("value").alias("distinct"),
+    )
+    types = df.sparkSession.createDataFrame(
+        [(f.name, f.dataType.simpleString()) for f in fields], "column_name string, data_type string"
+    )
+    return per_column.join(F.broadcast(types), "column_name").select(
+        F.lit(name).alias("table_name"),
+        "column_name",
+        "data_type",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("nulls").cast("bigint").alias("nulls"),
+        F.col("distinct").cast("bigint").alias("distinct"),
     )
 
 
@@ -289,14 +303,15 @@ def pair_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = []
     for k, (a, b) in enumerate(pairs):
         den = F.col(f"_sa{k}") * F.col(f"_sb{k}")
-        corr = F.when((F.col(f"_n{k}") >= 2) & (den > 0), F.col(f"_cv{k}") / den)
+        ratio = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"_cv{k}") / den))
+        corr = F.when((F.col(f"_n{k}") >= 2) & (den > 0), ratio)
         rows.append(
             F.struct(
                 F.lit(a).alias("col_a"),
                 F.lit(b).alias("col_b"),
                 F.col(f"_n{k}").alias("pairs"),
                 F.col(f"_cv{k}").alias("covariance"),
-                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), corr)).alias("correlation"),
+                corr.alias("correlation"),
             )
         )
     return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
@@ -338,28 +353,25 @@ def frequent_items(df: DataFrame, columns: Sequence[str], support: float) -> Dat
     )
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
+def approx_distinct(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-null values per column, exact for small cardinalities.
 
-    A HyperLogLog++ sketch per column costs one pass with fixed memory.  Its
-    small-range estimate may still be off by a collision, so columns whose
-    estimate is below ``exact_below`` are recounted exactly in a second pass
-    that only shuffles their (few) distinct values.
+    Columns are unpivoted into (column, value) rows and each column gets one
+    HyperLogLog++ sketch (fixed memory, merged across partitions).  The
+    small-range estimate may still be off by a register collision, so
+    columns whose estimate is below ``exact_below`` are recounted exactly in
+    a second pass that only shuffles their (few) distinct values.
     """
-    cols = df.columns
-    sketch = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(c) for c in cols])
-    est = _stack_row(sketch, cols, "approx_distinct", "bigint")
+    long = long_values(df)
+    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
     small = [r.column_name for r in est.where(F.col("approx_distinct") < exact_below).select("column_name").collect()]
     if not small:
         return est
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in small])
-        ).alias("_p")
-    ).select("_p.*").where(F.col("value").isNotNull())
     exact = (
-        long.distinct()
-        .groupBy("column_name").agg(F.count(F.lit(1)).alias("_exact"))
+        long.where(F.col("column_name").isin(small) & F.col("value").isNotNull())
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("_exact"))
     )
     return est.join(F.broadcast(exact), "column_name", "left").select(
         "column_name",

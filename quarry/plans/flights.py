@@ -161,7 +161,7 @@ def frequent_items(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct counts of every column (exact for small ones)."""
-    return profile.approx_distinct(flights(spark, root), rsd=0.02)
+    return profile.approx_distinct(flights(spark, root), rsd=0.01)
 
 
 SAMPLE_SEED = 20240101

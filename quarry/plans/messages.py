@@ -275,6 +275,7 @@ def classifier_cv_report(spark: SparkSession, root: str, folds: int = FOLDS) ->
         estimator=pipe,
         estimatorParamMaps=grid,
         evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
+        numFolds=folds,
         foldCol="fold",
         parallelism=4,
     )
