@@ -38,6 +38,21 @@ def binary_confusion(scored: DataFrame, label: str = "label", prediction: str =
     ).withColumn("accuracy", (F.col("tp") + F.col("tn")) / F.col("test_rows"))
 
 
+def binary_confusion_sql(scored: DataFrame, view: str, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """The confusion counts written in SQL over a temporary view of the scored rows."""
+    scored.createOrReplaceTempView(view)
+    return scored.sparkSession.sql(
+        f"""
+        SELECT count(*) AS test_rows,
+               count_if({prediction} = 1.0 AND {label} = 1.0) AS tp,
+               count_if({prediction} = 1.0 AND {label} <> 1.0) AS fp,
+               count_if({prediction} <> 1.0 AND {label} <> 1.0) AS tn,
+               count_if({prediction} <> 1.0 AND {label} = 1.0) AS fn
+        FROM {view}
+        """
+    ).withColumn("accuracy", (F.col("tp") + F.col("tn")) / F.col("test_rows"))
+
+
 def curve_areas(scored: DataFrame, label: str = "label", score: str = "score") -> tuple[float, float]:
     """(ROC area, PR area) by trapezoids over exact score thresholds.
 

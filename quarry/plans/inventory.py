@@ -31,7 +31,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
     """Rows and columns of every input table."""
-    return _union([profile.table_shape(read_table(spark, root, t), t) for t in INPUT_TABLES])
+    return _union([profile.table_shape(read_table(spark, root, t, spread=False), t) for t in INPUT_TABLES])
 
 
 def completeness_check(spark: SparkSession, root: str) -> DataFrame:

@@ -277,7 +277,7 @@ def classifier_cv_report(spark: SparkSession, root: str, folds: int = FOLDS) ->
         evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
         numFolds=folds,
         foldCol="fold",
-        parallelism=4,
+        parallelism=8,
     )
     tuned = cv.fit(train)
     best = grid[max(range(len(grid)), key=lambda i: tuned.avgMetrics[i])]

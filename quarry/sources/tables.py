@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """The Parquet table ``name`` stored under ``root``.
 
     A table stored as a few large row groups scans in fewer tasks than the
@@ -23,10 +23,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     parallelism so the CPU-heavy steps after it (parsing, sketches, model
     fitting) use every core.  A table of many files or row groups -- the
     normal case at scale -- already splits and is returned untouched, with
-    no extra shuffle.
+    no extra shuffle.  ``spread=False`` skips this for scans that only count.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return spread_narrow_scan(df)
+    return spread_narrow_scan(df) if spread else df
 
 
 def spread_narrow_scan(df: DataFrame) -> DataFrame:

@@ -148,3 +148,30 @@ def test_numeric_profile_on_edge_rows(spark):
     got = {r.column_name: r for r in profile.numeric_profile(df).collect()}
     assert got["a"]["count"] == 0 and got["a"]["nulls"] == 3 and got["a"]["mean"] is None
     assert got["b"]["count"] == 3 and got["b"]["distinct"] == 3
+
+
+def test_sql_confusion_equals_dataframe_confusion(spark):
+    df = spark.createDataFrame([(1.0, 1.0), (0.0, 1.0), (0.0, 0.0), (1.0, 0.0), (1.0, 1.0)], "label double, prediction double")
+    a = metrics.binary_confusion(df).first().asDict()
+    b = metrics.binary_confusion_sql(df, "scored_rows").first().asDict()
+    assert a == b
+
+
+def test_registered_sql_label_function(spark):
+    from quarry.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    got = spark.sql("SELECT binary_label(v, 'spam') AS y FROM VALUES ('spam'), ('ham'), ('Spam') AS t(v)").collect()
+    assert [r.y for r in got] == [1.0, 0.0, 0.0]
+
+
+def test_annotate_partitions_builds_once_per_task(spark):
+    from quarry.operators.annotate import annotate_partitions
+
+    def build():
+        table = {"a": "A"}
+        return lambda s: s.map(lambda v: table.get(v, v.upper()))
+
+    df = spark.createDataFrame([("a",), ("b",)], "t string")
+    got = [r.u for r in annotate_partitions(df, build, "t", "u", "string").orderBy("t").collect()]
+    assert got == ["A", "B"]
