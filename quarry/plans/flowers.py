@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering, features, metrics, ordering, profile, sampling
+from quarry.operators import models as models_op
 from quarry.sources.tables import read_table
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -148,9 +149,10 @@ def classifier_comparison_report(spark: SparkSession, root: str) -> dict[str, Da
         ),
         "one_vs_rest": OneVsRest(classifier=LogisticRegression(regParam=0.01), parallelism=4),
     }
+    fitted = models_op.fit_all(models, tr, threads=6)
     rows, confusions = [], []
-    for name, est in models.items():
-        scored = est.fit(tr).transform(te)
+    for name, model in fitted.items():
+        scored = model.transform(te)
         q = metrics.multiclass_summary(scored)
         rows.append(q.select(F.lit(name).alias("model"), "test_rows", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1").collect()[0])
         confusions.append(metrics.confusion_matrix(scored).withColumn("model", F.lit(name)))

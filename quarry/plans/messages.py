@@ -13,7 +13,6 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from quarry.functions import text as tx
 from quarry.functions.hashing import hash_bits, unit_hash
 from quarry.functions.parsing import strip_space
 from quarry.operators import decomposition, metrics, sampling, text
+from quarry.operators import models as models_op
 from quarry.sources.tables import read_table
 from quarry.sources.writer import persist_outputs
 
@@ -112,10 +112,16 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     return sampling.stratified_split(m, "line_id", "label", SPLIT_SEED, 0.8).select("line_id", "label", "split")
 
 
-def split_messages(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    m = messages(spark, root)
-    s = sampling.stratified_split(m, "line_id", "label", SPLIT_SEED, 0.8)
-    return s.where(F.col("split") == "train").drop("split"), s.where(F.col("split") == "test").drop("split")
+def split_messages(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(split, train, test): the stratified split of valid messages, persisted once.
+
+    Model jobs read train and test several times (feature fits, model fits,
+    scoring); persisting the split keeps parsing and ranking to one pass.
+    The caller unpersists ``split`` when done.
+    """
+    m = messages(spark, root).select("line_id", "label", "label_value", "message")
+    s = sampling.stratified_split(m, "line_id", "label", SPLIT_SEED, 0.8).persist()
+    return s, s.where(F.col("split") == "train").drop("split"), s.where(F.col("split") == "test").drop("split")
 
 
 # Irregular English forms and their base forms (a small fixed dictionary).
@@ -257,39 +263,71 @@ GRID_PENALTIES = [1.0, 0.1, 0.03, 0.01]
 FOLDS = 10
 
 
+def grid_search(
+    tokens: DataFrame, folds: int, widths: list[int], penalties: list[float], threads: int = 8
+) -> list[tuple[int, float, float]]:
+    """Mean validation ROC area of every (width, penalty) over ``folds`` folds.
+
+    Equivalent to a cross-validator over a tokenizer -> hashing -> IDF ->
+    logistic pipeline, but the hashed, IDF-weighted features of each
+    (fold, width) are built once and shared by the penalties, and the
+    (fold, width) tasks run from a thread pool so their Spark jobs overlap.
+    ``tokens`` has ``tokens``, ``label`` and an integer ``fold`` column.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
+
+    def run(width: int, fold: int) -> list[tuple[int, float, float]]:
+        hashing = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width)
+        fit_rows = hashing.transform(tokens.where(F.col("fold") != fold))
+        idf = IDF(inputCol="tf", outputCol="features").fit(fit_rows)
+        fit_rows = idf.transform(fit_rows).select("features", "label").cache()
+        held = idf.transform(hashing.transform(tokens.where(F.col("fold") == fold))).select("features", "label")
+        out = []
+        for reg in penalties:
+            model = LogisticRegression(maxIter=10, regParam=reg).fit(fit_rows)
+            out.append((width, reg, evaluator.evaluate(model.transform(held))))
+        fit_rows.unpersist()
+        return out
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        parts = list(pool.map(lambda wf: run(*wf), [(w, f) for w in widths for f in range(folds)]))
+    scores: dict[tuple[int, float], list[float]] = {}
+    for part in parts:
+        for width, reg, auc in part:
+            scores.setdefault((width, reg), []).append(auc)
+    return [(w, r, sum(v) / len(v)) for (w, r), v in scores.items()]
+
+
 def classifier_cv_report(spark: SparkSession, root: str, folds: int = FOLDS) -> dict:
-    """Plain and grid-searched spam models scored on the same stratified test rows."""
-    train, test = split_messages(spark, root)
+    """Plain and grid-searched spam models scored on the same stratified test rows.
+
+    Folds are assigned by hashing the line id, so the search is reproducible.
+    The best (width, penalty) by mean fold ROC area is refitted on all train rows.
+    """
+    split, train, test = split_messages(spark, root)
     train = train.select("line_id", "message", F.col("label_value").alias("label")).withColumn(
         "fold", F.pmod(hash_bits("fold", "line_id"), F.lit(folds)).cast("int")
-    ).cache()
+    )
     test = test.select("line_id", "message", F.col("label_value").alias("label"))
 
     plain = text_pipeline(PLAIN_BUCKETS).fit(train)
     rows = [_model_row("plain", plain.transform(test), None, None)]
 
-    pipe = text_pipeline(GRID_BUCKETS[0])
-    hashing, lr = pipe.getStages()[1], pipe.getStages()[3]
-    grid = ParamGridBuilder().addGrid(hashing.numFeatures, GRID_BUCKETS).addGrid(lr.regParam, GRID_PENALTIES).build()
-    cv = CrossValidator(
-        estimator=pipe,
-        estimatorParamMaps=grid,
-        evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=8,
+    tokens = Tokenizer(inputCol="message", outputCol="tokens").transform(train).select("tokens", "label", "fold").cache()
+    search = grid_search(tokens, folds, GRID_BUCKETS, GRID_PENALTIES)
+    best_buckets, best_penalty, _ = max(search, key=lambda r: (r[2], -r[0], r[1]))
+    tuned = text_pipeline(best_buckets, reg=best_penalty).fit(train)
+    rows.append(_model_row("tuned", tuned.transform(test), best_buckets, best_penalty))
+    summary = rows[0].unionByName(rows[1])
+    summary = spark.createDataFrame(summary.collect(), summary.schema)  # two report rows, before unpersisting
+    tokens.unpersist()
+    split.unpersist()
+    search_table = spark.createDataFrame(
+        [(int(w), float(r), float(a)) for w, r, a in search], "buckets int, penalty double, mean_roc_auc double"
     )
-    tuned = cv.fit(train)
-    best = grid[max(range(len(grid)), key=lambda i: tuned.avgMetrics[i])]
-    best_buckets = best[hashing.numFeatures]
-    best_penalty = best[lr.regParam]
-    rows.append(_model_row("tuned", tuned.bestModel.transform(test), best_buckets, best_penalty))
-    search = spark.createDataFrame(
-        [(m[hashing.numFeatures], float(m[lr.regParam]), float(a)) for m, a in zip(grid, tuned.avgMetrics)],
-        "buckets int, penalty double, mean_roc_auc double",
-    )
-    train.unpersist()
-    return {"summary": rows[0].unionByName(rows[1]), "search": search, "plain_model": plain}
+    return {"summary": summary, "search": search_table, "plain_model": plain}
 
 
 def spam_classifier_cv(spark: SparkSession, root: str) -> DataFrame:
@@ -298,19 +336,21 @@ def spam_classifier_cv(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_plain_model(spark: SparkSession, root: str):
     """The untuned spam pipeline fitted on the stratified train rows."""
-    train, _ = split_messages(spark, root)
-    return text_pipeline(PLAIN_BUCKETS).fit(train.select("message", F.col("label_value").alias("label")))
+    split, train, _ = split_messages(spark, root)
+    model = text_pipeline(PLAIN_BUCKETS).fit(train.select("message", F.col("label_value").alias("label")))
+    split.unpersist()
+    return model
 
 
 # Model comparison on filtered tokens --------------------------------------------------
 
 
-def filtered_features(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(train, test) rows with TF-IDF ``features`` of letter/digit, non-stop-word tokens.
-
-    IDF weights are fitted on train rows only.
+def filtered_features(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(split, train, test): rows with TF-IDF ``features`` of letter/digit,
+    non-stop-word tokens.  IDF weights are fitted on train rows only; the
+    caller unpersists ``split``.
     """
-    train, test = split_messages(spark, root)
+    split, train, test = split_messages(spark, root)
     stops = read_table(spark, root, "stop_words")
 
     def tokens(d: DataFrame) -> DataFrame:
@@ -320,12 +360,12 @@ def filtered_features(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_BUCKETS)
     tr, te = tf.transform(tokens(train)), tf.transform(tokens(test))
     idf = IDF(inputCol="tf", outputCol="features").fit(tr)
-    return idf.transform(tr).select("line_id", "label", "features"), idf.transform(te).select("line_id", "label", "features")
+    return split, idf.transform(tr).select("line_id", "label", "features"), idf.transform(te).select("line_id", "label", "features")
 
 
 def model_comparison_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Two logistic solvers and a linear SVM on the same features and test rows."""
-    train, test = filtered_features(spark, root)
+    split, train, test = filtered_features(spark, root)
     train, test = train.cache(), test.cache()
     models = {
         # Gradient-style fit: raw feature scale, as a plain SGD solver sees it.
@@ -333,9 +373,10 @@ def model_comparison_report(spark: SparkSession, root: str) -> dict[str, DataFra
         "logistic_lbfgs": LogisticRegression(regParam=0.001),
         "linear_svm": LinearSVC(maxIter=100, regParam=0.001, standardization=False),
     }
+    fitted = models_op.fit_all(models, train, threads=3)
     rows = []
-    for name, est in models.items():
-        scored = est.fit(train).transform(test).withColumn("_score", vector_to_array("rawPrediction")[1])
+    for name, model in fitted.items():
+        scored = model.transform(test).withColumn("_score", vector_to_array("rawPrediction")[1])
         roc, _ = metrics.curve_areas(scored, "label", "_score")
         q = metrics.multiclass_summary(scored)
         rows.append(q.select(F.lit(name).alias("model"), "test_rows", "accuracy", "weighted_precision", "weighted_recall", F.lit(roc).alias("roc_auc")))
@@ -345,6 +386,7 @@ def model_comparison_report(spark: SparkSession, root: str) -> dict[str, DataFra
     out = spark.createDataFrame(out.collect(), out.schema)  # three report rows, computed before unpersisting
     train.unpersist()
     test.unpersist()
+    split.unpersist()
     return {"summary": out}
 
 
@@ -364,7 +406,7 @@ def pca_classifier_report(spark: SparkSession, root: str, k: int = COMPONENTS) -
     rows; train and test rows are centred with the train mean and projected
     with the same loadings.
     """
-    train, test = split_messages(spark, root)
+    split, train, test = split_messages(spark, root)
 
     def prep(d: DataFrame) -> DataFrame:
         return d.select(F.col("label_value").alias("label"), tx.whitespace_tokens("message").alias("tokens"))
@@ -387,6 +429,7 @@ def pca_classifier_report(spark: SparkSession, root: str, k: int = COMPONENTS) -
     summary = spark.createDataFrame(summary.collect(), summary.schema)  # one report row, before unpersisting
     tr.unpersist()
     train_rows.unpersist()
+    split.unpersist()
     return {"summary": summary}
 
 

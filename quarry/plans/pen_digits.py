@@ -62,8 +62,9 @@ def pca_report(spark: SparkSession, root: str, k: int = 3) -> dict[str, DataFram
     df = complete_coordinates(spark, root)
     stats = features.fit_standardizer(df, COORDS, with_std=False)
     centred = features.apply_standardizer(df, stats, COORDS, with_std=False)
-    vec = centred.select(features.as_vector(COORDS).alias("features"))
+    vec = centred.select(features.as_vector(COORDS).alias("features")).cache()
     model = PCA(k=k, inputCol="features", outputCol="pcs").fit(vec)
+    vec.unpersist()
     loadings = np.array(model.pc.toArray(), copy=True)
     for i in range(k):
         j = int(np.argmax(np.abs(loadings[:, i])))
@@ -103,7 +104,7 @@ def digit_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
         return d.select("digit_id", "label", features.as_vector(COORDS).alias("features"))
 
     tr = prep(train).cache()
-    model = OneVsRest(classifier=LogisticRegression(regParam=0.01), parallelism=4).fit(tr)
+    model = OneVsRest(classifier=LogisticRegression(regParam=0.01), parallelism=10).fit(tr)
     scored = model.transform(prep(test))
     per = metrics.per_class_metrics(scored).select("label", "support", "precision", "recall", "f1", "accuracy")
     shapes = profile.table_shape(train, "train").join(

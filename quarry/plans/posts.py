@@ -79,7 +79,7 @@ def tag_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFrame
     vocab_rows = text.top_vocabulary(tf, "post_id", MIN_POSTS, VOCAB_SIZE).orderBy("term_index").collect()
     vocabulary = [r.term for r in vocab_rows] or [""]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    model = Pipeline(stages=[vectorizer, OneVsRest(classifier=LogisticRegression(maxIter=10), parallelism=4)]).fit(train)
+    model = Pipeline(stages=[vectorizer, OneVsRest(classifier=LogisticRegression(maxIter=10), parallelism=8)]).fit(train)
     scored = model.transform(test)
     tags = indexer.labels
     names = F.element_at(F.array(*[F.lit(t) for t in tags]), F.col("label").cast("int") + 1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import normal_hash, unit_hash
 from quarry.operators import features, metrics, profile, sampling
+from quarry.operators import models as models_op
 from quarry.operators.joins import label_presence
 from quarry.sources.tables import read_table
 
@@ -168,9 +169,10 @@ def regression_comparison_report(spark: SparkSession, root: str) -> dict[str, Da
         "lasso": LinearRegression(regParam=0.001, elasticNetParam=1.0, standardization=False),
         "ridge": LinearRegression(regParam=0.001, elasticNetParam=0.0, standardization=False),
     }
+    fitted = models_op.fit_all(models, fit_rows, threads=3)
     parts = []
-    for name, est in models.items():
-        scored = est.fit(fit_rows).transform(score_rows)
+    for name, model in fitted.items():
+        scored = model.transform(score_rows)
         parts.append(metrics.sum_of_squares(scored).select(F.lit(name).alias("model"), "*"))
     result = parts[0]
     for p in parts[1:]:
