@@ -102,3 +102,11 @@ FROM churn_accounts GROUP BY 1
 
 
 CHURN_SPLIT_AUDIT_SQL = _audit_sql()
+
+STATE_ONE_HOT_SQL = """
+WITH c AS (SELECT State, count(*) AS n FROM churn_accounts GROUP BY State),
+r AS (SELECT State, row_number() OVER (ORDER BY n DESC, State) - 1 AS idx, count(*) OVER () AS m FROM c)
+SELECT a.account_id, CAST(r.idx AS DOUBLE) AS state_index,
+       list_transform(range(r.m - 1), lambda i: CASE WHEN i = r.idx THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS state_vector
+FROM churn_accounts a JOIN r USING (State)
+"""

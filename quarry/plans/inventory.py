@@ -42,3 +42,14 @@ def completeness_check(spark: SparkSession, root: str) -> DataFrame:
 def profile_all_tables(spark: SparkSession, root: str) -> DataFrame:
     """Type, nulls and exact distinct values of every column of every input table."""
     return _union([profile.column_inventory(read_table(spark, root, t), t) for t in INPUT_TABLES])
+
+
+# Reference SQL (DuckDB dialect): row and column counts of the input tables.
+_COLUMN_COUNTS = {
+    "sms_lines": 4, "wine_samples": 14, "flowers": 6, "pen_digits": 18, "house_sales": 21, "flights": 29,
+    "outlet_sales": 12, "tagged_posts": 3, "lifespan_lines": 2, "churn_accounts": 21, "stop_words": 1,
+}
+TABLE_SHAPES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, CAST({n} AS INTEGER) AS columns FROM {t}"
+    for t, n in _COLUMN_COUNTS.items()
+)

@@ -435,3 +435,80 @@ def pca_classifier_report(spark: SparkSession, root: str, k: int = COMPONENTS) -
 
 def spam_pca_classifier(spark: SparkSession, root: str) -> DataFrame:
     return pca_classifier_report(spark, root)["summary"]
+
+
+# Reference SQL (DuckDB dialect) over views ``sms_lines`` and ``stop_words``.
+_VALID_LINES = """
+SELECT line_id, sent_at, logged_at, string_split(line, chr(9)) AS parts,
+       regexp_replace(string_split(line, chr(9))[1], '^\\s+|\\s+$', '', 'g') AS label
+FROM sms_lines"""
+
+PARSED_MESSAGES_SQL = f"""
+WITH p AS ({_VALID_LINES})
+SELECT line_id, label, CASE WHEN label = 'spam' THEN 1.0 ELSE 0.0 END::DOUBLE AS label_value,
+       array_to_string(parts[2:], ' ') AS message, sent_at, logged_at
+FROM p WHERE len(parts) > 1 AND label IN ('ham', 'spam')
+"""
+
+_SEP = "'[ \\t\\n\\v\\f\\r]'"
+_TOKENS = f"""CASE WHEN message = '' THEN ['']
+  WHEN regexp_replace(lower(message), {_SEP[:-1]}+$', '') = '' THEN []::VARCHAR[]
+  ELSE regexp_split_to_array(regexp_replace(lower(message), {_SEP[:-1]}+$', ''), {_SEP}) END"""
+
+MESSAGE_TOKENS_SQL = f"WITH m AS ({PARSED_MESSAGES_SQL}) SELECT line_id, {_TOKENS} AS tokens FROM m"
+
+LETTER_DIGIT_TOKENS_SQL = f"""
+WITH t AS ({MESSAGE_TOKENS_SQL})
+SELECT line_id, list_filter(tokens, lambda x: length(x) >= 2 AND regexp_full_match(x, '[\\p{{L}}\\p{{Nd}}]+')) AS tokens
+FROM t
+"""
+
+TOKENS_WITHOUT_STOP_WORDS_SQL = f"""
+WITH t AS ({MESSAGE_TOKENS_SQL}),
+s AS (SELECT list(DISTINCT w) AS stop FROM (SELECT lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g')) AS w
+      FROM stop_words) WHERE w <> '')
+SELECT line_id, list_filter(tokens, lambda x: NOT list_contains(stop, lower(x))) AS tokens FROM t, s
+"""
+
+MESSAGE_TERM_WEIGHTS_SQL = f"""
+WITH t AS ({MESSAGE_TOKENS_SQL}),
+u AS (SELECT line_id, unnest(tokens) AS term FROM t),
+tf AS (SELECT line_id, term, CAST(count(*) AS DOUBLE) AS tf FROM u WHERE term <> '' GROUP BY ALL),
+d AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+n AS (SELECT count(*) AS n FROM t)
+SELECT line_id, term, tf, ln((n + 1.0) / (df + 1.0)) AS idf, tf * ln((n + 1.0) / (df + 1.0)) AS tfidf
+FROM tf JOIN d USING (term), n
+"""
+
+
+def _u_sql(seed: str) -> str:
+    from quarry.functions.hashing import unit_hash_sql
+
+    return unit_hash_sql(seed, "line_id")
+
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH m AS ({PARSED_MESSAGES_SQL}),
+r AS (SELECT line_id, label, row_number() OVER (PARTITION BY label ORDER BY {_u_sql('12345')}, line_id) AS k,
+             count(*) OVER (PARTITION BY label) AS n FROM m)
+SELECT line_id, label, CASE WHEN k <= floor(0.8 * n + 0.5) THEN 'train' ELSE 'test' END AS split FROM r
+"""
+
+NAIVE_BAYES_LOG_ODDS_SQL = f"""
+WITH m AS ({PARSED_MESSAGES_SQL}),
+t AS (SELECT line_id, label_value, list_filter({_TOKENS}, lambda x: x <> '') AS tokens,
+             {_u_sql('42')} < 0.8 AS is_train FROM m),
+tr AS (SELECT * FROM t WHERE is_train),
+c AS (SELECT term, count(*) FILTER (WHERE label_value = 1.0) AS cs, count(*) FILTER (WHERE label_value = 0.0) AS ch
+      FROM (SELECT label_value, unnest(tokens) AS term FROM tr) GROUP BY term),
+tot AS (SELECT count(*) FILTER (WHERE label_value = 1.0) AS ns, count(*) FILTER (WHERE label_value = 0.0) AS nh,
+               sum(len(tokens)) FILTER (WHERE label_value = 1.0) AS ts, sum(len(tokens)) FILTER (WHERE label_value = 0.0) AS th,
+               (SELECT count(*) FROM c) AS v FROM tr),
+w AS (SELECT term, ln((cs + 1.0) / (ts + v)) - ln((ch + 1.0) / (th + v)) AS w FROM c, tot),
+te AS (SELECT * FROM t WHERE NOT is_train),
+e AS (SELECT line_id, sum(w) AS e FROM (SELECT line_id, unnest(tokens) AS term FROM te) JOIN w USING (term) GROUP BY line_id),
+s AS (SELECT te.line_id, te.label_value,
+             ln((ns + 1.0) / (ns + nh + 2.0)) - ln((nh + 1.0) / (ns + nh + 2.0)) + coalesce(e.e, 0.0) AS log_odds
+      FROM te LEFT JOIN e USING (line_id), tot)
+SELECT line_id, label_value, log_odds, CASE WHEN log_odds > 0 THEN 1.0 ELSE 0.0 END::DOUBLE AS prediction FROM s
+"""
