@@ -40,8 +40,9 @@ HUB_AIRPORT = "HBX"
 DELAY_THRESHOLD = 15
 
 
-def flights(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "flights")
+def flights(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
+    """Raw flight records; ``spread=False`` for light scans that need no extra parallelism."""
+    return read_table(spark, root, "flights", spread)
 
 
 def typed_flights(raw: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def binarize(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_rows(spark: SparkSession, root: str) -> DataFrame:
     """Completed flights leaving the hub with a known tail number."""
-    f = flights(spark, root)
+    f = flights(spark, root, spread=False)
     return f.where(
         (F.col("Cancelled") == 0)
         & (F.col("Diverted") == 0)
@@ -151,12 +152,12 @@ WEEKDAYS = [1, 2, 3, 4, 5, 6, 7]
 
 def crosstab(spark: SparkSession, root: str) -> DataFrame:
     """Records by carrier (rows) and day of week (dow_1 .. dow_7)."""
-    return profile.crosstab(flights(spark, root), "UniqueCarrier", "DayOfWeek", WEEKDAYS, "dow_")
+    return profile.crosstab(flights(spark, root, spread=False), "UniqueCarrier", "DayOfWeek", WEEKDAYS, "dow_")
 
 
 def frequent_items(spark: SparkSession, root: str) -> DataFrame:
     """Airports and carriers holding more than 9% of records each."""
-    return profile.frequent_items(flights(spark, root), ["Origin", "Dest", "UniqueCarrier"], 0.09)
+    return profile.frequent_items(flights(spark, root, spread=False), ["Origin", "Dest", "UniqueCarrier"], 0.09)
 
 
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +170,7 @@ SAMPLE_SEED = 20240101
 
 def bernoulli_sample(spark: SparkSession, root: str) -> DataFrame:
     """A seeded 20% sample of records, each kept independently."""
-    return sampling.bernoulli_sample(flights(spark, root), 0.2, SAMPLE_SEED)
+    return sampling.bernoulli_sample(flights(spark, root, spread=False), 0.2, SAMPLE_SEED)
 
 
 # Delay classifier: calendar, route and carrier codes plus schedule numbers.

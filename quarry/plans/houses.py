@@ -39,8 +39,9 @@ SCHEMA = T.StructType(
 )
 
 
-def house_sales(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "house_sales")
+def house_sales(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
+    """House sales; ``spread=False`` for light scans that need no extra parallelism."""
+    return read_table(spark, root, "house_sales", spread)
 
 
 def check_schema(df: DataFrame, expected: T.StructType = SCHEMA) -> None:
@@ -79,7 +80,7 @@ def house_sale_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Basement areas filled with the mean of known ones, with null counts around it."""
-    df = house_sales(spark, root).select("id", "date", "price", "sqft_basement")
+    df = house_sales(spark, root, spread=False).select("id", "date", "price", "sqft_basement")
     mean = df.agg(F.avg("sqft_basement").alias("_fill"))
     filled = df.crossJoin(F.broadcast(mean)).select(
         "id", "date", "price", F.coalesce(F.col("sqft_basement"), F.col("_fill")).alias("sqft_basement")
@@ -105,19 +106,19 @@ PRICE_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 def approx_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Sketch quantiles of sale price with rank error below 1e-4 of the rows."""
-    return quantiles.approx_values(house_sales(spark, root), "price", PRICE_PROBS)
+    return quantiles.approx_values(house_sales(spark, root, spread=False), "price", PRICE_PROBS)
 
 
 def sort_rows(spark: SparkSession, root: str) -> DataFrame:
     """Sales by basement area (missing last), price descending, id, date; numbered."""
-    df = house_sales(spark, root).select("id", "date", "price", "sqft_basement")
+    df = house_sales(spark, root, spread=False).select("id", "date", "price", "sqft_basement")
     order = [F.col("sqft_basement").asc_nulls_last(), F.col("price").desc(), F.col("id").asc(), F.col("date").asc()]
     return ordering.number_rows(df, *order).select("position", "id", "date", "price", "sqft_basement")
 
 
 def top_k(spark: SparkSession, root: str) -> DataFrame:
     """The ten most expensive sales, ranked."""
-    df = house_sales(spark, root).select("id", "date", "price")
+    df = house_sales(spark, root, spread=False).select("id", "date", "price")
     order = [F.col("price").desc(), F.col("id").asc(), F.col("date").asc()]
     return ordering.top_rows(df, 10, *order).select("rank", "id", "date", "price")
 

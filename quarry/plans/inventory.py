@@ -36,7 +36,7 @@ def table_shape(spark: SparkSession, root: str) -> DataFrame:
 
 def completeness_check(spark: SparkSession, root: str) -> DataFrame:
     """All rows and rows with any null (or NaN) per modelling table."""
-    return _union([profile.completeness(read_table(spark, root, t), t) for t in MODELLING_TABLES])
+    return _union([profile.completeness(read_table(spark, root, t, spread=False), t) for t in MODELLING_TABLES])
 
 
 def profile_all_tables(spark: SparkSession, root: str) -> DataFrame:

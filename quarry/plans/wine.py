@@ -34,8 +34,9 @@ MEASURES = [
 TARGET = "quality"
 
 
-def wine(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "wine_samples")
+def wine(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
+    """Wine samples; ``spread=False`` for light scans that need no extra parallelism."""
+    return read_table(spark, root, "wine_samples", spread)
 
 
 def red_wine(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +45,7 @@ def red_wine(spark: SparkSession, root: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """70/30 split by u('42', sample_id)."""
-    split = sampling.hash_split(wine(spark, root).select("sample_id"), "sample_id", "42", u_col="u")
+    split = sampling.hash_split(wine(spark, root, spread=False).select("sample_id"), "sample_id", "42", u_col="u")
     return split.select("sample_id", "u", "split")
 
 
@@ -71,7 +72,7 @@ def wine_split_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def label_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Quality labels on both sides of the audit split, or on one only."""
-    split = sampling.hash_split(wine(spark, root).select("sample_id", TARGET), "sample_id", AUDIT_SEED)
+    split = sampling.hash_split(wine(spark, root, spread=False).select("sample_id", TARGET), "sample_id", AUDIT_SEED)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     return label_presence(train, test, TARGET, "train", "test")
@@ -79,7 +80,7 @@ def label_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def seeded_random_columns(spark: SparkSession, root: str) -> DataFrame:
     """Uniform u('10', id) and Box-Muller normal from u('27', id), u('30', id)."""
-    return wine(spark, root).select(
+    return wine(spark, root, spread=False).select(
         "sample_id",
         unit_hash("10", "sample_id").alias("uniform"),
         normal_hash("27", "30", "sample_id").alias("normal"),
@@ -88,7 +89,7 @@ def seeded_random_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
     """Each measure as (x - mean) / sample stddev over all samples."""
-    df = wine(spark, root).select("sample_id", *MEASURES)
+    df = wine(spark, root, spread=False).select("sample_id", *MEASURES)
     return features.apply_standardizer(df, features.fit_standardizer(df, MEASURES), MEASURES)
 
 
@@ -124,7 +125,7 @@ def summary_stats(spark: SparkSession, root: str) -> DataFrame:
 def wine_statistics_report(spark: SparkSession, root: str) -> DataFrame:
     """Alcohol totals and extremes, its covariance and correlation with quality,
     and colour-by-quality counts, as (statistic, value) rows."""
-    df = wine(spark, root)
+    df = wine(spark, root, spread=False)
     a, q = F.col("alcohol"), F.col(TARGET)
     scalars = df.agg(
         F.count(F.lit(1)).cast("double").alias("rows"),
