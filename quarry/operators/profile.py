@@ -281,40 +281,41 @@ def pair_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each pair uses only rows where both values are present (not null, not
     NaN).  Correlation is null when a deviation is 0 or fewer than 2 pairs.
-    All pairs are computed in one aggregate pass.
+    Every row is expanded into one (pair, a, b) record per pair and a single
+    grouped aggregate computes all pairs -- a small, code-generated
+    aggregate instead of hundreds of aggregate columns.
     """
     columns = list(columns)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i + 1 :]:
-            ca, cb = F.col(f"`{a}`").cast("double"), F.col(f"`{b}`").cast("double")
-            ok = ca.isNotNull() & cb.isNotNull() & ~F.isnan(ca) & ~F.isnan(cb)
-            xa, xb = F.when(ok, ca), F.when(ok, cb)
-            k = len(pairs)
-            aggs += [
-                F.count_if(ok).alias(f"_n{k}"),
-                F.covar_samp(xa, xb).alias(f"_cv{k}"),
-                F.stddev_samp(xa).alias(f"_sa{k}"),
-                F.stddev_samp(xb).alias(f"_sb{k}"),
-            ]
-            pairs.append((a, b))
-    wide = df.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        den = F.col(f"_sa{k}") * F.col(f"_sb{k}")
-        ratio = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"_cv{k}") / den))
-        corr = F.when((F.col(f"_n{k}") >= 2) & (den > 0), ratio)
-        rows.append(
-            F.struct(
-                F.lit(a).alias("col_a"),
-                F.lit(b).alias("col_b"),
-                F.col(f"_n{k}").alias("pairs"),
-                F.col(f"_cv{k}").alias("covariance"),
-                corr.alias("correlation"),
-            )
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
+    records = [
+        F.struct(
+            F.lit(k).alias("k"),
+            F.col(f"`{a}`").cast("double").alias("x"),
+            F.col(f"`{b}`").cast("double").alias("y"),
         )
-    return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+        for k, (a, b) in enumerate(pairs)
+    ]
+    long = df.select(F.explode(F.array(*records)).alias("_p")).select("_p.*")
+    ok = F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y")
+    complete = long.where(ok)
+    stats = complete.groupBy("k").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.covar_samp("x", "y").alias("covariance"),
+        F.stddev_samp("x").alias("_sx"),
+        F.stddev_samp("y").alias("_sy"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(k, a, b) for k, (a, b) in enumerate(pairs)], "k int, col_a string, col_b string"
+    )
+    den = F.col("_sx") * F.col("_sy")
+    ratio = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("covariance") / den))
+    return names.join(F.broadcast(stats), "k", "left").select(
+        "col_a",
+        "col_b",
+        F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
+        "covariance",
+        F.when((F.col("pairs") >= 2) & (den > 0), ratio).alias("correlation"),
+    )
 
 
 def crosstab(df: DataFrame, row_col: str, col_col: str, col_values: Sequence, prefix: str) -> DataFrame:
