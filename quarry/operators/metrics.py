@@ -114,21 +114,28 @@ def multiclass_summary(scored: DataFrame, label: str = "label", prediction: str
     ).withColumn("test_rows", F.col("test_rows").cast("bigint"))
 
 
+def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Long-form confusion cells (actual, predicted, count) for observed pairs (lazy)."""
+    return prediction_counts(scored, label, prediction).select(
+        F.col("label").alias("actual"), F.col("prediction").alias("predicted"), "count"
+    )
+
+
 def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Long-form matrix: actual (rows), predicted (columns), count; zero-filled
-    over every label seen on either side, in ascending label order."""
+    """Wide matrix: one row per actual label (ascending), one column per
+    predicted label (ascending, named by the label value), zero-filled.
+
+    The label list is collected from the (classes x classes) count table --
+    model-sized -- and drives a pivot, so no grid of label pairs is joined.
+    """
     pairs = prediction_counts(scored, label, prediction)
-    labels = pairs.select(F.col("label").alias("v")).union(pairs.select(F.col("prediction").alias("v"))).distinct()
-    grid = labels.select(F.col("v").alias("actual")).crossJoin(labels.select(F.col("v").alias("predicted")))
-    return (
-        grid.join(
-            pairs.select(F.col("label").alias("actual"), F.col("prediction").alias("predicted"), "count"),
-            ["actual", "predicted"],
-            "left",
-        )
-        .fillna(0, ["count"])
-        .orderBy("actual", "predicted")
+    labels = sorted(
+        {r.v for r in pairs.select(F.col("label").alias("v")).union(pairs.select(F.col("prediction").alias("v"))).distinct().collect()},
+        key=lambda v: (v is None, v),
     )
+    wide = pairs.groupBy(F.col("label").alias("actual")).pivot("prediction", labels).agg(F.sum("count"))
+    cells = [F.coalesce(F.col(f"`{c}`"), F.lit(0)).alias(c) for c in wide.columns if c != "actual"]
+    return wide.select("actual", *cells).orderBy("actual")
 
 
 def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

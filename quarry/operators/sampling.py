@@ -52,16 +52,20 @@ def stratified_split(
     label: str,
     seed: str,
     train_share: float = 0.8,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact per-label shares: within each label, rows ordered by (u(seed, key), key);
     the first floor(share * n + 0.5) are 'train', the rest 'test'.
 
     The hash is uniform, so ``floor(u * buckets)`` cuts every label into
-    buckets of similar size.  Ranks are a running count inside a bucket plus
+    buckets of similar size (by default four per shuffle partition, so the
+    bucket size follows the cluster's sizing).  Ranks are a running count inside a bucket plus
     the bucket's offset (from a table of labels x buckets rows), so no task
     ever holds a whole label.
     """
+    if not buckets:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+        buckets = max(64, 4 * partitions)
     u = unit_hash(seed, key)
     keyed = df.withColumn("_u", u).withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
     sizes = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_bn"))

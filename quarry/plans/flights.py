@@ -211,7 +211,7 @@ def delay_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
         "summary": summary,
         "one_side_labels": presence.where(F.col("side") != "both"),
         "profile": profile.numeric_profile(typed.select(*NUMERIC, "ArrDelay")),
-        "confusion": metrics.confusion_matrix(scored),
+        "confusion": metrics.confusion_counts(scored),
         "model": model,
     }
 

@@ -155,7 +155,7 @@ def classifier_comparison_report(spark: SparkSession, root: str) -> dict[str, Da
         scored = model.transform(te)
         q = metrics.multiclass_summary(scored)
         rows.append(q.select(F.lit(name).alias("model"), "test_rows", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1").collect()[0])
-        confusions.append(metrics.confusion_matrix(scored).withColumn("model", F.lit(name)))
+        confusions.append(metrics.confusion_counts(scored).withColumn("model", F.lit(name)))
     summary = spark.createDataFrame(
         rows, "model string, test_rows bigint, accuracy double, weighted_precision double, weighted_recall double, weighted_f1 double"
     )

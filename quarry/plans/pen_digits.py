@@ -114,7 +114,7 @@ def digit_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
         "summary": per,
         "splits": shapes,
         "label_counts": profile.value_counts(df, ["label"]),
-        "confusion": metrics.confusion_matrix(scored),
+        "confusion": metrics.confusion_counts(scored),
     }
 
 

@@ -93,7 +93,7 @@ def tag_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFrame
         "summary": summary,
         "value_counts": profile.value_counts(complete, ["tags"]),
         "splits": split_shapes,
-        "confusion": metrics.confusion_matrix(scored),
+        "confusion": metrics.confusion_counts(scored),
     }
 
 

@@ -103,8 +103,9 @@ def test_per_class_metrics_never_predicted_class(spark):
     per = {r.label: r for r in metrics.per_class_metrics(df).collect()}
     assert per[1.0].precision == 0.0 and per[1.0].recall == 0.0
     assert per[0.0].precision == 0.5 and per[2.0].f1 == 1.0
-    cm = {(r.actual, r.predicted): r["count"] for r in metrics.confusion_matrix(df).collect()}
-    assert cm[(1.0, 0.0)] == 1 and cm[(1.0, 1.0)] == 0 and len(cm) == 9
+    cm = {r.actual: r.asDict() for r in metrics.confusion_matrix(df).collect()}
+    assert sorted(cm) == [0.0, 1.0, 2.0]
+    assert cm[1.0]["0.0"] == 1 and cm[1.0]["1.0"] == 0 and cm[2.0]["2.0"] == 2
 
 
 def test_tokenizer_known_answers(spark):
