@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import metrics, profile, sampling
 from quarry.sources.tables import read_table
+from quarry.sources.writer import publish
 
 SEED = "99999999999999999"
 PLANS = ["International_plan", "Voice_mail_plan"]
@@ -38,7 +39,7 @@ def split_audit_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def churn_split_audit(spark: SparkSession, root: str) -> DataFrame:
-    return split_audit_report(spark, root)["audit"]
+    return publish(spark, "churn_split_audit", split_audit_report(spark, root), "audit")
 
 
 def one_hot(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from quarry.functions.parsing import parse_int, strip_space
 from quarry.operators import features, metrics, profile, quantiles, sampling
 from quarry.operators.joins import label_presence
 from quarry.sources.tables import read_table
-from quarry.sources.writer import persist_outputs
+from quarry.sources.writer import persist_outputs, publish
 
 # Columns stored as text that hold integers ('NA' when unknown).
 TEXT_INT_COLUMNS = [
@@ -230,7 +230,7 @@ def _split_rows(data: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def flight_delay_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Penalised one-vs-rest logistic delay classifier, held-out quality."""
-    return delay_classifier_report(spark, root)["summary"]
+    return publish(spark, "flight_delay_classifier", delay_classifier_report(spark, root), "summary")
 
 
 # Reference SQL (DuckDB dialect) over a view named ``flights``; each states

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quarry.operators import clustering, features, metrics, ordering, profile, sampling
 from quarry.operators import models as models_op
 from quarry.sources.tables import read_table
+from quarry.sources.writer import publish
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 KS = [1, 2, 3, 4, 5, 6, 7]
@@ -66,7 +67,7 @@ def cluster_selection_report(spark: SparkSession, root: str) -> dict[str, DataFr
 
 
 def flower_cluster_selection(spark: SparkSession, root: str) -> DataFrame:
-    return cluster_selection_report(spark, root)["sweep"]
+    return publish(spark, "flower_cluster_selection", cluster_selection_report(spark, root), "sweep")
 
 
 def kmeans_cost_centers(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +121,7 @@ def pca_clustering_report(spark: SparkSession, root: str) -> dict[str, DataFrame
 
 
 def flower_pca_clustering(spark: SparkSession, root: str) -> DataFrame:
-    return pca_clustering_report(spark, root)["spectrum"]
+    return publish(spark, "flower_pca_clustering", pca_clustering_report(spark, root), "spectrum")
 
 
 CLASSIFIER_SEED = "9999"
@@ -162,8 +163,8 @@ def classifier_comparison_report(spark: SparkSession, root: str) -> dict[str, Da
     conf = confusions[0]
     for c in confusions[1:]:
         conf = conf.unionByName(c)
-    return {"summary": summary, "confusion": conf, "profile": profile.numeric_profile(df.select(*MEASURES)), "train": tr, "test": te}
+    return {"summary": summary, "confusion": conf, "profile": profile.numeric_profile(df.select(*MEASURES))}
 
 
 def flower_classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return classifier_comparison_report(spark, root)["summary"]
+    return publish(spark, "flower_classifier_comparison", classifier_comparison_report(spark, root), "summary")

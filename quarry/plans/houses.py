@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from quarry.operators import features, metrics, ordering, profile, quantiles, sampling
 from quarry.sources.tables import read_table
-from quarry.sources.writer import persist_outputs
+from quarry.sources.writer import persist_outputs, publish
 
 # Declared schema of a house-sale row: id, sale date text, then measures.
 DOUBLE_FIELDS = [
@@ -92,7 +92,7 @@ def impute_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def impute_mean(spark: SparkSession, root: str) -> DataFrame:
-    return impute_report(spark, root)["filled"]
+    return publish(spark, "impute_mean", impute_report(spark, root), "filled")
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +193,7 @@ def price_regression_report(spark: SparkSession, root: str) -> dict[str, DataFra
 
 
 def house_price_regression(spark: SparkSession, root: str) -> DataFrame:
-    return price_regression_report(spark, root)["summary"]
+    return publish(spark, "house_price_regression", price_regression_report(spark, root), "summary")
 
 
 # Reference SQL (DuckDB dialect) over a view named ``house_sales``.

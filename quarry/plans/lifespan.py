@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import parse_decimal
 from quarry.operators import profile, quantiles
 from quarry.sources.tables import read_table
+from quarry.sources.writer import publish
 
 FIELDS = 5
 
@@ -35,7 +36,8 @@ def parse(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def lifespan_line_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return parse(lifespan_lines(spark, root))[0]
+    """Parsed lines, with the quarantine and a profile of the parsed columns written beside them."""
+    return publish(spark, "lifespan_line_ingest", ingest_report(spark, root), "parsed")
 
 
 def ingest_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -56,7 +58,11 @@ def lifespan_quantile_report(spark: SparkSession, root: str) -> DataFrame:
     by_position = quantiles.values_at_ranks(ranges, "life_exp", PROBS, rule="position").select(
         "p", F.col("value").alias("positional_value")
     )
-    return by_rank.join(by_position, "p", "full_outer").select("p", "rank_value", "positional_value")
+    report = {
+        "quantiles": by_rank.join(by_position, "p", "full_outer").select("p", "rank_value", "positional_value"),
+        "profile": profile.numeric_profile(parsed, ["life_exp"]),
+    }
+    return publish(spark, "lifespan_quantile_report", report, "quantiles")
 
 
 # Reference SQL (DuckDB dialect) over a view named ``lifespan_lines``.

@@ -22,14 +22,19 @@ from quarry.functions.parsing import strip_space
 from quarry.operators import decomposition, metrics, sampling, text
 from quarry.operators import models as models_op
 from quarry.sources.tables import read_table
-from quarry.sources.writer import persist_outputs
+from quarry.sources.writer import persist_outputs, publish
 
 POSITIVE_LABEL = "spam"
 LABELS = ("ham", "spam")
 
 
+# Declared schema of raw message lines.
+LINE_SCHEMA = "line_id bigint, line string, sent_at timestamp, logged_at timestamp"
+
+
 def sms_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "sms_lines")
+    """Raw lines read against their declared schema."""
+    return read_table(spark, root, "sms_lines", schema=LINE_SCHEMA)
 
 
 def split_line(line) -> dict:
@@ -331,7 +336,7 @@ def classifier_cv_report(spark: SparkSession, root: str, folds: int = FOLDS) ->
 
 
 def spam_classifier_cv(spark: SparkSession, root: str) -> DataFrame:
-    return classifier_cv_report(spark, root)["summary"]
+    return publish(spark, "spam_classifier_cv", classifier_cv_report(spark, root), "summary")
 
 
 def fit_plain_model(spark: SparkSession, root: str):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import parse_decimal
 from quarry.operators import features, metrics, profile, sampling
 from quarry.sources.tables import read_table
-from quarry.sources.writer import persist_outputs
+from quarry.sources.writer import persist_outputs, publish
 
 COORDS = [f"pixc{i}" for i in range(16)]
 
@@ -89,7 +89,7 @@ def pca_report(spark: SparkSession, root: str, k: int = 3) -> dict[str, DataFram
 
 
 def pca_project(spark: SparkSession, root: str) -> DataFrame:
-    return pca_report(spark, root)["projections"]
+    return publish(spark, "pca_project", pca_report(spark, root), "projections")
 
 
 CLASSIFIER_SEED = "9999"
@@ -119,7 +119,7 @@ def digit_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
 
 
 def pen_digit_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return digit_classifier_report(spark, root)["summary"]
+    return publish(spark, "pen_digit_classifier", digit_classifier_report(spark, root), "summary")
 
 
 # Reference SQL (DuckDB dialect) over a view named ``pen_digits``.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.functions import text as tx
 from quarry.operators import metrics, profile, sampling, text
 from quarry.sources.tables import read_table
-from quarry.sources.writer import persist_outputs
+from quarry.sources.writer import persist_outputs, publish
 
 
 def tagged_posts(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
@@ -98,7 +98,7 @@ def tag_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFrame
 
 
 def post_tag_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return tag_classifier_report(spark, root)["summary"]
+    return publish(spark, "post_tag_classifier", tag_classifier_report(spark, root), "summary")
 
 
 # Reference SQL (DuckDB dialect) over views ``tagged_posts`` and ``stop_words``.

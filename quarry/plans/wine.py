@@ -16,6 +16,7 @@ from quarry.operators import features, metrics, profile, sampling
 from quarry.operators import models as models_op
 from quarry.operators.joins import label_presence
 from quarry.sources.tables import read_table
+from quarry.sources.writer import publish
 
 # The eleven lab measures, in table order.
 MEASURES = [
@@ -67,7 +68,7 @@ def split_audit_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def wine_split_audit(spark: SparkSession, root: str) -> DataFrame:
-    return split_audit_report(spark, root)["audit"]
+    return publish(spark, "wine_split_audit", split_audit_report(spark, root), "audit")
 
 
 def label_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +190,7 @@ def regression_comparison_report(spark: SparkSession, root: str) -> dict[str, Da
 
 
 def wine_regression_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return regression_comparison_report(spark, root)["summary"]
+    return publish(spark, "wine_regression_comparison", regression_comparison_report(spark, root), "summary")
 
 
 ELASTIC_SEED = "99999999"
@@ -234,7 +235,7 @@ def elastic_net_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def wine_elastic_net_normalized(spark: SparkSession, root: str) -> DataFrame:
-    return elastic_net_report(spark, root)["summary"]
+    return publish(spark, "wine_elastic_net_normalized", elastic_net_report(spark, root), "summary")
 
 
 # Reference SQL (DuckDB dialect) over a view named ``wine_samples``.

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(
+    spark: SparkSession, root: str, name: str, spread: bool = True, schema: T.StructType | str | None = None
+) -> DataFrame:
     """The Parquet table ``name`` stored under ``root``.
 
     A table stored as a few large row groups scans in fewer tasks than the
@@ -24,8 +26,10 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     fitting) use every core.  A table of many files or row groups -- the
     normal case at scale -- already splits and is returned untouched, with
     no extra shuffle.  ``spread=False`` skips this for scans that only count.
+    A declared ``schema`` is enforced instead of trusting the file's own.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
     return spread_narrow_scan(df) if spread else df
 
 

@@ -32,3 +32,14 @@ def persist_outputs(spark: SparkSession, job: str, tables: dict[str, DataFrame])
         write_table(df, f"{root}/{name}")
         out[name] = spark.read.parquet(f"{root}/{name}")
     return out
+
+
+def publish(spark: SparkSession, job: str, report: dict, main: str) -> DataFrame:
+    """Write every table of a job's report side by side; return the ``main`` one.
+
+    Profiles, confusion cells, coefficients and search results are written
+    next to the job's result in one run folder, so the whole report is
+    computed once and kept; non-table entries (fitted models) are skipped.
+    """
+    tables = {name: df for name, df in report.items() if isinstance(df, DataFrame)}
+    return persist_outputs(spark, job, tables)[main]
