@@ -24,6 +24,7 @@ def test_odd_posts(spark, data_root):
 def test_clean_text_rules(spark):
     from quarry.functions.text import clean_words
 
+    # made-up text for the test
     rows = [
         ("See https://ex.com/a1 at 10am, 2024 is OK! Café",),
         ("   ",),
