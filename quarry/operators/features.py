@@ -89,3 +89,37 @@ def category_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("frequency"))
     w = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("value"))
     return counts.withColumn("index", (F.row_number().over(w) - 1).cast("double"))
+
+
+def slice_features(df: DataFrame, vector: str, indices: Sequence[int], output: str) -> DataFrame:
+    """Keep chosen slots of a vector column (in the given order) as a new vector."""
+    from pyspark.ml.feature import VectorSlicer
+
+    return VectorSlicer(inputCol=vector, outputCol=output, indices=list(indices)).transform(df)
+
+
+def scaled_category_codes(columns: Sequence[str], output: str = "features"):
+    """A pipeline: category codes (frequency order) assembled into one vector and
+    standardised with mean and sample deviation -- fitted on training rows."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    return Pipeline(
+        stages=[
+            category_indexer(columns, "skip"),
+            VectorAssembler(inputCols=[f"{c}Indexed" for c in columns], outputCol="_codes"),
+            StandardScaler(inputCol="_codes", outputCol=output, withMean=True, withStd=True),
+        ]
+    )
+
+
+def angle_columns(df: DataFrame, column: str) -> DataFrame:
+    """Degrees, sine, cosine and the identity sin^2 + cos^2 of a radian column."""
+    c = F.col(column)
+    return df.select(
+        "*",
+        F.degrees(c).alias(f"{column}_degrees"),
+        F.sin(c).alias(f"{column}_sin"),
+        F.cos(c).alias(f"{column}_cos"),
+        (F.pow(F.sin(c), 2) + F.pow(F.cos(c), 2)).alias(f"{column}_unit"),
+    )

@@ -28,3 +28,12 @@ def one_side_only(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
     return a.join(b, column, "left_anti").withColumn("side", F.lit("left")).unionByName(
         b.join(a, column, "left_anti").withColumn("side", F.lit("right"))
     )
+
+
+def align_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Pair rows of two tables by a shared key (an inner equi-join).
+
+    Tables derived from one another are better aligned by keeping columns on
+    the same row; this joins tables that were produced separately.
+    """
+    return left.join(right, key, "inner")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -157,13 +157,23 @@ def regression_metrics(scored: DataFrame, label: str = "label", prediction: str
     )
 
 
-def sum_of_squares(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: test_rows, sse, mse = sse/rows, sst about the rows' mean, r2 = 1 - sse/sst."""
+def sum_of_squares(
+    scored: DataFrame, label: str = "label", prediction: str = "prediction", baseline_mean: float | None = None
+) -> DataFrame:
+    """One row: test_rows, sse, mse = sse/rows, sst and r2 = 1 - sse/sst.
+
+    sst is taken about ``baseline_mean`` when given (e.g. a training mean),
+    else about the scored rows' own mean.
+    """
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
+    if baseline_mean is None:
+        sst = F.var_pop(y) * F.count(F.lit(1))
+    else:
+        sst = F.sum((y - F.lit(float(baseline_mean))) * (y - F.lit(float(baseline_mean))))
     m = scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.sum((y - p) * (y - p)).alias("sse"),
-        (F.var_pop(y) * F.count(F.lit(1))).alias("sst"),
+        sst.alias("sst"),
     )
     return m.select(
         "test_rows",
@@ -174,6 +184,3 @@ def sum_of_squares(scored: DataFrame, label: str = "label", prediction: str = "p
     )
 
 
-def rank_rows(df: DataFrame, *order: Column) -> DataFrame:
-    """Attach ``rank`` 1..n to a small, already limited table."""
-    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

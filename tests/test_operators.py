@@ -176,3 +176,32 @@ def test_annotate_partitions_builds_once_per_task(spark):
     df = spark.createDataFrame([("a",), ("b",)], "t string")
     got = [r.u for r in annotate_partitions(df, build, "t", "u", "string").orderBy("t").collect()]
     assert got == ["A", "B"]
+
+
+def test_sum_of_squares_with_baseline(spark):
+    df = spark.createDataFrame([(1.0, 1.5), (3.0, 2.5)], "label double, prediction double")
+    own = metrics.sum_of_squares(df).first()
+    base = metrics.sum_of_squares(df, baseline_mean=0.0).first()
+    assert own.sse == 0.5 and own.sst == 2.0 and base.sst == 10.0 and abs(base.r2 - 0.95) < 1e-12
+
+
+def test_slice_scale_and_angles(spark):
+    from pyspark.ml.linalg import Vectors
+
+    df = spark.createDataFrame([(Vectors.dense([1.0, 2.0, 3.0]),)], ["v"])
+    assert features.slice_features(df, "v", [2, 0], "s").first().s.toArray().tolist() == [3.0, 1.0]
+    cats = spark.createDataFrame([("a",), ("b",), ("b",), ("c",)], "k string")
+    scaled = features.scaled_category_codes(["k"]).fit(cats).transform(cats)
+    vals = [r.features[0] for r in scaled.collect()]
+    assert abs(sum(vals)) < 1e-9
+    ang = features.angle_columns(spark.createDataFrame([(math.pi,)], "r double"), "r").first()
+    assert abs(ang.r_degrees - 180.0) < 1e-9 and abs(ang.r_unit - 1.0) < 1e-12
+
+
+def test_align_by_key(spark):
+    from quarry.operators.joins import align_by_key, one_side_only
+
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, a string")
+    b = spark.createDataFrame([(2, 0.5), (3, 0.7)], "k int, b double")
+    assert [tuple(r) for r in align_by_key(a, b, "k").collect()] == [(2, "y", 0.5)]
+    assert sorted(tuple(r) for r in one_side_only(a, b, "k").collect()) == [(1, "left"), (3, "right")]
