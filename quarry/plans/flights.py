@@ -213,6 +213,7 @@ def delay_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
         "profile": profile.numeric_profile(typed.select(*NUMERIC, "ArrDelay")),
         "confusion": metrics.confusion_counts(scored),
         "model": model,
+        "cached": [train],
     }
 
 

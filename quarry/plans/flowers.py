@@ -43,7 +43,7 @@ def standardised(spark: SparkSession, root: str) -> DataFrame:
 
 
 def final_model(spark: SparkSession, root: str):
-    data = standardised(spark, root).cache()
+    data = standardised(spark, root)
     model = clustering.fit_kmeans(data, FINAL_K, SWEEP_ITERATIONS, KMEANS_SEED)
     return data, model
 
@@ -163,7 +163,7 @@ def classifier_comparison_report(spark: SparkSession, root: str) -> dict[str, Da
     conf = confusions[0]
     for c in confusions[1:]:
         conf = conf.unionByName(c)
-    return {"summary": summary, "confusion": conf, "profile": profile.numeric_profile(df.select(*MEASURES))}
+    return {"summary": summary, "confusion": conf, "profile": profile.numeric_profile(df.select(*MEASURES)), "cached": [tr, te]}
 
 
 def flower_classifier_comparison(spark: SparkSession, root: str) -> DataFrame:

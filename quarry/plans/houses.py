@@ -189,6 +189,7 @@ def price_regression_report(spark: SparkSession, root: str) -> dict[str, DataFra
         "coefficients": coefficients,
         "residuals": residuals,
         "profile": profile.numeric_profile(df.select("price", *PRICE_FEATURES)),
+        "cached": [tr],
     }
 
 

@@ -115,6 +115,7 @@ def digit_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
         "splits": shapes,
         "label_counts": profile.value_counts(df, ["label"]),
         "confusion": metrics.confusion_counts(scored),
+        "cached": [tr],
     }
 
 

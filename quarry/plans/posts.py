@@ -94,6 +94,7 @@ def tag_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFrame
         "value_counts": profile.value_counts(complete, ["tags"]),
         "splits": split_shapes,
         "confusion": metrics.confusion_counts(scored),
+        "cached": [train],
     }
 
 

@@ -186,7 +186,7 @@ def regression_comparison_report(spark: SparkSession, root: str) -> dict[str, Da
             F.lit("after").alias("stage"), "column_name", "min", "max", "mean", "variance"
         )
     )
-    return {"summary": result, "scaling": scaling}
+    return {"summary": result, "scaling": scaling, "cached": [fit_rows]}
 
 
 def wine_regression_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -204,9 +204,10 @@ def elastic_net_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "raw": features.as_vector(MEASURES),
         "normalized": features.as_vector(features.unit_length([F.col(c) for c in MEASURES])),
     }
-    rows, fits = [], []
+    rows, fits, cached = [], [], []
     for name, vec in variants.items():
         tr = train.select(vec.alias("features"), F.col(TARGET).cast("double").alias("label")).cache()
+        cached.append(tr)
         te = test.select(vec.alias("features"), F.col(TARGET).cast("double").alias("label"))
         model = LinearRegression(regParam=0.3, elasticNetParam=0.8, maxIter=10).fit(tr)
         on_train = metrics.regression_metrics(model.transform(tr)).select(
@@ -231,6 +232,7 @@ def elastic_net_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "summary": summary,
         "fits": fits[0].unionByName(fits[1]),
         "profile": profile.numeric_profile(df.select(*MEASURES, TARGET)),
+        "cached": cached,
     }
 
 

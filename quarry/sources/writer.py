@@ -40,6 +40,11 @@ def publish(spark: SparkSession, job: str, report: dict, main: str) -> DataFrame
     Profiles, confusion cells, coefficients and search results are written
     next to the job's result in one run folder, so the whole report is
     computed once and kept; non-table entries (fitted models) are skipped.
+    Frames the report persisted for its fits (listed under ``cached``) are
+    released once everything is written.
     """
     tables = {name: df for name, df in report.items() if isinstance(df, DataFrame)}
-    return persist_outputs(spark, job, tables)[main]
+    written = persist_outputs(spark, job, tables)[main]
+    for cached in report.get("cached", []):
+        cached.unpersist()
+    return written
