@@ -104,3 +104,8 @@ def test_inventory_laws(spark, small):
     shapes = {r.table_name: (r.rows, r.columns) for r in inventory.table_shape(spark, small).collect()}
     t = pq.read_table(f"{small}/flights.parquet")
     assert shapes["flights"] == (t.num_rows, t.num_columns)
+
+
+def test_outlet_sales_regression_laws(spark, small):
+    r = outlets.outlet_sales_regression(spark, small).first()
+    assert r.test_rows > 0 and abs(r.rmse - r.mse ** 0.5) < 1e-6 and r.mae <= r.rmse + 1e-9 and r.r2 <= 1
