@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import LOWER, NOT_SPACE, Block, blocks, find_words
+from quarry.llm.texts import LOWER, NOT_SPACE, blocks, find_words
 from quarry.session import job_folder
 from quarry.sources.tables import read_table
 
@@ -45,7 +45,7 @@ _SYMBOLS = LOWER.copy()
 _SYMBOLS[~NOT_SPACE] = SPACE
 _SYMBOLS[255] = END
 
-CHUNK_SCHEMA = """chunk string, keys array<bigint>, prints array<bigint>, tokens array<bigint>, held array<boolean>,
+CHUNK_SCHEMA = """chunk bigint, keys array<bigint>, prints array<bigint>, tokens array<bigint>, held array<boolean>,
     words array<bigint>, counts array<int>, entries binary, repeats binary, sizes array<int>,
     grams array<bigint>, gram_counts array<int>"""
 
@@ -66,7 +66,7 @@ def symbols(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, read, np.concatenate([[0], ends[:-1] + 1])
 
 
-def _binary_blocks(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, np.ndarray]]:
+def _binary_blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, np.ndarray]]:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)
     first = 0
@@ -125,7 +125,7 @@ def _make_chunk(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
     one = lambda values, kind: pa.array([values], pa.list_(kind))
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([uuid.uuid4().hex]),
+            pa.array([uuid.uuid4().int >> 65]),
             one(table["key"].to_pylist(), pa.int64()),
             one(table["print"].to_numpy(), pa.int64()),
             one(np.diff(bounds) + 1, pa.int64()),
