@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType
 
 from quarry.llm.texts import span_hashes
 from quarry.session import job_folder
@@ -304,8 +305,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     )
     made = docs.select(F.col(key).alias("key")).schema
     for name in ("n_bytes", "n_removed", "n_spans"):
-        made = made.add(name, "bigint")
-    made = made.add("kept", "binary").add("kept_sha256", "string")
+        made = made.add(name, LongType())
+    made = made.add("kept", BinaryType()).add("kept_sha256", StringType())
     return (
         source.join(copies.select("row", "copies").join(cuts, "row", "left"), "row", "left")
         .select("key", "text", F.coalesce("copies", F.lit(1)).alias("copies"), "found")
