@@ -18,7 +18,10 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     """
     spark = links.sparkSession
     folder = job_folder(spark, "components")
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
+    links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct().write.parquet(
+        f"{folder}/links"
+    )
+    edges = spark.read.parquet(f"{folder}/links")
     before = None
     for turn in range(max_rounds):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
