@@ -132,7 +132,7 @@ def _make_chunk(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
             one(held, pa.bool_()),
             one(words.view(np.int64), pa.int64()),
             one(counts.astype(np.int32), pa.int32()),
-            pa.array([entries.astype(np.int32).tobytes()], pa.binary()),
+            pa.array([np.diff(entries, prepend=0).astype(np.int32).tobytes()], pa.binary()),
             pa.array([repeats.astype(np.int32).tobytes()], pa.binary()),
             one(np.bincount(text_of_pair, minlength=len(held)).astype(np.int32), pa.int32()),
             one(keys.view(np.int64), pa.int64()),
@@ -256,14 +256,16 @@ def automaton_scores(docs: DataFrame, automaton: BackoffAutomaton, text: str = "
     schema = docs.drop(text).withColumn("score", F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for first in range(0, whole.num_rows, 1000):
+                batch = whole.slice(first, 1000)
                 scores = np.concatenate([
                     np.add.reduceat(shared.value.score(read), starts, dtype=np.float64)
                     for _, read, starts in symbols(batch.column(text))
                 ])
                 rest = batch.drop_columns([text])
-                yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(scores)], schema=pa.schema([*rest.schema, ("score", pa.float64())]))
+                made = pa.schema([*rest.schema, ("score", pa.float64())])
+                yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(scores)], schema=made)
 
     return docs.mapInArrow(run, schema)
 
@@ -276,11 +278,11 @@ def _frequency_scores(total: int, kinds: int, texts: int) -> object:
         for batch in batches:
             for row in range(batch.num_rows):
                 of = lambda name: batch.column(name)[row]
-                counts = np.zeros(len(of("words").values) if of("words").values is not None else 0, np.int64)
+                counts = np.zeros(of("n_words").as_py(), np.int64)
                 if of("known").is_valid:
                     known = of("known").values
                     counts[known.field("place").to_numpy()] = known.field("count").to_numpy()
-                entries = np.frombuffer(of("entries").as_py(), np.int32)
+                entries = np.cumsum(np.frombuffer(of("entries").as_py(), np.int32))
                 repeats = np.frombuffer(of("repeats").as_py(), np.int32)
                 bounds = np.concatenate([[0], np.cumsum(of("sizes").values.to_numpy())])
                 logs = np.log10((counts + ALPHA) / floor)
@@ -300,7 +302,7 @@ def _frequency_scores(total: int, kinds: int, texts: int) -> object:
     return run
 
 
-def language_model_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", min_share: float = 1e-6) -> DataFrame:
+def language_model_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", min_share: float = 2e-6) -> DataFrame:
     """Score every text, learning from nine tenths of them.
 
     Texts whose key's CRC-32 is divisible by 10 are held out of training. For
@@ -341,7 +343,7 @@ def language_model_scores(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .agg(F.collect_list(F.struct("place", "count")).alias("known"))
     )
     frequencies = (
-        chunks.select("chunk", "keys", "prints", "held", "tokens", "words", "entries", "repeats", "sizes")
+        chunks.select("chunk", "keys", "prints", "held", "tokens", F.size("words").alias("n_words"), "entries", "repeats", "sizes")
         .join(known, "chunk", "left")
         .mapInArrow(
             _frequency_scores(words + texts, kinds + (texts > 0), texts),
