@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType
 
-from quarry.llm.texts import span_hashes
+from quarry.llm.texts import mix, span_hashes
 from quarry.session import job_folder
 from quarry.sources.tables import read_table
 
 #: Bytes hashed to choose an anchor, and bytes of each suffix that are sorted.
 CORE, SUFFIX = 160, 64
-MAX_GROUP = 20_000
+#: Contexts compared together; a group with more is split by the hash of its strings.
+GROUP = 4_000
 
 RUN_SCHEMA = "bucket int, shared binary, rests binary, times binary, rows binary, places binary"
 
@@ -136,9 +137,8 @@ def _sorted_runs(length: int, buckets: int):
             if not suffixes:
                 continue
             table, row, place = np.concatenate(suffixes), np.concatenate(rows), np.concatenate(places)
-            ends = np.full(len(table), min(8, table.shape[1]))
-            starts = np.arange(len(table)) * table.shape[1]
-            bucket = (span_hashes(table.reshape(-1), starts, starts + ends) % np.uint64(buckets)).astype(np.int64)
+            heads = np.ascontiguousarray(table[:, :8]).view(np.uint64).reshape(-1)
+            bucket = (mix(heads) % np.uint64(buckets)).astype(np.int64)
             whole = np.ascontiguousarray(table).view(f"S{table.shape[1]}").reshape(-1)
             order = np.lexsort((whole, bucket))
             whole, bucket, row, place = whole[order], bucket[order], row[order], place[order]
@@ -207,7 +207,7 @@ def _contexts(length: int):
 
 
 def _repeated_strings(length: int):
-    """Which strings of each context occur in another one, or the context itself more than once."""
+    """Ranges of starts in each context whose strings occur in another one, or the context itself more than once."""
 
     def compare(table: pa.Table) -> pa.Table:
         share, shares = table["share"][0].as_py(), table["shares"][0].as_py()
@@ -223,10 +223,12 @@ def _repeated_strings(length: int):
         _, index, times = np.unique(hashes[mine], return_inverse=True, return_counts=True)
         often = table["copies"].to_numpy() > 1
         mine = mine[(times[index] > 1) | often[owner[mine]]]
-        bounds = np.searchsorted(owner[mine], np.arange(len(texts) + 1))
+        runs = np.flatnonzero(np.concatenate([[True], (np.diff(mine) != 1) | (np.diff(owner[mine]) != 0)])) if len(mine) else mine
+        lengths = np.diff(np.append(runs, len(mine)))
         return pa.table({
-            "context": table["context"],
-            "starts": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(start[mine])),
+            "context": table["context"].to_numpy()[owner[mine[runs]]],
+            "begin": start[mine[runs]],
+            "end": start[mine[runs]] + lengths,
         })
 
     return compare
@@ -242,10 +244,8 @@ def _cut(length: int):
                 if len(data) >= length and copies.as_py() > 1:
                     edges[0], edges[-1] = 1, -1
                 elif found.is_valid:
-                    for part in found.as_py():
-                        starts = np.array(part["starts"], np.int64) + part["first"]
-                        np.add.at(edges, starts, 1)
-                        np.add.at(edges, starts + length, -1)
+                    np.add.at(edges, found.values.field("begin").to_numpy(), 1)
+                    np.add.at(edges, found.values.field("end").to_numpy() + length - 1, -1)
                 cut = np.cumsum(edges[:-1]) > 0
                 spans = int(cut[:1].sum() + (cut[1:] & ~cut[:-1]).sum())
                 made.append((len(data), int(cut.sum()), spans, data[~cut].tobytes()))
@@ -265,6 +265,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     (maximal removed runs), ``kept`` (the remaining bytes) and their SHA-256.
     Strings are judged on the input, so all their occurrences go. Null texts
     are empty; shorter texts stay whole. Repeated rows count as copies.
+    ``length`` must be at least 8.
     """
     spark = docs.sparkSession
     folder = job_folder(spark, "repeated-passages")
@@ -292,16 +293,20 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     contexts = spark.read.parquet(f"{folder}/contexts")
 
     distinct = contexts.groupBy("context", "core").agg(F.count("*").alias("copies"), F.max("bytes").alias("bytes"))
-    groups = contexts.filter("bytes IS NOT NULL").groupBy("core").agg(F.ceil(F.count("*") / MAX_GROUP).cast("int").alias("shares"))
+    distinct.write.option("compression", "zstd").parquet(f"{folder}/distinct")
+    distinct = spark.read.parquet(f"{folder}/distinct")
+    groups = F.pmod("core", F.lit(1 + 2 * distinct.count() // GROUP))
+    shares = distinct.groupBy(groups.alias("group")).agg(F.ceil(F.count("*") / GROUP).cast("int").alias("shares"))
     found = (
-        distinct.join(groups, "core")
+        distinct.withColumn("group", groups)
+        .join(shares, "group")
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .groupBy("core", "share")
-        .applyInArrow(_repeated_strings(length), "context bigint, starts array<bigint>")
-        .filter(F.size("starts") > 0)
+        .groupBy("group", "share")
+        .applyInArrow(_repeated_strings(length), "context bigint, begin bigint, end bigint")
     )
+    place = lambda name: (F.col("first") + F.col(name)).alias(name)
     cuts = contexts.select("row", "first", "context").join(found, "context").groupBy("row").agg(
-        F.collect_list(F.struct("first", "starts")).alias("found")
+        F.collect_list(F.struct(place("begin"), place("end"))).alias("found")
     )
     made = docs.select(F.col(key).alias("key")).schema
     for name in ("n_bytes", "n_removed", "n_spans"):
