@@ -16,7 +16,7 @@ from quarry.sources.tables import read_table
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the base rules or the rules learned from labels reject."""
-    return keep_good_documents(docs, fit_rules(docs, read_table(spark, root, "labels", spread=False)))
+    return keep_good_documents(docs, fit_rules(docs, read_table(spark, root, "labels")))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -26,7 +26,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, root, "benchmark", spread=False))
+    return drop_contaminated(docs, read_table(spark, root, "benchmark"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,7 +37,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add how often the training mix uses each document to reach the wanted domain shares."""
-    return mix_documents(docs, read_table(spark, root, "labels", spread=False))
+    return mix_documents(docs, read_table(spark, root, "labels"))
 
 
 STAGES = [
@@ -52,7 +52,7 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents table; every stage works on what the one before kept."""
     folder = job_folder(spark, "corpus-pipeline")
-    docs = read_table(spark, root, "documents", spread=False)
+    docs = read_table(spark, root, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, root).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")

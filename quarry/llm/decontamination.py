@@ -210,8 +210,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text")
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and how many of their words those cover."""
-    docs = read_table(spark, root, "documents", spread=False).select("doc_id", "text")
-    found = find_contamination(docs, read_table(spark, root, "benchmark", spread=False))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = find_contamination(docs, read_table(spark, root, "benchmark"))
     return found.select(
         "doc_id",
         "contamination.n_words",

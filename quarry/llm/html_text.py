@@ -335,5 +335,5 @@ def extract_main_text(pages: DataFrame, html: str = "html", name: str = "main")
 
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every page."""
-    pages = read_table(spark, root, "pages", spread=False).select("page_id", "url", "html")
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", F.col("main.text").alias("text"), F.col("main.n_chars").alias("n_chars"))

@@ -363,4 +363,4 @@ def language_model_scores(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is under a model of the corpus, to rank or filter by fluency."""
-    return language_model_scores(read_table(spark, root, "documents", spread=False))
+    return language_model_scores(read_table(spark, root, "documents"))

@@ -143,8 +143,8 @@ def mix_documents(
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How often to use each document so that the training mix has the wanted share of each domain."""
-    docs = read_table(spark, root, "documents", spread=False).select("doc_id", "source", "text")
-    mixed = mix_documents(docs, read_table(spark, root, "labels", spread=False))
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    mixed = mix_documents(docs, read_table(spark, root, "labels"))
     return mixed.select(
         "doc_id", "source", "n_tokens", *(F.get("chances", F.lit(at)).alias(f"{domain}_chance") for at, domain in enumerate(DOMAINS)),
         "rate", "copies",

@@ -256,4 +256,4 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that are nearly the same, to keep one of each."""
-    return near_copy_components(read_table(spark, root, "documents", spread=False))
+    return near_copy_components(read_table(spark, root, "documents"))

@@ -329,7 +329,7 @@ def _joined(spans: str):
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds mail or IP addresses, card or phone numbers, identifiers and secrets."""
-    found = find_personal_data(read_table(spark, root, "documents", spread=False).select("doc_id", "text"))
+    found = find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))
     count = lambda kind: F.size(F.filter("personal_data.base", lambda s: s["kind"] == kind)).cast("bigint")
     return found.select(
         "doc_id",

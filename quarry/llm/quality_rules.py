@@ -258,8 +258,8 @@ def keep_good_documents(docs: DataFrame, rules: list[Rule], text: str = "text")
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document: its text statistics, whether it fails the base rules, and whether to keep it."""
-    docs = read_table(spark, root, "documents", spread=False).select("doc_id", "text")
-    rules = fit_rules(docs, read_table(spark, root, "labels", spread=False))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    rules = fit_rules(docs, read_table(spark, root, "labels"))
     judged = text_statistics(docs).select("doc_id", "statistics")
     return judged.select(
         "doc_id",

@@ -322,4 +322,4 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
 def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document consists of passages that the corpus holds more than once."""
-    return remove_repeated_passages(read_table(spark, root, "documents", spread=False)).drop("kept")
+    return remove_repeated_passages(read_table(spark, root, "documents")).drop("kept")

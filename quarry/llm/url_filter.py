@@ -150,5 +150,5 @@ def filter_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, url: str = "
 
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether to crawl each page's address."""
-    pages = read_table(spark, root, "pages", spread=False).select("page_id", "url")
+    pages = read_table(spark, root, "pages").select("page_id", "url")
     return filter_urls(pages).select("page_id", "host", "path", "rule", "verdict", "url_score")
