@@ -71,20 +71,6 @@ def clean_words(text: Column | str) -> Column:
     return F.array_join(words, " ")
 
 
-def clean_words_literal_order(text: Column | str) -> Column:
-    """The historical cleaning order: punctuation first, then the URL rule.
-
-    Non-alphanumerics become spaces before URLs are looked for, so the URL
-    rule can no longer match; case is kept and spaces are collapsed but not
-    trimmed.  Kept as an option for comparing with older outputs.
-    """
-    t = F.regexp_replace(_as_col(text), "[^A-Za-z0-9]", " ")
-    t = F.regexp_replace(t, r"\b[0-9]+\b", " ")
-    t = F.regexp_replace(t, r"\b[A-Za-z0-9]{1,2}\b", " ")
-    t = F.regexp_replace(t, URL_PATTERN, "")
-    return F.regexp_replace(t, " +", " ")
-
-
 def split_words(text: Column | str) -> Column:
     """Split cleaned text at spaces; '' and null give an empty array."""
     t = _as_col(text)

@@ -89,8 +89,10 @@ def stratified_split(
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (no replacement).
 
-    Spark seeds each partition's sampler from the seed and the partition
-    index, so the same seed over the same input files gives the same sample.
-    Exact repeats are separate records and are decided independently.
+    ``df`` must be read straight from Parquet files: a row is drawn by a hash
+    of the seed, its file's name and its place in that file, so the sample is
+    the same however the scan is split.  Exact repeats are separate records
+    and are decided independently.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return df.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < fraction)

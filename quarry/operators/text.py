@@ -3,8 +3,7 @@
 Term statistics (document frequency, vocabularies, class counts) are
 grouped by term, so the work spreads over the vocabulary; per-document
 counts are grouped by document.  Very common terms make hot keys, which
-adaptive execution splits when it joins them back.  Small lists (stop
-words, a capped vocabulary) are broadcast only after their size is checked.
+adaptive execution splits when it joins them back.
 """
 
 from __future__ import annotations
@@ -14,11 +13,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import strip_space
 
-# Stop lists above this many entries are applied by a join instead of an
-# in-row lookup array.
-MAX_INLINE_STOP_WORDS = 50000
-
-
 def stop_list(stop_words: DataFrame, column: str = "word") -> DataFrame:
     """Distinct lower-cased, trimmed, non-blank stop words in a ``word`` column."""
     w = F.lower(strip_space(F.col(column)))
@@ -28,26 +22,18 @@ def stop_list(stop_words: DataFrame, column: str = "word") -> DataFrame:
 def remove_stop_words(df: DataFrame, tokens: str, stop_words: DataFrame, key: str) -> DataFrame:
     """Drop tokens equal to a stop word ignoring case; order and repeats of the rest kept.
 
-    A bounded stop list becomes one array broadcast to every task and the
-    filter stays an in-row expression.  A list above the bound is applied by
-    exploding tokens with their positions, anti-joining the list and
-    regrouping by ``key``.
+    Tokens are exploded with their positions, anti-joined with the list and
+    regrouped by ``key``, which must be unique.  A null token list stays null;
+    one with nothing left becomes empty.
     """
-    words = stop_list(stop_words)
-    size = words.count()
-    if size <= MAX_INLINE_STOP_WORDS:
-        arr = words.agg(F.collect_list("word").alias("_stop"))
-        return (
-            df.crossJoin(F.broadcast(arr))
-            .withColumn(tokens, F.filter(F.col(tokens), lambda t: ~F.array_contains(F.col("_stop"), F.lower(t))))
-            .drop("_stop")
-        )
     exploded = df.select(key, F.posexplode(tokens).alias("_pos", "_tok"))
-    kept = exploded.join(words, F.lower(F.col("_tok")) == F.col("word"), "left_anti")
-    regrouped = kept.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))).alias("_k"))
-    rebuilt = regrouped.select(key, F.transform("_k", lambda s: s["_tok"]).alias(tokens))
-    return df.drop(tokens).join(rebuilt, key, "left").withColumn(
-        tokens, F.coalesce(F.col(tokens), F.array().cast("array<string>"))
+    kept = exploded.join(stop_list(stop_words), F.lower(F.col("_tok")) == F.col("word"), "left_anti")
+    rebuilt = kept.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))).alias("_kept"))
+    left = F.coalesce(F.transform("_kept", lambda s: s["_tok"]), F.array().cast("array<string>"))
+    return (
+        df.join(rebuilt, key, "left")
+        .withColumn(tokens, F.when(F.col(tokens).isNotNull(), left))
+        .drop("_kept")
     )
 
 
@@ -121,11 +107,14 @@ def _undouble(t: Column) -> Column:
 def lemma(token: Column, irregular: Column) -> Column:
     """Dictionary base form of a token, lower-cased: irregular forms come from
     the ``irregular`` map; otherwise conservative English suffix rules
-    (plural -ies/-sses/-s, progressive -ing, past -ed)."""
+    (plural -ies/-sses/-s, progressive -ing, past -ed).  A final 's is
+    dropped; other tokens with digits or marks inside stay as they are."""
     t = F.lower(token)
     n = F.length(t)
     rule = (
-        F.when((n > 4) & t.endswith("ies"), F.concat(_drop(t, 3), F.lit("y")))
+        F.when(t.rlike("['’]s$"), _drop(t, 2))
+        .when(t.rlike("[^\\p{L}]"), t)
+        .when((n > 4) & t.endswith("ies"), F.concat(_drop(t, 3), F.lit("y")))
         .when(t.endswith("sses"), _drop(t, 2))
         .when((n > 3) & t.endswith("s") & ~t.rlike("(ss|us|is|ous)$"), _drop(t, 1))
         .when((n > 5) & t.endswith("ing"), _undouble(_drop(t, 3)))

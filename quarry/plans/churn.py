@@ -17,14 +17,14 @@ SEED = "99999999999999999"
 PLANS = ["International_plan", "Voice_mail_plan"]
 
 
-def churn_accounts(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
-    """Telecom accounts; ``spread=False`` for light scans that need no extra parallelism."""
-    return read_table(spark, root, "churn_accounts", spread)
+def churn_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Telecom accounts."""
+    return read_table(spark, root, "churn_accounts")
 
 
 def split_audit_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Per split: rows, columns, incomplete rows, churned rows and churn share."""
-    df = churn_accounts(spark, root, spread=False)
+    df = churn_accounts(spark, root)
     split = sampling.hash_split(df, "account_id", SEED)
     audit = split.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -44,7 +44,7 @@ def churn_split_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, root: str) -> DataFrame:
     """State code by falling account count (ties by state) and its one-hot vector, last dropped."""
-    df = churn_accounts(spark, root, spread=False).select("account_id", "State")
+    df = churn_accounts(spark, root).select("account_id", "State")
     encode = Pipeline(
         stages=[
             StringIndexer(inputCol="State", outputCol="state_index", stringOrderType="frequencyDesc"),

@@ -164,7 +164,7 @@ def lemmatize(spark: SparkSession, root: str) -> DataFrame:
     """Word tokens of each message reduced to base forms, in token order."""
     irregular = F.create_map(*[F.lit(x) for kv in IRREGULAR_LEMMAS.items() for x in kv])
     m = messages(spark, root)
-    words = tx.letter_digit_tokens(F.regexp_extract_all("message", F.lit(WORD_OR_PUNCT), 0), 1)
+    words = F.filter(F.regexp_extract_all("message", F.lit(WORD_OR_PUNCT), 0), lambda t: t.rlike(r"^[\p{L}\p{N}]"))
     return m.select("line_id", words.alias("tokens")).select(
         "line_id", "tokens", F.transform("tokens", lambda t: text.lemma(t, irregular)).alias("lemmas")
     )
@@ -281,7 +281,7 @@ def grid_search(
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
 
     def run(width: int, fold: int) -> list[tuple[int, float, float]]:
         hashing = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width)

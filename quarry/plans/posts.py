@@ -14,9 +14,9 @@ from quarry.sources.tables import read_table
 from quarry.sources.writer import persist_outputs, publish
 
 
-def tagged_posts(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
-    """Tagged posts; ``spread=False`` for light scans that need no extra parallelism."""
-    return read_table(spark, root, "tagged_posts", spread)
+def tagged_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Tagged posts."""
+    return read_table(spark, root, "tagged_posts")
 
 
 def post_text_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +26,7 @@ def post_text_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
     """Posts that have both their text and their tag."""
-    return tagged_posts(spark, root, spread=False).na.drop("any", subset=["post", "tags"])
+    return tagged_posts(spark, root).na.drop("any", subset=["post", "tags"])
 
 
 def post_terms(spark: SparkSession, root: str) -> DataFrame:

@@ -57,8 +57,7 @@ def shared_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="quarry-")
     spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    spark.conf.set(CHECKPOINT_CONF, root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def job_folder(spark: SparkSession, job: str) -> str:

@@ -16,29 +16,14 @@ from pyspark.sql import types as T
 
 
 def read_table(
-    spark: SparkSession, root: str, name: str, spread: bool = True, schema: T.StructType | str | None = None
+    spark: SparkSession, root: str, name: str, schema: T.StructType | str | None = None
 ) -> DataFrame:
     """The Parquet table ``name`` stored under ``root``.
 
-    A table stored as a few large row groups scans in fewer tasks than the
-    cluster has cores; such a scan is spread round-robin over the default
-    parallelism so the CPU-heavy steps after it (parsing, sketches, model
-    fitting) use every core.  A table of many files or row groups -- the
-    normal case at scale -- already splits and is returned untouched, with
-    no extra shuffle.  ``spread=False`` skips this for scans that only count.
     A declared ``schema`` is enforced instead of trusting the file's own.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return spread_narrow_scan(df) if spread else df
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Round-robin repartition a DataFrame whose scan has fewer partitions than cores."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_delimited(

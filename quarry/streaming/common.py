@@ -50,10 +50,11 @@ def run_available(stream_writer, checkpoint: str) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows written by per-batch sinks under ``root`` (empty if none yet)."""
-    try:
-        return spark.read.schema(schema).parquet(f"{root}/batch=*")
-    except Exception:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/batch=*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/batch=*")
 
 
 def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

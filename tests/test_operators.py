@@ -62,21 +62,19 @@ def test_stratified_split_exact_shares(spark):
 
 
 def test_frequent_items_exact_recount(spark):
-    triples = [(1, 2, 3) if i % 2 == 0 else (i, 2 * i, i % 4) for i in range(101)]
-    df = spark.createDataFrame(triples, "a int, b int, c int")
-    got = {(r.column_name, r.item): r["count"] for r in profile.frequent_items(df, ["a", "b", "c"], 0.4).collect()}
-    assert got == {("a", "1"): 52, ("b", "2"): 52, ("c", "3"): 76}
-    depts = spark.createDataFrame([(d,) for d in "aaabbbcccde"], "dept string")
-    assert profile.frequent_items(depts, ["dept"], 0.3).count() == 0
+    ports = ["oslo"] * 7 + ["riga"] * 5 + ["kiel", "gent", "cork"]
+    ships = ["ferry"] * 11 + ["tug"] * 3 + [None]
+    df = spark.createDataFrame(list(zip(ports, ships)), "port string, ship string")
+    got = {(r.column_name, r.item): r["count"] for r in profile.frequent_items(df, ["port", "ship"], 0.3).collect()}
+    assert got == {("port", "oslo"): 7, ("port", "riga"): 5, ("ship", "ferry"): 11}
+    assert profile.frequent_items(df, ["port"], 0.6).count() == 0
 
 
 def test_crosstab_known_answer(spark):
-    baskets = spark.createDataFrame([(str(i % 3), i % 5) for i in range(101)], "name string, item int")
-    out = {r.name: r for r in profile.crosstab(baskets, "name", "item", [0, 1, 2, 3, 4], "i").collect()}
-    sixes = {(2, 1), (0, 2), (1, 3), (2, 4)}
-    for n in range(3):
-        for i in range(5):
-            assert out[str(n)][f"i{i}"] == (6 if (n, i) in sixes else 7)
+    loads = [("oslo", 1), ("oslo", 1), ("oslo", 3), ("riga", 2), ("riga", 3), ("riga", 3), ("riga", 3)]
+    df = spark.createDataFrame(loads, "port string, berth int")
+    out = {r.port: (r.b1, r.b2, r.b3) for r in profile.crosstab(df, "port", "berth", [1, 2, 3], "b").collect()}
+    assert out == {"oslo": (2, 0, 1), "riga": (0, 1, 3)}
 
 
 def test_pair_statistics_use_complete_pairs(spark):
@@ -120,13 +118,13 @@ def test_tf_idf_known_answer(spark):
     assert abs(idf["x"]) < 1e-12 and abs(idf["y"] - math.log(4 / 3)) < 1e-12 and abs(idf["z"] - math.log(2)) < 1e-12
 
 
-@pytest.mark.parametrize("limit", [50000, 0])
-def test_remove_stop_words_both_paths(spark, monkeypatch, limit):
-    monkeypatch.setattr(text, "MAX_INLINE_STOP_WORDS", limit)
-    docs = spark.createDataFrame([(1, ["The", "cat", "", "the", "Sat"]), (2, ["AND"])], "k int, t array<string>")
+def test_remove_stop_words_keeps_order_and_nulls(spark):
+    docs = spark.createDataFrame(
+        [(1, ["The", "cat", "", "the", "Sat"]), (2, ["AND"]), (3, None)], "k int, t array<string>"
+    )
     stops = spark.createDataFrame([(" the ",), ("And",), ("",), ("the",)], "word string")
     got = {r.k: r.t for r in text.remove_stop_words(docs, "t", stops, "k").collect()}
-    assert got == {1: ["cat", "", "Sat"], 2: []}
+    assert got == {1: ["cat", "", "Sat"], 2: [], 3: None}
 
 
 def test_category_codes_ties_alphabetical(spark):
@@ -205,3 +203,21 @@ def test_align_by_key(spark):
     b = spark.createDataFrame([(2, 0.5), (3, 0.7)], "k int, b double")
     assert [tuple(r) for r in align_by_key(a, b, "k").collect()] == [(2, "y", 0.5)]
     assert sorted(tuple(r) for r in one_side_only(a, b, "k").collect()) == [(1, "left"), (3, "right")]
+
+
+def test_sample_does_not_depend_on_file_splits(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(40_000).repartition(2).write.option("parquet.block.size", 4096).parquet(path)
+    drawn = []
+    for size in ("128m", "8k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        drawn.append(sorted(r.id for r in sampling.bernoulli_sample(spark.read.parquet(path), 0.2, 7).collect()))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert drawn[0] == drawn[1] and 7_500 < len(drawn[0]) < 8_500
+
+
+def test_lemmas_keep_every_word(spark):
+    irregular = F.create_map(F.lit("went"), F.lit("go"))
+    words = ["Went", "don't", "it's", "1.50", "cats", "stopped"]
+    row = spark.range(1).select(*(text.lemma(F.lit(w), irregular).alias(f"w{i}") for i, w in enumerate(words))).first()
+    assert list(row) == ["go", "don't", "it", "1.50", "cat", "stop"]
