@@ -31,6 +31,8 @@ from quarry.sources.tables import read_table
 CORE, SUFFIX = 160, 64
 #: Contexts compared together; a group with more is split by the hash of its strings.
 GROUP = 4_000
+#: Contexts whose strings are hashed at a time.
+PIECE = 1_000
 
 RUN_SCHEMA = "bucket int, shared binary, rests binary, times binary, rows binary, places binary"
 
@@ -206,29 +208,37 @@ def _contexts(length: int):
     return run
 
 
+def _string_hashes(
+    texts: list[bytes], first: int, length: int, share: int, shares: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context number, start and hash of the strings of one share, for a piece of the contexts."""
+    part = texts[first : first + PIECE]
+    sizes = np.array([len(text) for text in part])
+    counts = sizes - length + 1
+    owner = np.repeat(np.arange(len(part)), counts)
+    start = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = np.repeat(np.cumsum(sizes) - sizes, counts) + start
+    hashes = span_hashes(np.frombuffer(b"".join(part), np.uint8), at, at + length)
+    mine = hashes % np.uint64(shares) == np.uint64(share)
+    return owner[mine] + first, start[mine], hashes[mine]
+
+
 def _repeated_strings(length: int):
     """Ranges of starts in each context whose strings occur in another one, or the context itself more than once."""
 
     def compare(table: pa.Table) -> pa.Table:
         share, shares = table["share"][0].as_py(), table["shares"][0].as_py()
         texts = [part.as_py() for part in table["bytes"]]
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        sizes = np.array([len(text) for text in texts])
-        counts = sizes - length + 1
-        owner = np.repeat(np.arange(len(texts)), counts)
-        start = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        at = np.repeat(np.cumsum(sizes) - sizes, counts) + start
-        hashes = span_hashes(data, at, at + length)
-        mine = np.flatnonzero(hashes % np.uint64(shares) == np.uint64(share))
-        _, index, times = np.unique(hashes[mine], return_inverse=True, return_counts=True)
-        often = table["copies"].to_numpy() > 1
-        mine = mine[(times[index] > 1) | often[owner[mine]]]
-        runs = np.flatnonzero(np.concatenate([[True], (np.diff(mine) != 1) | (np.diff(owner[mine]) != 0)])) if len(mine) else mine
-        lengths = np.diff(np.append(runs, len(mine)))
+        found = [_string_hashes(texts, first, length, share, shares) for first in range(0, len(texts), PIECE)]
+        owner, start, hashes = (np.concatenate(part) for part in zip(*found, strict=True))
+        _, index, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        repeated = (times[index] > 1) | (table["copies"].to_numpy() > 1)[owner]
+        owner, start = owner[repeated], start[repeated]
+        runs = np.flatnonzero(np.concatenate([[len(owner) > 0], (np.diff(start) != 1) | (np.diff(owner) != 0)]))
         return pa.table({
-            "context": table["context"].to_numpy()[owner[mine[runs]]],
-            "begin": start[mine[runs]],
-            "end": start[mine[runs]] + lengths,
+            "context": table["context"].to_numpy()[owner[runs]],
+            "begin": start[runs],
+            "end": start[runs] + np.diff(np.append(runs, len(owner))),
         })
 
     return compare
