@@ -2,11 +2,11 @@
 
 Spark's ``PCA`` forms the full covariance matrix (features x features) and
 decomposes it on the driver, which is memory- and time-bound for thousands
-of hashed text features.  Here the top ``k`` components come from block
-subspace iteration: every step multiplies the centred covariance by an
+of hashed text features.  Here the top ``k`` components come from a block
+Krylov method: every step multiplies the centred covariance by a
 (features x (k + oversample)) block, which is one distributed pass in which
-each task adds ``x (x . V)`` for its rows; only the block (a few MB) is
-reduced and orthonormalised on the driver.  Rows stay sparse throughout
+each task adds ``x (x . V)`` for its rows; only such blocks (a few MB each)
+are reduced and orthonormalised on the driver.  Rows stay sparse throughout
 and are centred implicitly.
 """
 
@@ -47,45 +47,48 @@ def _row_vectors(values) -> tuple[np.ndarray, np.ndarray] | None:
     return idx, v[idx]
 
 
-def _gram_block(df: DataFrame, column: str, block: np.ndarray) -> np.ndarray:
+def _piece_product(rows: list[tuple[np.ndarray, np.ndarray]], block: np.ndarray, out: np.ndarray) -> None:
+    """Add X^T X B of some non-empty sparse rows to ``out``."""
+    at = np.concatenate([indices for indices, _ in rows])
+    values = np.concatenate([values for _, values in rows])[:, None]
+    lengths = np.array([len(indices) for indices, _ in rows])
+    products = np.add.reduceat(values * block[at], np.cumsum(lengths) - lengths)
+    order = np.argsort(at, kind="stable")
+    found, starts = np.unique(at[order], return_index=True)
+    out[found] += np.add.reduceat((values * np.repeat(products, lengths, axis=0))[order], starts)
+
+
+def _gram_block(df: DataFrame, column: str, block: np.ndarray, piece: int = 256) -> np.ndarray:
     """X^T X B summed over all rows, as (features x block width)."""
-    spark = df.sparkSession
-    n, width = block.shape
-    shared = spark.sparkContext.broadcast(block)
+    shared = df.sparkSession.sparkContext.broadcast(block)
 
     def partial(batches):
-        b = shared.value
-        acc = np.zeros_like(b)
+        total = np.zeros_like(shared.value)
         for pdf in batches:
-            for v in pdf[column]:
-                rv = _row_vectors(v)
-                if rv is None or len(rv[0]) == 0:
-                    continue
-                idx, val = rv
-                z = val @ b[idx]
-                acc[idx] += np.outer(val, z)
-        rows = np.nonzero(np.any(acc != 0, axis=1))[0]
-        yield pd.DataFrame({"j": rows.astype("int32"), "part": [acc[j] for j in rows]})
+            rows = [row for row in map(_row_vectors, pdf[column]) if row is not None and len(row[0])]
+            for first in range(0, len(rows), piece):
+                _piece_product(rows[first : first + piece], shared.value, total)
+        found = np.flatnonzero(total.any(axis=1))
+        yield pd.DataFrame({"j": found.astype("int32"), "part": list(total[found])})
 
     parts = df.select(column).mapInPandas(partial, "j int, part array<double>")
-    summed = parts.groupBy("j").agg(
-        F.aggregate(
-            F.collect_list("part"),
-            F.array_repeat(F.lit(0.0), width),
-            lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b),
-        ).alias("part")
-    )
-    out = np.zeros((n, width))
+    summed = parts.groupBy("j").agg(Summarizer.sum(array_to_vector("part")).alias("part"))
+    out = np.zeros_like(block)
     for r in summed.collect():
-        out[r.j] = r.part
+        out[r.j] = r.part.toArray()
     shared.unpersist()
     return out
 
 
 def fit_components(
-    df: DataFrame, column: str, k: int, oversample: int = 10, iterations: int = 6, seed: int = 7
+    df: DataFrame, column: str, k: int, oversample: int = 10, tolerance: float = 1e-6, seed: int = 7
 ) -> Components:
-    """Top ``k`` principal components of the (implicitly centred) vectors in ``column``."""
+    """Top ``k`` principal components of the (implicitly centred) vectors in ``column``.
+
+    Passes go on until every component is an eigenvector of the covariance up
+    to a remainder of ``tolerance`` times the largest variance.  Each pass adds
+    a block of directions, so they end at the latest when all are covered.
+    """
     stats = df.select(
         Summarizer.metrics("mean", "variance", "count").summary(F.col(column)).alias("s")
     ).first()["s"]
@@ -93,23 +96,33 @@ def fit_components(
     total = float(stats["variance"].toArray().sum())
     m = int(stats["count"])
     n = mean.shape[0]
-    width = min(n, k + oversample)
 
     def cov_times(block: np.ndarray) -> np.ndarray:
         g = _gram_block(df, column, block)
         return (g - m * np.outer(mean, mean @ block)) / max(m - 1, 1)
 
-    rng = np.random.default_rng(seed)
-    basis, _ = np.linalg.qr(rng.standard_normal((n, width)))
-    for _ in range(iterations):
-        basis, _ = np.linalg.qr(cov_times(basis))
-    projected = basis.T @ cov_times(basis)
-    vals, vecs = np.linalg.eigh((projected + projected.T) / 2)
-    order = np.argsort(vals)[::-1][:k]
-    loadings = basis @ vecs[:, order]
+    block, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((n, min(n, k + oversample))))
+    basis, images = np.empty((n, 0)), np.empty((n, 0))
+    while True:
+        image = cov_times(block)
+        basis, images = np.hstack([basis, block]), np.hstack([images, image])
+        projected = basis.T @ images
+        vals, vecs = np.linalg.eigh((projected + projected.T) / 2)
+        order = np.argsort(vals)[::-1][:k]
+        vals, vecs = vals[order], vecs[:, order]
+        loadings = basis @ vecs
+        remainder = np.linalg.norm(images @ vecs - loadings * vals, axis=0).max()
+        if remainder <= tolerance * vals[0] or basis.shape[1] == n:
+            break
+        image = image - basis @ (basis.T @ image)
+        directions, sizes, _ = np.linalg.svd(image - basis @ (basis.T @ image), full_matrices=False)
+        block = directions[:, sizes > 1e-10 * vals[0]][:, : n - basis.shape[1]]
+        if not block.shape[1]:
+            break
+        block, _ = np.linalg.qr(block - basis @ (basis.T @ block))
     signs = np.sign(loadings[np.argmax(np.abs(loadings), axis=0), np.arange(loadings.shape[1])])
     loadings = loadings * np.where(signs == 0, 1.0, signs)
-    return Components(mean, loadings, np.maximum(vals[order], 0.0), total)
+    return Components(mean, loadings, np.maximum(vals, 0.0), total)
 
 
 def project(df: DataFrame, column: str, comps: Components, output: str = "features") -> DataFrame:

@@ -8,6 +8,8 @@ with exact thresholds (every distinct score is one curve point).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -114,10 +116,16 @@ def multiclass_summary(scored: DataFrame, label: str = "label", prediction: str
     ).withColumn("test_rows", F.col("test_rows").cast("bigint"))
 
 
-def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Long-form confusion cells (actual, predicted, count) for observed pairs (lazy)."""
+def confusion_counts(
+    scored: DataFrame, label: str = "label", prediction: str = "prediction", names: Sequence[str] | None = None
+) -> DataFrame:
+    """Long-form confusion cells (actual, predicted, count) for observed pairs (lazy).
+
+    With ``names``, class codes are replaced by the name at that position.
+    """
+    named = (lambda code: F.get(F.array(*map(F.lit, names)), F.col(code).cast("int"))) if names else F.col
     return prediction_counts(scored, label, prediction).select(
-        F.col("label").alias("actual"), F.col("prediction").alias("predicted"), "count"
+        named("label").alias("actual"), named("prediction").alias("predicted"), "count"
     )
 
 
@@ -182,5 +190,3 @@ def sum_of_squares(
         "sst",
         F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias("r2"),
     )
-
-

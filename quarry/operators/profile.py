@@ -354,30 +354,16 @@ def frequent_items(df: DataFrame, columns: Sequence[str], support: float) -> Dat
     )
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct non-null values per column, exact for small cardinalities.
-
-    Columns are unpivoted into (column, value) rows and each column gets one
-    HyperLogLog++ sketch (fixed memory, merged across partitions).  The
-    small-range estimate may still be off by a register collision, so
-    columns whose estimate is below ``exact_below`` are recounted exactly in
-    a second pass that only shuffles their (few) distinct values.
+def approx_distinct(df: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per column, in one scan.
+
+    Each column gets one theta sketch of ``2 ** log_entries`` hashes, merged
+    across partitions.  It is exact until the sketch is full and off by about
+    1% (at the default size) beyond.
     """
-    long = long_values(df)
-    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
-    small = [r.column_name for r in est.where(F.col("approx_distinct") < exact_below).select("column_name").collect()]
-    if not small:
-        return est
-    exact = (
-        long.where(F.col("column_name").isin(small) & F.col("value").isNotNull())
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(F.broadcast(exact), "column_name", "left").select(
-        "column_name",
-        F.when(F.col("column_name").isin(small), F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("approx_distinct"))
-        .cast("bigint")
-        .alias("approx_distinct"),
-    )
+    # Sketches skip empty text, so every value gets a leading mark.
+    sketches = [
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), _as_text(f)), log_entries)).alias(f.name)
+        for f in df.schema.fields
+    ]
+    return _stack_row(df.agg(*sketches), df.columns, "approx_distinct", "bigint")

@@ -37,6 +37,28 @@ def remove_stop_words(df: DataFrame, tokens: str, stop_words: DataFrame, key: st
     )
 
 
+def replace_forms(df: DataFrame, tokens: str, forms: DataFrame, key: str) -> DataFrame:
+    """Replace tokens by their ``lemma`` in a table of word ``form`` and ``lemma``.
+
+    Case and outer spaces of both are ignored, and so are blank entries.  Of
+    several lemmas the alphabetically first counts; a token without one stays.
+    ``key`` must be unique.  Null and empty token lists stay as they are.
+    """
+    plain = forms.select(F.lower(strip_space(F.col("form"))).alias("_tok"), F.lower(strip_space(F.col("lemma"))).alias("_lemma"))
+    lemmas = plain.where("_tok <> '' AND _lemma <> ''").groupBy("_tok").agg(F.min("_lemma").alias("_lemma"))
+    replaced = (
+        df.select(key, F.posexplode(tokens).alias("_pos", "_tok"))
+        .join(lemmas, "_tok", "left")
+        .groupBy(key)
+        .agg(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_lemma", "_tok").alias("_tok")))).alias("_new"))
+    )
+    return (
+        df.join(replaced, key, "left")
+        .withColumn(tokens, F.coalesce(F.transform("_new", lambda s: s["_tok"]), F.col(tokens)))
+        .drop("_new")
+    )
+
+
 def term_counts(df: DataFrame, key: str, tokens: str) -> DataFrame:
     """(key, term, tf) -- occurrences of each term per document."""
     return (

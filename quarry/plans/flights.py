@@ -162,7 +162,7 @@ def frequent_items(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct counts of every column (exact for small ones)."""
-    return profile.approx_distinct(flights(spark, root), rsd=0.01)
+    return profile.approx_distinct(flights(spark, root))
 
 
 SAMPLE_SEED = 20240101
@@ -217,6 +217,20 @@ def delay_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
     }
 
 
+def flight_delay_label_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delays, taken as classes, found on only one side of a 70/30 split of whole records.
+
+    A classifier can neither learn nor be tested on such a class.
+    """
+    raw = flights(spark, root)
+    record = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in raw.columns])
+    delays = raw.select(record.alias("record"), parse_int("ArrDelay").alias("arr_delay")).where("arr_delay IS NOT NULL")
+    sides = sampling.hash_split(delays, "record", CLASSIFIER_SEED).groupBy("arr_delay").agg(
+        F.min("split").alias("side"), F.max("split").alias("other"), F.count(F.lit(1)).alias("records")
+    )
+    return sides.where("side = other").drop("other")
+
+
 def _split_rows(data: DataFrame) -> tuple[DataFrame, DataFrame]:
     """70/30 split of records that have no key: hash of the whole record.
 

@@ -139,14 +139,14 @@ def classifier_comparison_report(spark: SparkSession, root: str) -> dict[str, Da
     ).fit(train)
     tr = prep.transform(train).select("flower_id", "label", "features").cache()
     te = prep.transform(test).select("flower_id", "label", "features").cache()
-    classes = len(prep.stages[0].labels)
+    species = prep.stages[0].labels
     models = {
         "logistic": LogisticRegression(),
         "naive_bayes": NaiveBayes(smoothing=1.0, modelType="multinomial"),
         "decision_tree": DecisionTreeClassifier(maxDepth=5, maxBins=32, impurity="gini"),
         "random_forest": RandomForestClassifier(numTrees=20, maxDepth=5, seed=1),
         "perceptron": MultilayerPerceptronClassifier(
-            layers=[len(MEASURES), 5, 4, max(classes, 2)], blockSize=128, seed=1234, maxIter=100
+            layers=[len(MEASURES), 5, 4, max(len(species), 2)], blockSize=128, seed=1234, maxIter=100
         ),
         "one_vs_rest": OneVsRest(classifier=LogisticRegression(regParam=0.01), parallelism=4),
     }
@@ -156,7 +156,7 @@ def classifier_comparison_report(spark: SparkSession, root: str) -> dict[str, Da
         scored = model.transform(te)
         q = metrics.multiclass_summary(scored)
         rows.append(q.select(F.lit(name).alias("model"), "test_rows", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1").collect()[0])
-        confusions.append(metrics.confusion_counts(scored).withColumn("model", F.lit(name)))
+        confusions.append(metrics.confusion_counts(scored, names=species).withColumn("model", F.lit(name)))
     summary = spark.createDataFrame(
         rows, "model string, test_rows bigint, accuracy double, weighted_precision double, weighted_recall double, weighted_f1 double"
     )

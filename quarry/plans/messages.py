@@ -9,7 +9,7 @@ array expressions; model features use ``pyspark.ml`` stages inside a
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import FMClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
@@ -373,8 +373,8 @@ def model_comparison_report(spark: SparkSession, root: str) -> dict[str, DataFra
     split, train, test = filtered_features(spark, root)
     train, test = train.cache(), test.cache()
     models = {
-        # Gradient-style fit: raw feature scale, as a plain SGD solver sees it.
-        "logistic_sgd": LogisticRegression(maxIter=100, regParam=0.001, standardization=False),
+        # Logistic regression by gradient descent: the pair factors start at nearly 0 and stay there.
+        "logistic_sgd": FMClassifier(solver="gd", maxIter=100, regParam=0.001, factorSize=1, initStd=1e-12),
         "logistic_lbfgs": LogisticRegression(regParam=0.001),
         "linear_svm": LinearSVC(maxIter=100, regParam=0.001, standardization=False),
     }
@@ -399,6 +399,35 @@ def spam_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return model_comparison_report(spark, root)["summary"]
 
 
+def spam_lemma_features(spark: SparkSession, root: str) -> DataFrame:
+    """Whether spam is told apart better by dictionary forms than by the words as written."""
+    split, _, _ = split_messages(spark, root)
+    stops = read_table(spark, root, "stop_words")
+    written = split.select(
+        "line_id", "split", F.col("label_value").alias("label"),
+        tx.letter_digit_tokens(tx.whitespace_tokens("message")).alias("tokens"),
+    )
+    variants = {"tokens": written, "lemmas": text.replace_forms(written, "tokens", read_table(spark, root, "word_forms"), "line_id")}
+    rows = []
+    for name, variant in variants.items():
+        kept = text.remove_stop_words(variant, "tokens", stops, "line_id").cache()
+        counted = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_BUCKETS).transform(kept)
+        train = counted.where("split = 'train'")
+        model = Pipeline(stages=[
+            IDF(inputCol="tf", outputCol="features"), LogisticRegression(maxIter=100, regParam=0.001)
+        ]).fit(train)
+        scored = model.transform(counted.where("split = 'test'")).withColumn("_score", metrics.positive_score("rawPrediction"))
+        roc, _ = metrics.curve_areas(scored, "label", "_score")
+        quality = metrics.binary_confusion(scored).first()
+        terms = train.select(F.explode("tokens")).distinct().count()
+        rows.append((name, terms, quality.test_rows, quality.accuracy, roc))
+        kept.unpersist()
+    split.unpersist()
+    return spark.createDataFrame(
+        rows, "features string, distinct_terms bigint, test_rows bigint, accuracy double, roc_auc double"
+    )
+
+
 # Principal components of term weights ---------------------------------------------------
 
 COMPONENTS = 100

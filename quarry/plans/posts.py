@@ -88,12 +88,12 @@ def tag_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFrame
     summary = per.select("tag", "support", "precision", "recall", "f1", "false_positive_rate", "accuracy")
     split_shapes = profile.completeness(train.drop("terms", "words"), "train").unionByName(
         profile.completeness(test.drop("terms", "words"), "test")
-    )
+    ).withColumn("columns", F.lit(len(posts.columns)))
     return {
         "summary": summary,
         "value_counts": profile.value_counts(complete, ["tags"]),
         "splits": split_shapes,
-        "confusion": metrics.confusion_counts(scored),
+        "confusion": metrics.confusion_counts(scored, names=tags),
         "cached": [train],
     }
 

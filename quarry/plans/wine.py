@@ -7,6 +7,9 @@ train rows only and applied to every split.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +56,8 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 AUDIT_SEED = "9999"
 
 
-def split_audit_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def split_audit_report(df: DataFrame) -> dict[str, DataFrame]:
     """Audit of the 70/30 split: per split and quality, plus a whole-table profile."""
-    df = wine(spark, root)
     split = sampling.hash_split(df, "sample_id", AUDIT_SEED)
     per_split = split.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(profile.row_has_missing(df)).alias("incomplete")
@@ -68,7 +70,7 @@ def split_audit_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def wine_split_audit(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, "wine_split_audit", split_audit_report(spark, root), "audit")
+    return publish(spark, "wine_split_audit", split_audit_report(wine(spark, root)), "audit")
 
 
 def label_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -240,6 +242,48 @@ def wine_elastic_net_normalized(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, "wine_elastic_net_normalized", elastic_net_report(spark, root), "summary")
 
 
+BANDS = ("low", "medium", "high")
+
+
+def quality_bands_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Random forest for the quality band of red wines: up to 5 is low, from 7 is high.
+
+    Missing measures are filled with train means.  The summary is built from
+    the nine cells of the confusion matrix.
+    """
+    df = red_wine(spark, root).where(F.col(TARGET).isNotNull())
+    band = F.when(F.col(TARGET) <= 5, 0.0).when(F.col(TARGET) >= 7, 2.0).otherwise(1.0)
+    train, test = sampling.split_parts(df.withColumn("label", band), "sample_id", AUDIT_SEED)
+    filled = [f"{measure}_filled" for measure in MEASURES]
+    model = Pipeline(stages=[
+        Imputer(inputCols=MEASURES, outputCols=filled),
+        VectorAssembler(inputCols=filled, outputCol="features"),
+        RandomForestClassifier(numTrees=50, maxDepth=8, seed=1),
+    ]).fit(train)
+    found = metrics.confusion_counts(model.transform(test), names=BANDS).collect()
+    cells = {(r.actual, r.predicted): r["count"] for r in found}
+    share = lambda part, whole: part / whole if whole else 0.0
+    accuracy = share(sum(cells.get((b, b), 0) for b in BANDS), sum(cells.values()))
+    rows = []
+    for name in BANDS:
+        predicted = [cells.get((name, other), 0) for other in BANDS]
+        hits = cells.get((name, name), 0)
+        precision, recall = share(hits, sum(cells.get((other, name), 0) for other in BANDS)), share(hits, sum(predicted))
+        f1 = share(2 * precision * recall, precision + recall)
+        rows.append((name, sum(predicted), *predicted, precision, recall, f1, accuracy))
+    summary = spark.createDataFrame(
+        rows,
+        "band string, support bigint, predicted_low bigint, predicted_medium bigint, predicted_high bigint, "
+        "precision double, recall double, f1 double, accuracy double",
+    )
+    return {"summary": summary} | split_audit_report(df)
+
+
+def wine_quality_bands(spark: SparkSession, root: str) -> DataFrame:
+    """How well lab measures tell low, medium and high quality red wines apart."""
+    return publish(spark, "wine_quality_bands", quality_bands_report(spark, root), "summary")
+
+
 # Reference SQL (DuckDB dialect) over a view named ``wine_samples``.
 def _u(seed: str) -> str:
     from quarry.functions.hashing import unit_hash_sql

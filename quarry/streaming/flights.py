@@ -21,9 +21,10 @@ RESULT_SCHEMA = "UniqueCarrier string, flights bigint, cancelled bigint, delayed
 
 def carrier_figures(records: DataFrame) -> DataFrame:
     """Distinct records per carrier, cancellations, delays above 15 minutes and mean delay."""
-    raw_columns = records.columns
-    deduped = records.dropDuplicates(raw_columns)
-    typed = typed_flights(deduped)
+    # The state keeps a fingerprint of each record instead of all its columns.
+    fingerprint = F.sha2(F.to_json(F.struct(*records.columns)), 256)
+    deduped = records.withColumn("fingerprint", fingerprint).dropDuplicates(["fingerprint"])
+    typed = typed_flights(deduped.drop("fingerprint"))
     return typed.groupBy("UniqueCarrier").agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(F.col("Cancelled") == 1).alias("cancelled"),
@@ -46,7 +47,8 @@ def run_carrier_stream(spark: SparkSession, source: str, schema, folder: str, fi
     return latest_snapshot(spark, f"{folder}/figures", spark.createDataFrame([], RESULT_SCHEMA).schema)
 
 
-def flight_stream_carrier_delays(spark: SparkSession, root: str) -> DataFrame:
+def flight_stream_carrier_delays(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Bring the carrier figures in ``folder`` up to date; without one, start anew."""
     source = table_glob(root, "flights")
     schema = spark.read.parquet(source).schema
-    return run_carrier_stream(spark, source, schema, job_folder(spark, "flight_stream_carrier_delays"))
+    return run_carrier_stream(spark, source, schema, folder or job_folder(spark, "flight_stream_carrier_delays"))

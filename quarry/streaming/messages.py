@@ -45,9 +45,10 @@ def incremental_load(spark: SparkSession, source: str, schema, folder: str, file
     return read_batches(spark, f"{folder}/messages", _schema(spark, MESSAGE_SCHEMA))
 
 
-def sms_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+def sms_incremental_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load lines that arrived since the last run in ``folder``; without one, start anew."""
     source, schema = _source(spark, root)
-    return incremental_load(spark, source, schema, job_folder(spark, "sms_incremental_load"))
+    return incremental_load(spark, source, schema, folder or job_folder(spark, "sms_incremental_load"))
 
 
 def hourly_label_counts(lines: DataFrame) -> DataFrame:
@@ -72,9 +73,10 @@ def run_label_counts(spark: SparkSession, source: str, schema, folder: str, file
     return latest_snapshot(spark, f"{folder}/counts", _schema(spark, COUNT_SCHEMA))
 
 
-def sms_stream_label_counts(spark: SparkSession, root: str) -> DataFrame:
+def sms_stream_label_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Bring the hourly counts in ``folder`` up to date; without one, start anew."""
     source, schema = _source(spark, root)
-    return run_label_counts(spark, source, schema, job_folder(spark, "sms_stream_label_counts"))
+    return run_label_counts(spark, source, schema, folder or job_folder(spark, "sms_stream_label_counts"))
 
 
 def score_lines(lines: DataFrame, model: PipelineModel) -> DataFrame:
@@ -95,9 +97,15 @@ def run_scoring(spark: SparkSession, source: str, schema, model_path: str, folde
     return spark.read.schema(_schema(spark, SCORE_SCHEMA)).parquet(f"{folder}/scores")
 
 
-def sms_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the untuned spam model once, save it, then score the line stream with the loaded copy."""
-    folder = job_folder(spark, "sms_stream_scoring")
-    msg.fit_plain_model(spark, root).write().save(f"{folder}/model")
+def sms_stream_scoring(spark: SparkSession, root: str, folder: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Score lines that arrived since the last run in ``folder`` with the model saved at ``model_path``.
+
+    Without a folder the run starts anew; without a model the untuned spam
+    model is fitted and saved first.
+    """
+    folder = folder or job_folder(spark, "sms_stream_scoring")
+    if model_path is None:
+        model_path = f"{job_folder(spark, 'spam_model')}/model"
+        msg.fit_plain_model(spark, root).write().save(model_path)
     source, schema = _source(spark, root)
-    return run_scoring(spark, source, schema, f"{folder}/model", folder)
+    return run_scoring(spark, source, schema, model_path, folder)

@@ -1,3 +1,6 @@
+import hashlib
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +53,16 @@ def test_delay_classifier_laws(spark, small):
     r = fl.flight_delay_classifier(spark, small).first()
     assert r.shared_labels <= min(r.train_labels, r.test_labels)
     assert 0 <= r.accuracy <= 1
+
+
+def test_one_sided_delays_match_a_plain_count(spark, small):
+    raw = fl.flights(spark, small)
+    sides = defaultdict(list)
+    for text, typed in zip(raw.collect(), fl.typed_flights(raw).select("ArrDelay").collect()):
+        if typed.ArrDelay is not None:
+            record = "|".join("" if value is None else str(value) for value in text)
+            share = int(hashlib.md5(f"9999999999:{record}".encode()).hexdigest()[:8], 16) / 2**32
+            sides[typed.ArrDelay].append("train" if share < 0.7 else "test")
+    expected = {(delay, found[0], len(found)) for delay, found in sides.items() if len(set(found)) == 1}
+    got = [tuple(r) for r in fl.flight_delay_label_mismatch(spark, small).select("arr_delay", "side", "records").collect()]
+    assert len(got) == len(expected) > 0 and set(got) == expected

@@ -55,7 +55,7 @@ def test_sparse_components_match_dense_eigenvectors(spark):
     dense = rng.poisson(0.3, size=(400, 40)).astype(float) * rng.uniform(0.5, 2.0, size=40)
     rows = [(Vectors.sparse(40, {j: v for j, v in enumerate(r) if v}),) for r in dense]
     df = spark.createDataFrame(rows, ["v"])
-    comps = decomposition.fit_components(df, "v", 5, iterations=12)
+    comps = decomposition.fit_components(df, "v", 5)
     cov = np.cov(dense, rowvar=False)
     vals = np.sort(np.linalg.eigvalsh(cov))[::-1][:5]
     assert np.allclose(comps.variances, vals, rtol=1e-4)
@@ -63,6 +63,15 @@ def test_sparse_components_match_dense_eigenvectors(spark):
     assert np.allclose(projected, (dense - dense.mean(axis=0)) @ comps.loadings, atol=1e-9)
 
 
+def test_components_settle_on_a_slowly_falling_spectrum(spark):
+    rng = np.random.default_rng(5)
+    dense = rng.standard_normal((500, 200)) * 0.99 ** np.arange(200)
+    df = spark.createDataFrame([(Vectors.dense(r),) for r in dense], ["v"]).repartition(3)
+    comps = decomposition.fit_components(df, "v", 20)
+    leading = np.linalg.eigh(np.cov(dense, rowvar=False))[1][:, ::-1][:, :20]
+    assert np.allclose(np.abs((leading * comps.loadings).sum(axis=0)), 1, atol=1e-6)
+
+
 def test_classifier_reports_laws(spark, small):
     rows = flowers.flower_classifier_comparison(spark, small).collect()
     assert len(rows) == 6 and len({r.test_rows for r in rows}) == 1

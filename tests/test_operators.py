@@ -221,3 +221,26 @@ def test_lemmas_keep_every_word(spark):
     words = ["Went", "don't", "it's", "1.50", "cats", "stopped"]
     row = spark.range(1).select(*(text.lemma(F.lit(w), irregular).alias(f"w{i}") for i, w in enumerate(words))).first()
     assert list(row) == ["go", "don't", "it", "1.50", "cat", "stop"]
+
+
+def test_distinct_counts_are_exact_for_few_values(spark):
+    df = spark.range(3000).select(
+        "id", (F.col("id") % 7).cast("string").alias("few"), F.when(F.col("id") > 5, "").alias("blank"), F.lit(None).cast("int").alias("none")
+    )
+    got = {r.column_name: r.approx_distinct for r in profile.approx_distinct(df).collect()}
+    assert got == {"id": 3000, "few": 7, "blank": 1, "none": 0}
+
+
+def test_confusion_cells_carry_class_names(spark):
+    df = spark.createDataFrame([(0.0, 1.0), (1.0, 1.0), (1.0, 1.0)], "label double, prediction double")
+    got = sorted(tuple(r) for r in metrics.confusion_counts(df, names=["oak", "elm"]).collect())
+    assert got == [("elm", "elm", 2), ("oak", "elm", 1)]
+
+
+def test_replace_forms_takes_the_first_lemma_and_keeps_order(spark):
+    docs = spark.createDataFrame([(1, ["went", "home", "found", "went"]), (2, []), (3, None)], "k int, t array<string>")
+    forms = spark.createDataFrame(
+        [(" Went", "go"), ("went", "go"), ("found", "found"), ("found", "Find "), ("", "x"), ("home", " ")], "form string, lemma string"
+    )
+    got = {r.k: r.t for r in text.replace_forms(docs, "t", forms, "k").collect()}
+    assert got == {1: ["go", "home", "find", "go"], 2: [], 3: None}

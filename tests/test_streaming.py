@@ -84,3 +84,10 @@ def test_scoring_stream_equals_batch_scoring(spark, small):
     a = {r.line_id: r.probability for r in streamed.collect()}
     b = {r.line_id: r.probability for r in batch.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
+
+
+def test_load_resumes_in_the_folder_it_is_given(spark, small, tmp_path):
+    folder = str(tmp_path / "job")
+    once = ms.sms_incremental_load(spark, small, folder).count()
+    again = ms.sms_incremental_load(spark, small, folder)
+    assert again.count() == again.select("line_id").distinct().count() == once > 0

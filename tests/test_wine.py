@@ -57,3 +57,13 @@ def test_regressions_laws(spark, medium):
     assert len({r.test_rows for r in en}) == 1
     for r in en:
         assert abs(r.rmse - r.mse ** 0.5) < 1e-9 and r.mae <= r.rmse + 1e-12
+
+
+def test_quality_band_figures_follow_from_the_predicted_counts(spark, medium):
+    rows = {r.band: r for r in wine.wine_quality_bands(spark, medium).collect()}
+    assert list(sorted(rows)) == ["high", "low", "medium"]
+    total = sum(r.support for r in rows.values())
+    for name, r in rows.items():
+        assert r.predicted_low + r.predicted_medium + r.predicted_high == r.support
+        assert abs(r.recall * r.support - r[f"predicted_{name}"]) < 1e-6
+    assert rows["low"].accuracy > max(r.support for r in rows.values()) / total
