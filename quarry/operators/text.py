@@ -2,8 +2,8 @@
 
 Term statistics (document frequency, vocabularies, class counts) are
 grouped by term, so the work spreads over the vocabulary; per-document
-counts are grouped by document.  Very common terms make hot keys, which
-adaptive execution splits when it joins them back.
+counts are grouped by document.  Very common terms are hot keys when their
+statistics are joined back; ``join_by_term`` spreads them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,22 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import strip_space
 
+#: A power of two.
+TERM_COPIES = 32
+
+
+def join_by_term(df: DataFrame, terms: DataFrame, term: str, key: str, how: str = "inner") -> DataFrame:
+    """Join rows of (``key``, ``term``) with a table that has one row per term.
+
+    Each row of that table is copied, and documents are dealt over the copies
+    by a hash of their key, so a word found in every document is spread over
+    many tasks.  Vocabularies grow far slower than texts, so the copies stay small.
+    """
+    copies = terms.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(TERM_COPIES - 1))))
+    dealt = df.withColumn("_copy", F.xxhash64(key).bitwiseAND(F.lit(TERM_COPIES - 1)).cast("int"))
+    return dealt.join(copies, [term, "_copy"], how).drop("_copy")
+
+
 def stop_list(stop_words: DataFrame, column: str = "word") -> DataFrame:
     """Distinct lower-cased, trimmed, non-blank stop words in a ``word`` column."""
     w = F.lower(strip_space(F.col(column)))
@@ -47,8 +63,7 @@ def replace_forms(df: DataFrame, tokens: str, forms: DataFrame, key: str) -> Dat
     plain = forms.select(F.lower(strip_space(F.col("form"))).alias("_tok"), F.lower(strip_space(F.col("lemma"))).alias("_lemma"))
     lemmas = plain.where("_tok <> '' AND _lemma <> ''").groupBy("_tok").agg(F.min("_lemma").alias("_lemma"))
     replaced = (
-        df.select(key, F.posexplode(tokens).alias("_pos", "_tok"))
-        .join(lemmas, "_tok", "left")
+        join_by_term(df.select(key, F.posexplode(tokens).alias("_pos", "_tok")), lemmas, "_tok", key, "left")
         .groupBy(key)
         .agg(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_lemma", "_tok").alias("_tok")))).alias("_new"))
     )
@@ -75,11 +90,12 @@ def tf_idf(df: DataFrame, key: str, tokens: str) -> DataFrame:
     """
     tf = term_counts(df, key, tokens)
     n_docs = df.agg(F.count(F.lit(1)).alias("_N"))
-    dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    # Reads ``tf`` so that both uses of the counts are the same plan and run once.
+    dfreq = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("_df"))
     idf = dfreq.crossJoin(F.broadcast(n_docs)).select(
         "term", F.log((F.col("_N") + 1) / (F.col("_df") + 1)).alias("idf")
     )
-    return tf.join(idf, "term").select(key, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    return join_by_term(tf, idf, "term", key).select(key, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
 def hashed_counts(df: DataFrame, key: str, tokens: str, buckets: int) -> DataFrame:
@@ -126,21 +142,29 @@ def _undouble(t: Column) -> Column:
     return F.when(t.rlike("([bdgmnprt])\\1$"), _drop(t, 1)).otherwise(t)
 
 
-def lemma(token: Column, irregular: Column) -> Column:
-    """Dictionary base form of a token, lower-cased: irregular forms come from
-    the ``irregular`` map; otherwise conservative English suffix rules
-    (plural -ies/-sses/-s, progressive -ing, past -ed).  A final 's is
-    dropped; other tokens with digits or marks inside stay as they are."""
-    t = F.lower(token)
-    n = F.length(t)
-    rule = (
-        F.when(t.rlike("['’]s$"), _drop(t, 2))
-        .when(t.rlike("[^\\p{L}]"), t)
-        .when((n > 4) & t.endswith("ies"), F.concat(_drop(t, 3), F.lit("y")))
-        .when(t.endswith("sses"), _drop(t, 2))
-        .when((n > 3) & t.endswith("s") & ~t.rlike("(ss|us|is|ous)$"), _drop(t, 1))
-        .when((n > 5) & t.endswith("ing"), _undouble(_drop(t, 3)))
-        .when((n > 4) & t.endswith("ed") & ~t.endswith("eed"), _undouble(_drop(t, 2)))
-        .otherwise(t)
+def base_forms(word: Column) -> Column:
+    """What a lower-case English word may be inflected from, judged by its ending; empty if it has none."""
+    cut = lambda size, end="": F.concat(_drop(word, size), F.lit(end))
+    stems = lambda size: F.array(cut(size), cut(size, "e"), _undouble(cut(size)))
+    longer = lambda size: F.length(word) > size
+    return (
+        F.when(word.rlike("[^\\p{L}]"), F.array().cast("array<string>"))
+        .when(longer(4) & word.endswith("ies"), F.array(cut(3, "y"), cut(1)))
+        .when(longer(3) & word.endswith("es"), F.array(cut(1), cut(2)))
+        .when(longer(3) & word.endswith("s") & ~word.rlike("(ss|us|is)$"), F.array(cut(1)))
+        .when(longer(5) & word.endswith("ing"), stems(3))
+        .when(longer(4) & word.endswith("ed") & ~word.endswith("eed"), stems(2))
+        .otherwise(F.array().cast("array<string>"))
     )
-    return F.coalesce(F.element_at(irregular, t), rule)
+
+
+def corpus_lemmas(df: DataFrame, tokens: str) -> DataFrame:
+    """(form, lemma) of inflected words whose base form the corpus holds as well.
+
+    Of several base forms the most frequent counts.  So 'making' becomes
+    'make', not 'mak', and 'something' has no row.
+    """
+    words = df.select(F.explode(tokens).alias("form")).groupBy("form").agg(F.count(F.lit(1)).alias("seen"))
+    known = words.select(F.col("form").alias("lemma"), "seen")
+    proposed = words.select("form", F.explode(base_forms(F.col("form"))).alias("lemma"))
+    return proposed.join(known, "lemma").groupBy("form").agg(F.max_by("lemma", F.struct("seen", "lemma")).alias("lemma"))

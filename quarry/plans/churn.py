@@ -6,12 +6,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators import metrics, profile, sampling
+from quarry.operators import metrics, ordering, profile, sampling
 from quarry.sources.tables import read_table
-from quarry.sources.writer import publish
+from quarry.sources.writer import persist_output, publish
 
 SEED = "99999999999999999"
 PLANS = ["International_plan", "Voice_mail_plan"]
@@ -67,21 +67,50 @@ def _features(df: DataFrame) -> DataFrame:
     return df.select("account_id", *cols, F.when(F.col("Churn") == "True", 1.0).otherwise(0.0).alias("label"))
 
 
-def churn_gradient_boosting(spark: SparkSession, root: str) -> DataFrame:
-    """Ten rounds of gradient-boosted trees; held-out confusion counts, accuracy, ROC area."""
+def score_held_out(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accounts with the churn chance (``_score``) given by ten rounds of boosted trees."""
     data = _features(churn_accounts(spark, root))
     train, test = sampling.split_parts(data, "account_id", SEED)
     inputs = [c for c in data.columns if c not in ("account_id", "label")]
     model = Pipeline(
         stages=[VectorAssembler(inputCols=inputs, outputCol="features"), GBTClassifier(maxIter=10, seed=1)]
     ).fit(train)
-    scored = model.transform(test).withColumn("_score", metrics.positive_score("probability"))
+    return model.transform(test).withColumn("_score", metrics.positive_score("probability"))
+
+
+def churn_gradient_boosting(spark: SparkSession, root: str) -> DataFrame:
+    """Ten rounds of gradient-boosted trees; held-out confusion counts, accuracy, ROC area."""
+    scored = score_held_out(spark, root)
     roc, _ = metrics.curve_areas(scored, "label", "_score")
     return metrics.binary_confusion(scored).select(
         "test_rows", "tp", "fp", "tn", "fn", "accuracy", F.lit(roc).alias("roc_auc")
     )
 
 
+def churn_risk_deciles(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accounts in ten groups by falling churn risk, and the leavers in each: whom to contact first.
+
+    The scored accounts are written with their rank and group.
+    """
+    scored = score_held_out(spark, root).select("account_id", "label", F.col("_score").alias("score"))
+    ranked = ordering.number_rows(scored, F.desc("score"), F.asc("account_id"))
+    size = ranked.agg(F.count(F.lit(1)).alias("_size"))
+    group = F.ceil(F.col("position") * 10 / F.col("_size")).cast("int")
+    grouped = ranked.crossJoin(F.broadcast(size)).withColumn("risk_group", group).drop("_size")
+    groups = persist_output(spark, grouped, "churn_risk_deciles", "accounts").groupBy("risk_group").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count_if(F.col("label") == 1).alias("churned")
+    )
+    # Windows over at most ten rows.
+    everyone, so_far = Window.partitionBy(), Window.orderBy("risk_group")
+    rate = F.col("churned") / F.col("accounts")
+    leavers = F.sum("churned").over(everyone)
+    return groups.select(
+        "risk_group", "accounts", "churned", rate.alias("churn_rate"),
+        F.try_divide(rate, leavers / F.sum("accounts").over(everyone)).alias("lift"),
+        F.try_divide(F.sum("churned").over(so_far), leavers).alias("captured"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over a view named ``churn_accounts``.
 def _audit_sql() -> str:
     from quarry.functions.hashing import unit_hash_sql

@@ -186,9 +186,11 @@ def delay_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
     on one side only), ``profile`` (eleven statistics of the typed numeric
     input) and ``confusion`` (actual rows, predicted columns).
     """
-    typed = typed_flights(flights(spark, root)).where(F.col("ArrDelay").isNotNull())
-    data = typed.select(*CATEGORICAL, *NUMERIC, delay_flag().alias("label"), "ArrDelay")
-    train, test = _split_rows(data)
+    typed = typed_flights(flights(spark, root))
+    train, test = (
+        side.select(*CATEGORICAL, *NUMERIC, delay_flag().alias("label"))
+        for side in _split_rows(typed.where(F.col("ArrDelay").isNotNull()))
+    )
     train = train.cache()
     indexers = [features.category_indexer(CATEGORICAL, "skip")]
     assembler = VectorAssembler(
@@ -210,7 +212,7 @@ def delay_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
     return {
         "summary": summary,
         "one_side_labels": presence.where(F.col("side") != "both"),
-        "profile": profile.numeric_profile(typed.select(*NUMERIC, "ArrDelay")),
+        "profile": profile.numeric_profile(typed, profile.numeric_columns(typed)),
         "confusion": metrics.confusion_counts(scored),
         "model": model,
         "cached": [train],

@@ -78,6 +78,28 @@ def house_sale_ingest(spark: SparkSession, root: str) -> DataFrame:
     return persist_outputs(spark, "house_sale_ingest", {"sales": good, "quarantine": bad})["sales"]
 
 
+COMPARABLE_DAYS = 90
+
+
+def house_comparable_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale against the median price in its postcode over the 90 days before, to spot unusual prices.
+
+    Equal prices of a day are counted first; each count then goes to the days
+    on which it is a comparable.  Work is dealt by postcode and day, so a busy
+    postcode is spread over many tasks.
+    """
+    sales = validate_sales(house_sales(spark, root))[0].select("id", "sale_date", "zipcode", "price")
+    daily = sales.groupBy("zipcode", "sale_date", "price").agg(F.count(F.lit(1)).alias("sold"))
+    later = F.explode(F.sequence(F.date_add("sale_date", 1), F.date_add("sale_date", COMPARABLE_DAYS)))
+    market = daily.select("zipcode", later.alias("sale_date"), "price", "sold").groupBy("zipcode", "sale_date").agg(
+        F.sum("sold").alias("comparables"), F.percentile("price", 0.5, F.col("sold")).alias("median_price")
+    )
+    return sales.join(market, ["zipcode", "sale_date"], "left").select(
+        "id", "sale_date", "zipcode", "price", F.coalesce("comparables", F.lit(0)).alias("comparables"), "median_price",
+        (F.col("price") / F.col("median_price")).alias("price_ratio"),
+    )
+
+
 def impute_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Basement areas filled with the mean of known ones, with null counts around it."""
     df = house_sales(spark, root).select("id", "date", "price", "sqft_basement")
@@ -227,3 +249,11 @@ FROM house_sales ORDER BY price DESC, id, date LIMIT 10
 
 VALID_SALES_SQL = "SELECT *, CAST(try_strptime(substr(date, 1, 8), '%Y%m%d') AS DATE) AS sale_date FROM house_sales " \
     "WHERE try_strptime(substr(date, 1, 8), '%Y%m%d') IS NOT NULL AND price > 0"
+
+COMPARABLE_PRICES_SQL = f"""
+WITH s AS ({VALID_SALES_SQL}), n AS (SELECT row_number() OVER () AS row, * FROM s)
+SELECT n.id, n.sale_date, n.zipcode, n.price, count(s.price) AS comparables, median(s.price) AS median_price,
+       n.price / median(s.price) AS price_ratio
+FROM n LEFT JOIN s ON n.zipcode = s.zipcode AND n.sale_date - s.sale_date BETWEEN 1 AND 90
+GROUP BY n.row, n.id, n.sale_date, n.zipcode, n.price
+"""

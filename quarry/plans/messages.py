@@ -8,6 +8,10 @@ array expressions; model features use ``pyspark.ml`` stages inside a
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -21,6 +25,7 @@ from quarry.functions.hashing import hash_bits, unit_hash
 from quarry.functions.parsing import strip_space
 from quarry.operators import decomposition, metrics, sampling, text
 from quarry.operators import models as models_op
+from quarry.operators.annotate import annotate_partitions
 from quarry.sources.tables import read_table
 from quarry.sources.writer import persist_outputs, publish
 
@@ -133,7 +138,7 @@ def split_messages(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 IRREGULAR_LEMMAS = {
     "am": "be", "is": "be", "are": "be", "was": "be", "were": "be", "been": "be", "being": "be",
     "has": "have", "had": "have", "having": "have", "does": "do", "did": "do", "done": "do",
-    "went": "go", "gone": "go", "goes": "go", "got": "get", "gotten": "get", "made": "make",
+    "went": "go", "gone": "go", "goes": "go", "going": "go", "doing": "do", "got": "get", "gotten": "get", "made": "make",
     "said": "say", "says": "say", "came": "come", "took": "take", "taken": "take", "knew": "know",
     "known": "know", "thought": "think", "saw": "see", "seen": "see", "gave": "give", "given": "give",
     "told": "tell", "felt": "feel", "left": "leave", "kept": "keep", "bought": "buy", "brought": "bring",
@@ -161,13 +166,41 @@ def sentence_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lemmatize(spark: SparkSession, root: str) -> DataFrame:
-    """Word tokens of each message reduced to base forms, in token order."""
+    """Word tokens of each message reduced to lower-case base forms, in token order.
+
+    Irregular forms come from a dictionary and a final 's is dropped; other
+    words take the base form that the messages themselves use.
+    """
     irregular = F.create_map(*[F.lit(x) for kv in IRREGULAR_LEMMAS.items() for x in kv])
     m = messages(spark, root)
     words = F.filter(F.regexp_extract_all("message", F.lit(WORD_OR_PUNCT), 0), lambda t: t.rlike(r"^[\p{L}\p{N}]"))
-    return m.select("line_id", words.alias("tokens")).select(
-        "line_id", "tokens", F.transform("tokens", lambda t: text.lemma(t, irregular)).alias("lemmas")
-    )
+    plain = lambda t: F.coalesce(F.element_at(irregular, F.lower(t)), F.regexp_replace(F.lower(t), "(?<=.)['’]s$", ""))
+    tokens = m.select("line_id", words.alias("tokens")).withColumn("lemmas", F.transform("tokens", plain))
+    return text.replace_forms(tokens, "lemmas", text.corpus_lemmas(tokens, "lemmas"), "line_id").select("line_id", "tokens", "lemmas")
+
+
+# A web address up to white space, a sum of money, or a run of ten or more digits.
+MENTION = re.compile(
+    r"(?P<url>[Hh][Tt][Tt][Pp][Ss]?://[^ \t\n\x0b\f\r]+)|(?P<money>[£€$][0-9]+(?:[.,][0-9]+)*)|(?P<phone>[0-9]{10,})"
+)
+
+
+def mention_finder() -> Callable[[pd.Series], pd.Series]:
+    """Annotator that lists the mentions of each message from left to right."""
+    found = lambda message: [{"start": m.start() + 1, "kind": m.lastgroup, "mention": m.group()} for m in MENTION.finditer(message)]
+    return lambda column: column.map(found)
+
+
+def find_mentions(valid: DataFrame, build: Callable[[], Callable[[pd.Series], pd.Series]] = mention_finder) -> DataFrame:
+    """One row per mention in ``message``; ``build`` sets up another annotator once per task."""
+    kind = "array<struct<start:int,kind:string,mention:string>>"
+    found = annotate_partitions(valid.select("line_id", "label", "message"), build, "message", "mentions", kind)
+    return found.select("line_id", "label", F.inline("mentions"))
+
+
+def message_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Web addresses, phone numbers and sums of money in messages: what spam asks people to do."""
+    return find_mentions(messages(spark, root))
 
 
 # Naive Bayes ----------------------------------------------------------------------
@@ -212,7 +245,7 @@ def naive_bayes_scores(spark: SparkSession, root: str) -> DataFrame:
          - F.log((F.col("_nh") + 1) / (F.col("_ns") + F.col("_nh") + 2))).alias("_prior")
     )
     test_terms = text.term_counts(test, "line_id", "tokens")
-    evidence = test_terms.join(weights, "term").groupBy("line_id").agg(F.sum(F.col("tf") * F.col("_w")).alias("_e"))
+    evidence = text.join_by_term(test_terms, weights, "term", "line_id").groupBy("line_id").agg(F.sum(F.col("tf") * F.col("_w")).alias("_e"))
     scored = (
         test.select("line_id", "label_value")
         .join(evidence, "line_id", "left")

@@ -7,6 +7,7 @@ train rows only and applied to every split.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -153,6 +154,8 @@ def wine_statistics_report(spark: SparkSession, root: str) -> DataFrame:
 # Quality regressions -------------------------------------------------------------
 
 COMPARISON_SEED = "12345"
+#: Weight of the penalty beside the mean squared error.
+PENALTY = 0.001
 
 
 def regression_comparison_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -168,10 +171,12 @@ def regression_comparison_report(spark: SparkSession, root: str) -> dict[str, Da
 
     fit_rows = prep(s_train).cache()
     score_rows = prep(s_test)
+    # The solver halves the mean squared error, and divides the squared penalty by twice the label's deviation.
+    deviation = fit_rows.agg(F.stddev_pop("label")).first()[0] or 1.0
     models = {
         "linear": LinearRegression(regParam=0.0, standardization=False),
-        "lasso": LinearRegression(regParam=0.001, elasticNetParam=1.0, standardization=False),
-        "ridge": LinearRegression(regParam=0.001, elasticNetParam=0.0, standardization=False),
+        "lasso": LinearRegression(regParam=PENALTY / 2, elasticNetParam=1.0, standardization=False),
+        "ridge": LinearRegression(regParam=PENALTY * deviation, elasticNetParam=0.0, standardization=False),
     }
     fitted = models_op.fit_all(models, fit_rows, threads=3)
     parts = []
@@ -242,6 +247,39 @@ def wine_elastic_net_normalized(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, "wine_elastic_net_normalized", elastic_net_report(spark, root), "summary")
 
 
+def measure_selection(df: DataFrame, measures: list[str], target: str) -> DataFrame:
+    """Measures in the order in which each lowers the squared error of a least-squares fit the most.
+
+    One pass gathers the covariances; all fits follow from that small matrix.
+    Choosing a measure takes its share out of what is left of all others.
+    """
+    columns = [*measures, target]
+    pairs = [(a, b) for a in range(len(columns)) for b in range(a + 1)]
+    found = df.agg(F.count(F.lit(1)), *(F.covar_pop(columns[a], columns[b]) for a, b in pairs)).first()
+    left = np.zeros((len(columns), len(columns)))
+    for (a, b), value in zip(pairs, found[1:], strict=True):
+        left[a, b] = left[b, a] = value or 0.0
+    total = found[0] * left[-1, -1]
+    scale = np.sqrt(np.where(np.diag(left) > 0, np.diag(left), 1.0))
+    left /= np.outer(scale, scale)
+    open_, rows, before = list(range(len(measures))), [], 0.0
+    for step in range(1, len(measures) + 1):
+        gains = [left[at, -1] ** 2 / left[at, at] if left[at, at] > 1e-10 else 0.0 for at in open_]
+        best = open_.pop(int(np.argmax(gains)))
+        if left[best, best] > 1e-10:
+            left = left - np.outer(left[best], left[best]) / left[best, best]
+        share = max(0.0, float(left[-1, -1]))
+        r2 = 1 - share if total else None
+        rows.append((step, measures[best], float(total * share), r2, None if r2 is None else r2 - before))
+        before = r2 or 0.0
+    return df.sparkSession.createDataFrame(rows, "step int, measure string, sse double, r2 double, gain double")
+
+
+def wine_measure_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Which lab measures matter most for the quality of red wines."""
+    return measure_selection(red_wine(spark, root), MEASURES, TARGET)
+
+
 BANDS = ("low", "medium", "high")
 
 

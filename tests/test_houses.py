@@ -10,6 +10,7 @@ CASES = [
     (houses.sort_rows, houses.BASEMENT_ORDER_SQL),
     (houses.top_k, houses.TOP_PRICED_SALES_SQL),
     (houses.house_sale_ingest, houses.VALID_SALES_SQL),
+    (houses.house_comparable_prices, houses.COMPARABLE_PRICES_SQL),
 ]
 
 

@@ -114,9 +114,25 @@ def test_naive_bayes_matches_brute_force(spark, small, py_lines):
         assert got[k].prediction == (1.0 if expect > 0 else 0.0)
 
 
-def test_lemmas_keep_order_and_length(spark, small):
-    for r in msg.lemmatize(spark, small).limit(50).collect():
+def test_lemmas_keep_order_and_length(spark, small, py_lines):
+    rows = msg.lemmatize(spark, small).collect()
+    assert {r.line_id for r in rows} == set(py_lines[0])
+    for r in rows:
         assert len(r.tokens) == len(r.lemmas)
+        assert all(lemma[:1] == token.lower()[:1] or token.lower() in msg.IRREGULAR_LEMMAS for token, lemma in zip(r.tokens, r.lemmas))
+
+
+def test_mentions_of_odd_messages(spark):
+    # All addresses, numbers and sums are made up for the test.
+    texts = ["😀 Win £1,000.50, call 09001234567!", "HTTPS://x.example/a?b=£5 $5. 123456789", "http:// 12345678901234", ""]
+    valid = spark.createDataFrame([(i, "spam", t) for i, t in enumerate(texts)], "line_id bigint, label string, message string")
+    got = sorted((r.line_id, r.start, r.kind, r.mention) for r in msg.find_mentions(valid).collect())
+    assert got == [
+        (0, 7, "money", "£1,000.50"), (0, 23, "phone", "09001234567"),
+        (1, 1, "url", "HTTPS://x.example/a?b=£5"), (1, 26, "money", "$5"), (2, 9, "phone", "12345678901234"),
+    ]
+    shout = lambda: lambda column: column.map(lambda t: [{"start": 1, "kind": "text", "mention": t.upper()}])
+    assert msg.find_mentions(valid, shout).count() == len(texts)
 
 
 def test_spam_models_laws(spark, small):

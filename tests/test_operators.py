@@ -216,11 +216,23 @@ def test_sample_does_not_depend_on_file_splits(spark, tmp_path):
     assert drawn[0] == drawn[1] and 7_500 < len(drawn[0]) < 8_500
 
 
-def test_lemmas_keep_every_word(spark):
-    irregular = F.create_map(F.lit("went"), F.lit("go"))
-    words = ["Went", "don't", "it's", "1.50", "cats", "stopped"]
-    row = spark.range(1).select(*(text.lemma(F.lit(w), irregular).alias(f"w{i}") for i, w in enumerate(words))).first()
-    assert list(row) == ["go", "don't", "it", "1.50", "cat", "stop"]
+def test_lemmas_are_base_forms_that_the_corpus_holds(spark):
+    lemmas = {
+        "cats": "cat", "boxes": "box", "makes": "make", "making": "make", "movies": "movie", "parties": "party", "stopped": "stop",
+        "running": "run", "called": "call", "calling": "call", "loved": "love", "texted": "text", "prizes": "prize", "waiting": "wait",
+    }
+    others = ["something", "morning", "bus", "this", "miss", "need", "ring", "don't", "1.50"]
+    docs = spark.createDataFrame([([*lemmas, *others],), (sorted(set(lemmas.values())),)], "t array<string>")
+    assert {r.form: r.lemma for r in text.corpus_lemmas(docs, "t").collect()} == lemmas
+
+
+def test_term_counts_are_dealt_over_copies_and_computed_once(spark):
+    docs = spark.range(200).select(F.col("id").alias("k"), F.array(F.lit("the"), F.col("id").cast("string")).alias("t"))
+    weighted = text.tf_idf(docs, "k", "t")
+    rows = weighted.collect()
+    assert len(rows) == 400 and sum(r.term == "the" and r.idf == 0 for r in rows) == 200
+    plan = weighted._jdf.queryExecution().executedPlan().toString()
+    assert "_copy" in plan and "ReusedExchange" in plan
 
 
 def test_distinct_counts_are_exact_for_few_values(spark):

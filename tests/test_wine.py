@@ -67,3 +67,31 @@ def test_quality_band_figures_follow_from_the_predicted_counts(spark, medium):
         assert r.predicted_low + r.predicted_medium + r.predicted_high == r.support
         assert abs(r.recall * r.support - r[f"predicted_{name}"]) < 1e-6
     assert rows["low"].accuracy > max(r.support for r in rows.values()) / total
+
+
+def test_ridge_minimises_squared_error_plus_penalty(spark, medium):
+    got = {r.model: r.sse for r in wine.wine_regression_comparison(spark, medium).collect()}
+    sides = wine.sampling.split_parts(wine.red_wine(spark, medium), "sample_id", wine.COMPARISON_SEED, 0.8)
+    (x, y), (x_test, y_test) = ((f[wine.MEASURES].to_numpy(), f[wine.TARGET].to_numpy()) for f in (side.toPandas() for side in sides))
+    mean, deviation = x.mean(0), x.std(0, ddof=1)
+    x, x_test = (x - mean) / deviation, (x_test - mean) / deviation
+    weights = np.linalg.solve(x.T @ x / len(x) + wine.PENALTY * np.eye(x.shape[1]), x.T @ (y - y.mean()) / len(x))
+    expected = ((x_test @ weights + y.mean() - y_test) ** 2).sum()
+    assert abs(got["ridge"] / expected - 1) < 1e-9
+
+
+def test_measures_are_chosen_as_by_trying_every_fit(spark, medium):
+    rows = wine.wine_measure_selection(spark, medium).orderBy("step").collect()
+    frame = wine.red_wine(spark, medium).toPandas()
+    y, chosen = frame[wine.TARGET].to_numpy(), []
+    for r in rows:
+        errors = {}
+        for measure in wine.MEASURES:
+            if measure not in chosen:
+                x = frame[[*chosen, measure]].to_numpy()
+                x = np.column_stack([np.ones(len(x)), (x - x.mean(0)) / x.std(0)])
+                errors[measure] = ((y - x @ np.linalg.lstsq(x, y, rcond=None)[0]) ** 2).sum()
+        best = min(errors, key=errors.get)
+        assert r.measure == best and abs(r.sse / errors[best] - 1) < 1e-9
+        chosen.append(best)
+    assert abs(sum(r.gain for r in rows) - rows[-1].r2) < 1e-12
