@@ -227,7 +227,7 @@ def test_lemmas_are_base_forms_that_the_corpus_holds(spark):
 
 
 def test_term_counts_are_dealt_over_copies_and_computed_once(spark):
-    docs = spark.range(200).select(F.col("id").alias("k"), F.array(F.lit("the"), F.col("id").cast("string")).alias("t"))
+    docs = spark.createDataFrame([(k, ["the", str(k)]) for k in range(200)], "k long, t array<string>")
     weighted = text.tf_idf(docs, "k", "t")
     rows = weighted.collect()
     assert len(rows) == 400 and sum(r.term == "the" and r.idf == 0 for r in rows) == 200
