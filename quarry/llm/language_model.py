@@ -3,19 +3,17 @@
 Texts are read as symbols: lower-cased words, one space between them, one end
 mark. N-grams of up to six symbols, counted over all training texts and
 smoothed by interpolation with the shorter context, become the states of an
-automaton: a state knows the symbols that often follow it and passes every
+automaton: a state knows the symbols that have followed it and passes every
 other symbol on along its failure arc, weighted so that probabilities add up
-to one. A text is scored in one pass from left to right that carries the state
-and adds up log-probabilities.
+to one. Every n-gram of the training texts counts, however rare.
 
-An n-gram becomes an arc only if it makes up at least ``min_share`` of all
-training symbols, so the automaton has at most ``1 / min_share`` states for
-each context length, however large the corpus is. That bounds what is
-broadcast; nothing is lost, since the failure arcs cover the rest.
+Only states of up to two symbols, of which there are no more than the alphabet
+allows, are gathered and sent to every task. All longer states stay in a
+distributed table. Texts are put into chunks; each chunk asks for the arcs that
+its own texts take, and gets back one cost for each.
 
-Next to it stands a plain word-frequency score. Its vocabulary grows with the
-corpus and is never gathered in one place: texts are turned into chunks with
-their own word lists, counts are joined to those lists, and each chunk gets
+Next to it stands a plain word-frequency score. Its vocabulary is treated
+alike: counts are joined to the word list of each chunk, and each chunk gets
 back only the counts of its own words.
 """
 
@@ -31,23 +29,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import LOWER, NOT_SPACE, blocks, find_words
+from quarry.llm.texts import LOWER, NOT_SPACE, mix, span_hashes
 from quarry.session import job_folder
 from quarry.sources.tables import read_table
 
-ORDER = 6
+#: Symbols of the longest n-grams, and of those whose states every task holds.
+ORDER, SHORT = 6, 3
 END, SPACE = 10, 32
-CHUNK_BYTES = 8 << 20
-LANE = 512
+CHUNK_BYTES = 24 << 20
+#: N-grams of all chunks that are weighted together, on average.
+GROUP = 1_000_000
 ALPHA = 0.1
 
 _SYMBOLS = LOWER.copy()
 _SYMBOLS[~NOT_SPACE] = SPACE
 _SYMBOLS[255] = END
 
-CHUNK_SCHEMA = """chunk bigint, keys array<bigint>, prints array<bigint>, tokens array<bigint>, held array<boolean>,
-    words array<bigint>, counts array<int>, entries binary, repeats binary, sizes array<int>,
-    grams array<bigint>, gram_counts array<int>"""
+CHUNK_SCHEMA = """chunk bigint, keys array<bigint>, held array<boolean>, sizes array<int>, blocks array<binary>,
+    words array<bigint>, counts array<int>, n_grams int, grams binary, gram_counts binary,
+    short_grams array<bigint>, short_counts array<bigint>"""
 
 
 def symbols(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -102,43 +102,83 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
+def _suffixes(grams: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` symbols of each n-gram."""
+    return grams & np.uint64((1 << (8 * size)) - 1)
+
+
+def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return _add_up(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Scalar, size: int, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed.as_buffer(), size * np.dtype(kind).itemsize, "zstd"), kind)
+
+
+def _pack_grams(grams: np.ndarray) -> bytes:
+    """Sorted n-grams as the differences between them."""
+    return _pack(np.diff(grams, prepend=np.uint64(0)))
+
+
+def _unpack_grams(packed: pa.Scalar, size: int) -> np.ndarray:
+    return np.cumsum(_unpack(packed, size, np.uint64), dtype=np.uint64)
+
+
+def _count(values: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values, and how often each occurs where ``counted``."""
+    coded = pa.array(values).dictionary_encode()
+    index = coded.indices.to_numpy()
+    return coded.dictionary.to_numpy(), np.bincount(index[counted], minlength=len(coded.dictionary))
+
+
+def _find_tokens(read: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of each word."""
+    inside = np.concatenate([[False], (read != SPACE) & (read != END), [False]])
+    starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
+    return starts, span_hashes(read, starts, ends)
+
+
 def _make_chunk(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
     table = pa.Table.from_batches(rows).combine_chunks()
     texts, held = table["text"].combine_chunks(), table["held"].to_numpy()
-    hashes, bounds = [], [np.zeros(1, np.int64)]
-    for block in blocks(texts):
-        words = find_words(block, NOT_SPACE, lower=True)
-        hashes.append(words.hashes)
-        bounds.append(words.bounds[1:] + bounds[-1][-1])
-    tokens, bounds = np.concatenate(hashes), np.concatenate(bounds)
-    words, index = np.unique(tokens, return_inverse=True)
-    text_of_token = np.repeat(np.arange(len(held)), np.diff(bounds))
-    counts = np.bincount(index[~held[text_of_token]], minlength=len(words))
-    pairs, repeats = np.unique(text_of_token * max(1, len(words)) + index, return_counts=True)
-    text_of_pair, entries = np.divmod(pairs, max(1, len(words)))
-
-    keys, amounts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for _, read, _ in symbols(texts.filter(pa.array(~held))):
-        found, times = np.unique(symbol_ngrams(read), return_counts=True)
-        keys, amounts = _add_up(np.concatenate([keys, found]), np.concatenate([amounts, times]))
+    sizes, packed, words, grams = [], [], [], []
+    for first, read, starts in symbols(texts):
+        lengths = np.diff(np.append(starts, len(read)))
+        trained = np.repeat(~held[first : first + len(starts)], lengths)
+        at, hashes = _find_tokens(read)
+        words.append(_count(hashes, trained[at]))
+        grams.append(_count(symbol_ngrams(read), trained))
+        sizes.append(len(read))
+        packed.append(_pack(read))
+        if len(grams) == 8:
+            words, grams = [_merge(words)], [_merge(grams)]
+    (words, counts), (grams, gram_counts) = _merge(words), _merge(grams)
+    short_grams, short_counts = _add_up(_suffixes(grams, SHORT), gram_counts)
 
     one = lambda values, kind: pa.array([values], pa.list_(kind))
     return pa.RecordBatch.from_arrays(
         [
             pa.array([uuid.uuid4().int >> 65]),
             one(table["key"].to_pylist(), pa.int64()),
-            one(table["print"].to_numpy(), pa.int64()),
-            one(np.diff(bounds) + 1, pa.int64()),
             one(held, pa.bool_()),
+            one(sizes, pa.int32()),
+            one(packed, pa.binary()),
             one(words.view(np.int64), pa.int64()),
             one(counts.astype(np.int32), pa.int32()),
-            pa.array([np.diff(entries, prepend=0).astype(np.int32).tobytes()], pa.binary()),
-            pa.array([repeats.astype(np.int32).tobytes()], pa.binary()),
-            one(np.bincount(text_of_pair, minlength=len(held)).astype(np.int32), pa.int32()),
-            one(keys.view(np.int64), pa.int64()),
-            one(amounts.astype(np.int32), pa.int32()),
+            pa.array([len(grams)], pa.int32()),
+            pa.array([_pack_grams(grams)], pa.binary()),
+            pa.array([_pack(gram_counts.astype(np.int32))], pa.binary()),
+            one(short_grams.view(np.int64), pa.int64()),
+            one(short_counts, pa.int64()),
+        ],
+        [
+            "chunk", "keys", "held", "sizes", "blocks", "words", "counts", "n_grams", "grams", "gram_counts", "short_grams",
+            "short_counts",
         ],
-        ["chunk", "keys", "prints", "tokens", "held", "words", "counts", "entries", "repeats", "sizes", "grams", "gram_counts"],
     )
 
 
@@ -167,31 +207,15 @@ class BackoffAutomaton:
     symbol_class: np.ndarray
     moves: np.ndarray
     costs: np.ndarray
-    root: int
-    start: int
-
-    def score(self, read: np.ndarray) -> np.ndarray:
-        """Log10 probability of each symbol.
-
-        Long input is cut into lanes that run side by side; a lane first reads
-        the symbols before it, after which its state is the one a single run
-        would have.
-        """
-        warm, width = ORDER - 1, self.moves.shape[1]
-        lanes = -(-len(read) // LANE)
-        classes = np.zeros(warm + lanes * LANE, np.int32)
-        classes[:warm] = self.symbol_class[END]
-        classes[warm : warm + len(read)] = self.symbol_class[read]
-        steps = np.lib.stride_tricks.sliding_window_view(classes, warm + LANE)[::LANE].T.copy()
-        moves, costs = self.moves.reshape(-1), self.costs.reshape(-1)
-        out = np.empty((LANE, lanes), np.float32)
-        state = np.full(lanes, self.root, np.int32)
-        for step, symbol in enumerate(steps):
-            arc = state * width + symbol
-            if step >= warm:
-                costs.take(arc, out=out[step - warm])
-            state = moves.take(arc)
-        return out.T.reshape(-1)[: len(read)]
+
+    def last_costs(self, grams: np.ndarray, size: int) -> np.ndarray:
+        """Log10 probability of the last symbol of each n-gram, after reading the ``size - 1`` before it."""
+        state = np.zeros(len(grams), np.int32)
+        for place in range(size - 1, -1, -1):
+            symbol = self.symbol_class[(grams >> np.uint64(8 * place) & np.uint64(255)).astype(np.int64)]
+            if place:
+                state = self.moves[state, symbol]
+        return self.costs[state, symbol]
 
 
 def build_automaton(contexts: list[tuple[int, int, int, int, list[tuple[int, int]]]]) -> BackoffAutomaton:
@@ -227,82 +251,134 @@ def build_automaton(contexts: list[tuple[int, int, int, int, list[tuple[int, int
     marks = [number.get((length, sum(END << (8 * place) for place in range(length)))) for length in range(ORDER)]
     start = next(state for state in reversed(marks) if state is not None)
     moves[:, symbol_class[END]] = start
-    return BackoffAutomaton(symbol_class, moves, np.log10(chances).astype(np.float32), 0, start)
+    return BackoffAutomaton(symbol_class, moves, np.log10(chances).astype(np.float32))
 
 
-def fit_automaton(grams: DataFrame, min_share: float) -> BackoffAutomaton:
-    """Build the automaton from counts of six-symbol grams (columns ``gram``, ``count``)."""
-    total = grams.agg(F.sum("count")).first()[0] or 0
+def fit_automaton(grams: DataFrame) -> BackoffAutomaton:
+    """Build the automaton of short states from counts of three-symbol grams (columns ``gram``, ``count``)."""
     rows = []
-    for order in range(1, ORDER + 1):
+    for order in range(1, SHORT + 1):
         shorter = grams.groupBy((F.col("gram").bitwiseAND(F.lit((1 << (8 * order)) - 1))).alias("gram")).agg(
             F.sum("count").alias("count")
         )
-        followers = F.collect_list(
-            F.when(F.col("count") >= min_share * total, F.struct(F.col("gram").bitwiseAND(F.lit(255)), "count"))
-        )
-        found = (
-            shorter.groupBy(F.shiftright("gram", 8).alias("context"))
-            .agg(F.sum("count").alias("total"), F.count("*").alias("kinds"), followers.alias("arcs"))
-            .filter(F.size("arcs") > 0)
+        found = shorter.groupBy(F.shiftright("gram", 8).alias("context")).agg(
+            F.sum("count").alias("total"),
+            F.count("*").alias("kinds"),
+            F.collect_list(F.struct(F.col("gram").bitwiseAND(F.lit(255)), "count")).alias("arcs"),
         )
         rows += [(order - 1, row.context, row.total, row.kinds, [tuple(arc) for arc in row.arcs]) for row in found.collect()]
     return build_automaton(rows)
 
 
-def automaton_scores(docs: DataFrame, automaton: BackoffAutomaton, text: str = "text") -> DataFrame:
-    """Replace ``text`` by ``score``, its log10 probability; an empty text scores its end mark alone."""
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-    schema = docs.drop(text).withColumn("score", F.lit(0.0)).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, 1000):
-                batch = whole.slice(first, 1000)
-                scores = np.concatenate([
-                    np.add.reduceat(shared.value.score(read), starts, dtype=np.float64)
-                    for _, read, starts in symbols(batch.column(text))
-                ])
-                rest = batch.drop_columns([text])
-                made = pa.schema([*rest.schema, ("score", pa.float64())])
-                yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(scores)], schema=made)
-
-    return docs.mapInArrow(run, schema)
-
-
-def _frequency_scores(total: int, kinds: int, texts: int) -> object:
-    floor = total + ALPHA * (kinds + 1)
-    end = np.log10((texts + ALPHA) / floor)
+def arc_chances(grams: np.ndarray, counts: np.ndarray, automaton: BackoffAutomaton) -> np.ndarray:
+    """Probability of the last symbol of each six-symbol gram, given those before it.
 
+    ``grams`` are sorted and distinct, and include all that share their third to
+    fifth symbol with one of them. A count of 0 stands for a gram to be scored
+    that no training text holds.
+    """
+    levels = [(grams, counts)]
+    for order in range(ORDER - 1, SHORT, -1):
+        levels.append(_add_up(_suffixes(levels[-1][0], order), levels[-1][1]))
+    shorter, chances = None, None
+    for order, (found, times) in zip(range(SHORT + 1, ORDER + 1), reversed(levels), strict=True):
+        if shorter is None:
+            lower = 10.0 ** automaton.last_costs(found, SHORT)
+        else:
+            lower = chances[np.searchsorted(shorter, _suffixes(found, order - 1))]
+        context = found >> np.uint64(8)
+        new = np.concatenate([[True], context[1:] != context[:-1]])
+        starts, state = np.flatnonzero(new), np.cumsum(new) - 1
+        total, kinds = np.add.reduceat(times, starts)[state], np.add.reduceat((times > 0).astype(np.int64), starts)[state]
+        shorter, chances = found, np.where(total > 0, (times + kinds * lower) / np.maximum(total + kinds, 1), lower)
+    return chances
+
+
+def _groups_of(grams: np.ndarray, groups: int) -> np.ndarray:
+    """Group of each n-gram, by its third to fifth symbol, which all its longer contexts share."""
+    return (mix(_suffixes(grams >> np.uint64(8), SHORT)) % np.uint64(groups)).astype(np.int64)
+
+
+def _deal_grams(groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                of = lambda name: batch.column(name)[row]
-                counts = np.zeros(of("n_words").as_py(), np.int64)
-                if of("known").is_valid:
-                    known = of("known").values
-                    counts[known.field("place").to_numpy()] = known.field("count").to_numpy()
-                entries = np.cumsum(np.frombuffer(of("entries").as_py(), np.int32))
-                repeats = np.frombuffer(of("repeats").as_py(), np.int32)
-                bounds = np.concatenate([[0], np.cumsum(of("sizes").values.to_numpy())])
-                logs = np.log10((counts + ALPHA) / floor)
-                by_text = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
+            for chunk, size, grams, counts in zip(*batch.columns, strict=True):
+                grams, counts = _unpack_grams(grams, size.as_py()), _unpack(counts, size.as_py(), np.int32)
+                group = _groups_of(grams, groups)
+                order = np.argsort(group, kind="stable")
+                grams, counts, group = grams[order], counts[order], group[order]
+                cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+                spans = [slice(*ends) for ends in zip(cuts[:-1], cuts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        of("keys").values,
-                        of("prints").values,
-                        of("held").values,
-                        of("tokens").values,
-                        pa.array(by_text(repeats * (counts[entries] > 0)).astype(np.int64) + (texts > 0)),
-                        pa.array(by_text(repeats * logs[entries]) + end),
+                        pa.array([chunk.as_py()] * len(spans), pa.int64()),
+                        pa.array(group[cuts[:-1]].astype(np.int32)),
+                        pa.array(np.diff(cuts).astype(np.int32)),
+                        pa.array([_pack_grams(grams[span]) for span in spans], pa.binary()),
+                        pa.array([_pack(counts[span]) for span in spans], pa.binary()),
                     ],
-                    ["key", "print", "held_out", "n_tokens", "n_known", "base_score"],
+                    ["chunk", "group", "n_grams", "grams", "gram_counts"],
                 )
 
     return run
 
 
-def language_model_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", min_share: float = 2e-6) -> DataFrame:
+def _arc_costs(shared):
+    """For the n-grams that each chunk has in a group: the log10 probabilities, in the same order."""
+
+    def weigh(table: pa.Table) -> pa.Table:
+        sizes = table["n_grams"].to_pylist()
+        grams = [_unpack_grams(part, size) for part, size in zip(table["grams"], sizes, strict=True)]
+        counts = np.concatenate([_unpack(part, size, np.int32) for part, size in zip(table["gram_counts"], sizes, strict=True)])
+        found, times = _add_up(np.concatenate(grams), counts.astype(np.int64))
+        costs = np.log10(arc_chances(found, times, shared.value)).astype(np.float32)
+        return pa.table({
+            "chunk": table["chunk"],
+            "group": table["group"],
+            "costs": pa.array([costs[np.searchsorted(found, part)].tobytes() for part in grams], pa.binary()),
+        })
+
+    return weigh
+
+
+def _score_chunks(total: int, kinds: int, texts: int, groups: int):
+    floor = total + ALPHA * (kinds + 1)
+    end = np.log10((texts + ALPHA) / floor)
+
+    def score(table: pa.Table) -> pa.Table:
+        of = lambda name: table[name][0]
+        words = of("words").values.to_numpy().view(np.uint64)
+        counts = np.zeros(len(words), np.int64)
+        if of("known").is_valid:
+            known = of("known").values
+            counts[known.field("place").to_numpy()] = known.field("count").to_numpy()
+        logs = np.log10((counts + ALPHA) / floor)
+        grams = _unpack_grams(of("grams"), of("n_grams").as_py())
+        parts = sorted((part["group"].as_py(), part["costs"].as_py()) for part in of("arcs"))
+        costs = np.empty(len(grams), np.float32)
+        costs[np.argsort(_groups_of(grams, groups), kind="stable")] = np.frombuffer(b"".join(part for _, part in parts), np.float32)
+        grams, scored = pa.array(grams), []
+        for size, block in zip(of("sizes").as_py(), of("blocks"), strict=True):
+            read = _unpack(block, size, np.uint8)
+            ends = np.flatnonzero(read == END)
+            arcs = pc.index_in(pa.array(symbol_ngrams(read)), grams).to_numpy()
+            at, hashes = _find_tokens(read)
+            place, bounds = np.searchsorted(words, hashes), np.searchsorted(at, ends)
+            by_text = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds], prepend=0)
+            scored.append((
+                np.diff(bounds, prepend=0) + 1,
+                by_text(counts[place] > 0).astype(np.int64) + (texts > 0),
+                by_text(logs[place]) + end,
+                np.add.reduceat(costs[arcs], np.append(0, ends[:-1] + 1), dtype=np.float64),
+            ))
+        made = map(np.concatenate, zip(*scored, strict=True))
+        names = ["key", "held_out", "n_tokens", "n_known", "base_score", "score"]
+        return pa.table([of("keys").values, of("held").values, *made], names)
+
+    return score
+
+
+def language_model_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text, learning from nine tenths of them.
 
     Texts whose key's CRC-32 is divisible by 10 are held out of training. For
@@ -314,18 +390,29 @@ def language_model_scores(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     spark = docs.sparkSession
     held = F.coalesce(F.crc32(F.col(key).cast("string")) % 10 == 0, F.lit(False))
-    source = docs.select(
-        F.col(key).cast("bigint").alias("key"), F.xxhash64(text).alias("print"), held.alias("held"), F.col(text).alias("text")
-    )
     folder = job_folder(spark, "language-model")
-    source.mapInArrow(_make_chunks, CHUNK_SCHEMA).write.option("compression", "zstd").parquet(f"{folder}/chunks")
+    docs.select(F.col(key).cast("bigint").alias("key"), held.alias("held"), F.col(text).alias("text")).mapInArrow(
+        _make_chunks, CHUNK_SCHEMA
+    ).write.option("compression", "zstd").parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
 
-    inline = lambda *columns: F.inline(F.arrays_zip(*columns))
-    chunks.select(inline("grams", "gram_counts").alias("gram", "count")).groupBy("gram").agg(
-        F.sum("count").alias("count")
-    ).write.parquet(f"{folder}/grams")
-    automaton = fit_automaton(spark.read.parquet(f"{folder}/grams"), min_share)
+    chunks.select(F.inline(F.arrays_zip("short_grams", "short_counts")).alias("gram", "count")).filter("count > 0").groupBy(
+        "gram"
+    ).agg(F.sum("count").alias("count")).write.parquet(f"{folder}/short-grams")
+    automaton = spark.sparkContext.broadcast(fit_automaton(spark.read.parquet(f"{folder}/short-grams")))
+    texts, grams = chunks.agg(
+        F.coalesce(F.sum(F.size(F.filter("held", lambda held: ~held))), F.lit(0)),
+        F.coalesce(F.sum("n_grams"), F.lit(0)),
+    ).first()
+    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), grams // GROUP)
+    arcs = (
+        chunks.select("chunk", "n_grams", "grams", "gram_counts")
+        .mapInArrow(_deal_grams(groups), "chunk bigint, group int, n_grams int, grams binary, gram_counts binary")
+        .groupBy("group")
+        .applyInArrow(_arc_costs(automaton), "chunk bigint, group int, costs binary")
+        .groupBy("chunk")
+        .agg(F.collect_list(F.struct("group", "costs")).alias("arcs"))
+    )
 
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "item"))
     totals = (
@@ -334,7 +421,6 @@ def language_model_scores(docs: DataFrame, key: str = "doc_id", text: str = "tex
     totals.write.parquet(f"{folder}/words")
     totals = spark.read.parquet(f"{folder}/words")
     kinds, words = totals.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    texts = chunks.agg(F.coalesce(F.sum(F.size(F.filter("held", lambda held: ~held))), F.lit(0))).first()[0]
 
     known = (
         listed.select("chunk", "place", F.col("item.words").alias("word"))
@@ -342,22 +428,19 @@ def language_model_scores(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .groupBy("chunk")
         .agg(F.collect_list(F.struct("place", "count")).alias("known"))
     )
-    frequencies = (
-        chunks.select("chunk", "keys", "prints", "held", "tokens", F.size("words").alias("n_words"), "entries", "repeats", "sizes")
+    return (
+        chunks.select("chunk", "keys", "held", "sizes", "blocks", "words", "n_grams", "grams")
+        .join(arcs, "chunk")
         .join(known, "chunk", "left")
-        .mapInArrow(
-            _frequency_scores(words + texts, kinds + (texts > 0), texts),
-            "key bigint, print bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double",
+        .groupBy("chunk")
+        .applyInArrow(
+            _score_chunks(words + texts, kinds + (texts > 0), texts, groups),
+            "key bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double",
+        )
+        .select(
+            F.col("key").alias(key), "held_out", "n_tokens", "n_known", F.lit(words + texts).cast("bigint").alias("train_tokens"),
+            "base_score", "score",
         )
-        .dropDuplicates(["key", "print"])
-        .withColumnsRenamed({"key": "same_key", "print": "same_print"})
-    )
-    scored = automaton_scores(source.select("key", "print", "text"), automaton)
-    return scored.join(
-        frequencies, F.col("key").eqNullSafe(F.col("same_key")) & (F.col("print") == F.col("same_print"))
-    ).select(
-        F.col("key").alias(key), "held_out", "n_tokens", "n_known", F.lit(words + texts).cast("bigint").alias("train_tokens"),
-        "base_score", "score",
     )
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +145,33 @@ def test_scores_count_tokens_and_add_up(docs, rows):
     assert abs(chances[:, :-1].sum(1) + rare * chances[:, -1] - 1).max() < 1e-5
 
 
+def test_rare_ngrams_count_in_a_large_corpus(spark, rows):
+    """Against a plain recursion, next to a text so long that most n-grams are a tiny share of the corpus."""
+    texts = dict(rows) | {1000: "la " * 400_000}
+    read = {i: b" ".join(w.lower() for w in re.findall(rb"[^\x20\x09-\x0d]+", (t or "").encode())) + b"\n" for i, t in texts.items()}
+    counts, followers = collections.Counter(), collections.defaultdict(set)
+    for i, text in read.items():
+        if zlib.crc32(str(i).encode()) % 10:
+            marked = b"\n" * 5 + text
+            for size in range(1, 7):
+                counts.update(marked[k - size : k] for k in range(6, len(marked) + 1))
+    totals = collections.Counter()
+    for gram, count in counts.items():
+        totals[gram[:-1]] += count
+        followers[gram[:-1]].add(gram[-1])
+
+    def chance(gram):
+        lower = chance(gram[1:]) if len(gram) > 1 else 1 / 256
+        kinds = len(followers.get(gram[:-1], ()))
+        return (counts[gram] + kinds * lower) / (totals[gram[:-1]] + kinds) if kinds else lower
+
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    got = _by_id(language_model.language_model_scores(docs))
+    for i, _ in rows:
+        marked = b"\n" * 5 + read[i]
+        assert got[i].score == pytest.approx(sum(math.log10(chance(marked[k - 6 : k])) for k in range(6, len(marked) + 1)), rel=1e-4)
+
+
 def test_held_out_layouts_are_labelled(spark):
     rng, right, total = random.Random(77), 0, 0
     model = html_text.train_block_labeller()
