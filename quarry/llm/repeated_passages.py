@@ -9,12 +9,14 @@ each shares with the one before. Loser trees merge the runs, using those known
 common prefixes so that no byte of them is compared again.
 
 Anchors with a repeated suffix are then checked exactly: all 400-byte strings
-around them are compared with those around the other anchors alike.
+around them are counted by their hashes, so a passage may be in any number of
+texts without one task having to hold them all.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +31,10 @@ from quarry.sources.tables import read_table
 
 #: Bytes hashed to choose an anchor, and bytes of each suffix that are sorted.
 CORE, SUFFIX = 160, 64
-#: Contexts compared together; a group with more is split by the hash of its strings.
-GROUP = 4_000
 #: Contexts whose strings are hashed at a time.
-PIECE = 1_000
+PIECE = 5_000
+#: Bytes of contexts for each group of hashes that are compared together.
+GROUP_BYTES = 8 << 20
 
 RUN_SCHEMA = "bucket int, shared binary, rests binary, times binary, rows binary, places binary"
 
@@ -208,40 +210,75 @@ def _contexts(length: int):
     return run
 
 
-def _string_hashes(
-    texts: list[bytes], first: int, length: int, share: int, shares: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context number, start and hash of the strings of one share, for a piece of the contexts."""
-    part = texts[first : first + PIECE]
-    sizes = np.array([len(text) for text in part])
+def _join_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of up to ``PIECE`` contexts in one row."""
+    for whole in batches:
+        for first in range(0, whole.num_rows, PIECE):
+            part = whole.slice(first, PIECE)
+            one = lambda values: pa.array([values], pa.list_(pa.int64()))
+            texts = part.column("bytes").to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([uuid.uuid4().int >> 65]), one(part.column("context")), one(part.column("copies")), one([len(text) for text in texts]), pa.array([b"".join(texts)], pa.binary())],
+                ["piece", "contexts", "copies", "sizes", "bytes"],
+            )
+
+
+def _piece_strings(sizes: pa.Scalar, data: pa.Scalar, length: int) -> tuple[np.ndarray, ...]:
+    """Context number and start of each string of a piece, the sorted distinct hashes, and which one each string has."""
+    sizes = sizes.values.to_numpy()
     counts = sizes - length + 1
-    owner = np.repeat(np.arange(len(part)), counts)
+    owner = np.repeat(np.arange(len(sizes)), counts)
     start = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = np.repeat(np.cumsum(sizes) - sizes, counts) + start
-    hashes = span_hashes(np.frombuffer(b"".join(part), np.uint8), at, at + length)
-    mine = hashes % np.uint64(shares) == np.uint64(share)
-    return owner[mine] + first, start[mine], hashes[mine]
-
-
-def _repeated_strings(length: int):
-    """Ranges of starts in each context whose strings occur in another one, or the context itself more than once."""
-
-    def compare(table: pa.Table) -> pa.Table:
-        share, shares = table["share"][0].as_py(), table["shares"][0].as_py()
-        texts = [part.as_py() for part in table["bytes"]]
-        found = [_string_hashes(texts, first, length, share, shares) for first in range(0, len(texts), PIECE)]
-        owner, start, hashes = (np.concatenate(part) for part in zip(*found, strict=True))
-        _, index, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        repeated = (times[index] > 1) | (table["copies"].to_numpy() > 1)[owner]
-        owner, start = owner[repeated], start[repeated]
-        runs = np.flatnonzero(np.concatenate([[len(owner) > 0], (np.diff(start) != 1) | (np.diff(owner) != 0)]))
-        return pa.table({
-            "context": table["context"].to_numpy()[owner[runs]],
-            "begin": start[runs],
-            "end": start[runs] + np.diff(np.append(runs, len(owner))),
-        })
+    return owner, start, *np.unique(span_hashes(np.frombuffer(data.as_buffer(), np.uint8), at, at + length), return_inverse=True)
+
+
+def _deal_hashes(length: int, groups: int):
+    """Each distinct hash of a piece once, in groups by range, and whether the piece itself repeats it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, copies, sizes, data in zip(*(batch.column(name) for name in ("piece", "copies", "sizes", "bytes")), strict=True):
+                owner, _, hashes, index = _piece_strings(sizes, data, length)
+                many = np.bincount(index, copies.values.to_numpy()[owner]) > 1
+                group = ((hashes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
+                cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+                spans = [slice(*ends) for ends in zip(cuts[:-1], cuts[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([piece.as_py()] * len(spans), pa.int64()), pa.array(group[cuts[:-1]]), *(pa.array([values[span].tobytes() for span in spans], pa.binary()) for values in (hashes, many))],
+                    ["piece", "group", "hashes", "many"],
+                )
+
+    return run
+
+
+def _find_repeats(table: pa.Table) -> pa.Table:
+    """For the hashes that each piece has in a group: whether the corpus repeats them, in the same order."""
+    parts = [np.frombuffer(part.as_buffer(), np.uint64) for part in table["hashes"]]
+    many = np.concatenate([np.frombuffer(part.as_buffer(), bool) for part in table["many"]])
+    _, index, times = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    repeated = (times > 1) | (np.bincount(index, many) > 0)
+    flags = np.split(repeated[index], np.cumsum([len(part) for part in parts])[:-1])
+    return pa.table({"piece": table["piece"], "group": table["group"], "many": pa.array([part.tobytes() for part in flags], pa.binary())})
 
-    return compare
+
+def _repeated_ranges(length: int):
+    """Ranges of starts in each context whose strings the corpus repeats."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for contexts, sizes, data, found in zip(*(batch.column(name) for name in ("contexts", "sizes", "bytes", "found")), strict=True):
+                owner, start, _, index = _piece_strings(sizes, data, length)
+                parts = sorted((part["group"], part["many"]) for part in found.as_py())
+                repeated = np.frombuffer(b"".join(part for _, part in parts), bool)[index]
+                owner, start = owner[repeated], start[repeated]
+                runs = np.flatnonzero(np.concatenate([[len(owner) > 0], (np.diff(start) != 1) | (np.diff(owner) != 0)]))
+                ends = start[runs] + np.diff(np.append(runs, len(owner)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(contexts.values.to_numpy()[owner[runs]]), pa.array(start[runs]), pa.array(ends)], ["context", "begin", "end"]
+                )
+
+    return run
 
 
 def _cut(length: int):
@@ -303,16 +340,18 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     contexts = spark.read.parquet(f"{folder}/contexts")
 
     distinct = contexts.groupBy("context", "core").agg(F.count("*").alias("copies"), F.max("bytes").alias("bytes"))
-    distinct.write.option("compression", "zstd").parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
-    groups = F.pmod("core", F.lit(1 + 2 * distinct.count() // GROUP))
-    shares = distinct.groupBy(groups.alias("group")).agg(F.ceil(F.count("*") / GROUP).cast("int").alias("shares"))
-    found = (
-        distinct.withColumn("group", groups)
-        .join(shares, "group")
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .groupBy("group", "share")
-        .applyInArrow(_repeated_strings(length), "context bigint, begin bigint, end bigint")
+    distinct.mapInArrow(
+        _join_contexts, "piece bigint, contexts array<bigint>, copies array<bigint>, sizes array<bigint>, bytes binary"
+    ).write.option("compression", "zstd").parquet(f"{folder}/pieces")
+    pieces = spark.read.parquet(f"{folder}/pieces")
+    size = pieces.agg(F.coalesce(F.sum(F.octet_length("bytes")), F.lit(0))).first()[0]
+    repeats = (
+        pieces.mapInArrow(_deal_hashes(length, max(buckets, size // GROUP_BYTES)), "piece bigint, group int, hashes binary, many binary")
+        .groupBy("group").applyInArrow(_find_repeats, "piece bigint, group int, many binary")
+        .groupBy("piece").agg(F.collect_list(F.struct("group", "many")).alias("found"))
+    )
+    found = pieces.join(repeats, "piece").select("contexts", "sizes", "bytes", "found").mapInArrow(
+        _repeated_ranges(length), "context bigint, begin bigint, end bigint"
     )
     place = lambda name: (F.col("first") + F.col(name)).alias(name)
     cuts = contexts.select("row", "first", "context").join(found, "context").groupBy("row").agg(

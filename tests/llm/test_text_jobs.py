@@ -99,6 +99,12 @@ def test_repeated_passages_match_a_plain_search(docs, rows):
         assert (got[i].n_removed, bytes(got[i].kept), got[i].kept_sha256) == (len(cut), kept, hashlib.sha256(kept).hexdigest())
 
 
+def test_no_call_holds_all_texts_around_a_passage(docs, capsys):
+    repeated_passages.remove_repeated_passages(docs).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "FlatMapGroupsInArrow" not in plan
+
+
 def test_runs_merge_in_order_and_mark_repeats():
     rng = random.Random(1)
     runs = [sorted({bytes(rng.choice(b"ab") for _ in range(8)) for _ in range(size)}) for size in (30, 1, 50, 9, 40)]
