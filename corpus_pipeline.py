@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import drop_contaminated
-from quarry.llm.mixing import mix_documents
+from quarry.llm.mixing import mix_documents, repeat_by_copies
 from quarry.llm.near_copies import keep_one_of_each
 from quarry.llm.personal_data import mask_personal_data
 from quarry.llm.quality_rules import fit_rules, keep_good_documents
@@ -36,8 +36,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add how often the training mix uses each document to reach the wanted domain shares."""
-    return mix_documents(docs, read_table(spark, root, "labels"))
+    """Drop or repeat documents so that the domains have the wanted shares of the training mix."""
+    return repeat_by_copies(mix_documents(docs, read_table(spark, root, "labels")))
 
 
 STAGES = [

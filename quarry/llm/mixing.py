@@ -141,6 +141,12 @@ def mix_documents(
     return scored.withColumn("rate", rate).withColumn("copies", (F.floor("rate") + (chance < F.col("rate") % 1).cast("int")).cast("bigint"))
 
 
+def repeat_by_copies(mixed: DataFrame) -> DataFrame:
+    """The mixture itself: every row as often as its ``copies`` says, and none with 0 copies."""
+    name = unused_name(mixed, "copy")
+    return mixed.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).drop(name)
+
+
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How often to use each document so that the training mix has the wanted share of each domain."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", "text")

@@ -12,6 +12,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import decontamination, html_text, language_model, mixing, near_copies, personal_data, quality_rules
 from quarry.llm import repeated_passages, url_filter, web_archives
 
@@ -99,10 +100,10 @@ def test_repeated_passages_match_a_plain_search(docs, rows):
         assert (got[i].n_removed, bytes(got[i].kept), got[i].kept_sha256) == (len(cut), kept, hashlib.sha256(kept).hexdigest())
 
 
-def test_no_call_holds_all_texts_around_a_passage(docs, capsys):
+def test_texts_around_a_passage_are_not_copied(docs, capsys):
     repeated_passages.remove_repeated_passages(docs).explain()
     plan = capsys.readouterr().out
-    assert "MapInArrow" in plan and "FlatMapGroupsInArrow" not in plan
+    assert "MapInArrow" in plan and "Generate" not in plan
 
 
 def test_runs_merge_in_order_and_mark_repeats():
@@ -221,6 +222,18 @@ def test_rates_reach_the_targets(spark):
     assert abs(shares[0] - 0.7) < 0.02 and shares[3] >= 0
 
 
+def test_mixture_repeats_and_drops_documents(spark, tmp_path):
+    # Made-up documents and labels: a third is toxic, the wanted share is a hundredth.
+    texts = [(k, f"vile slur number {k}" if k % 3 == 0 else f"calm words about topic {k}") for k in range(300)]
+    labels = [(k, int(k % 3 == 0), 1) for k, _ in texts]
+    spark.createDataFrame(labels, "doc_id bigint, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    rows = corpus_pipeline.mixture(spark, docs, str(tmp_path)).collect()
+    times = collections.Counter(row.doc_id for row in rows)
+    assert all(times[row.doc_id] == row.copies for row in rows)
+    assert max(times.values()) > 1 and sum(row.doc_id % 3 == 0 for row in rows) < 0.05 * len(rows)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for job in (near_copies.near_copy_components, repeated_passages.remove_repeated_passages, language_model.language_model_scores, personal_data.find_personal_data, quality_rules.text_statistics):
