@@ -14,7 +14,6 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,48 +27,59 @@ from quarry.sources.tables import read_table
 
 #: A space between two visible characters, where byte-level pre-tokenizers always start a new word.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
+_WIDE_GAP = re.compile(r"\s | \s")
 BLOCK_CHARS = 1 << 20
 KNOWN_WORDS = 1 << 19
 OUTPUT_PIECES = 1024
 
+#: How byte-level tokenizers write bytes as characters: visible ones as themselves, the others from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {byte: 256 + at for at, byte in enumerate(byte for byte in range(256) if byte not in _VISIBLE)}
+
+
+def _words(text: str) -> list[str]:
+    """The text without the spaces at which it can be cut."""
+    if text[:1].isspace() or text[-1:].isspace() or _WIDE_GAP.search(text):
+        return _CUT.split(text)
+    return text.split(" ")
+
 
 class WordEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit numbers; a word met before isn't encoded again."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each whole text, in order. Texts are read in blocks of about a million characters."""
-        block, size = [], 0
         for text in texts:
-            parts = []
-            start = 0
-            while size + len(text) - start > BLOCK_CHARS and (cut := _CUT.search(text, start + BLOCK_CHARS - size)):
-                yield from self._block([*block, (parts, text[start : cut.start()], False)])
-                block, size, start = [], 0, cut.start()
-            block.append((parts, text[start:], True))
-            size += len(text) - start
-            if size > BLOCK_CHARS:
-                yield from self._block(block)
-                block, size = [], 0
-        yield from self._block(block)
-
-    def _block(self, block: list[tuple[list[bytes], str, bool]]) -> Iterator[bytes]:
-        split = []
-        for _, text, _ in block:
-            first, *others = _CUT.split(text)
-            split.append([first, *[" " + word for word in others]])
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = [word for word in set(chain.from_iterable(split)) if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = array("I", found.ids).tobytes()
-        for (parts, _, last), words in zip(block, split, strict=True):
-            parts.append(b"".join(map(self.known.__getitem__, words)))
-            if last:
-                yield b"".join(parts)
+            parts, start = [], 0
+            while cut := _CUT.search(text, start + BLOCK_CHARS):
+                parts.append(self._part(text[start : cut.start()]))
+                start = cut.start()
+            yield b"".join([*parts, self._part(text[start:])])
+
+    def _part(self, text: str) -> bytes:
+        known, (first, *words) = self.known, _words(text)
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        opening = array("I", self.tokenizer.encode(first, add_special_tokens=False).ids).tobytes()
+        return opening + b"".join([known.get(word) or self._learn(word) for word in words])
+
+    def _learn(self, word: str) -> bytes:
+        """Ids of a word after a space. Latin letters with or without a stop at the end need no further splitting."""
+        letters = word.rstrip(".,;:!?")
+        if letters.isalpha() and max(letters) < "\u0250":
+            spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            found = [token.id for token in self.model.tokenize(chr(_BYTE_CHARACTERS[32]) + spelled)]
+            if stop := word[len(letters) :]:
+                found += [token.id for token in self.model.tokenize(stop)]
+        else:
+            found = self.tokenizer.encode(" " + word, add_special_tokens=False).ids
+        self.known[word] = ids = array("I", found).tobytes()
+        return ids
 
 
 @lru_cache(maxsize=1)
