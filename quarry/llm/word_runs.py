@@ -9,7 +9,9 @@ itself one period later: the value of the boundary's Z-function is S or more.
 Agreeing boundaries are chained and followed to both ends. What a tile's edge
 cuts off is put together afterwards, by text and period.
 
-Texts are told apart by two 64-bit hashes, so copies are solved once a task.
+A text that fits one tile is solved where it is read, so only long texts and the
+fragments of their runs are exchanged. Long texts are told apart by two 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.llm.texts import mix, unused_name
 from quarry.sources.writer import persist_output
@@ -27,7 +30,7 @@ from quarry.sources.writer import persist_output
 #: A run repeats its period this often at least, and has this many words.
 MIN_REPEATS = 4
 MIN_WORDS = 6
-TILE_WORDS = 1 << 16
+TILE_WORDS = 1 << 13
 BLOCK_WORDS = 1 << 18
 
 TILE_TYPE = "a bigint, b bigint, first bigint, low int, high int, total bigint, words binary"
@@ -35,7 +38,7 @@ PIECE_TYPE = "a bigint, b bigint, period bigint, first bigint, last bigint"
 RUNS_TYPE = "array<struct<start: bigint, period: bigint, length: bigint>>"
 
 
-def tile_bounds(total: int, size: int = TILE_WORDS) -> Iterator[tuple[int, int, int, int]]:
+def tile_bounds(total: int, size: int) -> Iterator[tuple[int, int, int, int]]:
     """Tiles ``(low, high, first, end)`` of a text: octaves of periods and the range of words.
 
     Neighbours overlap by eight times the octave's shortest period, more than
@@ -104,7 +107,12 @@ def equal_stretches(words: np.ndarray, low: int, high: int, cut: bool) -> tuple[
     return tuple(np.array(found, np.int64).reshape(-1, 3).T)
 
 
-def _make_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _make_tiles(tile_words: int):
+    return lambda batches: _tiles(batches, tile_words)
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], tile_words: int) -> Iterator[pa.RecordBatch]:
+    """Tiles of texts that this task has not met before."""
     names = [part.split()[0] for part in TILE_TYPE.split(", ")]
     seen = set()
     for batch in batches:
@@ -116,7 +124,7 @@ def _make_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers: dict[bytes, int] = {}
             words = (text.as_py() or "").encode().split()
             coded = np.array([numbers.setdefault(word, len(numbers)) for word in words], "<i4")
-            for low, high, first, end in tile_bounds(len(words)):
+            for low, high, first, end in tile_bounds(len(words), tile_words):
                 rows.append((a, b, first, low, high, len(words), coded[first:end].tobytes()))
                 size += end - first
                 if size > BLOCK_WORDS:
@@ -135,41 +143,59 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 
 
 def _solve_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Equal stretches of every tile; whole texts are solved side by side, kept apart by unique numbers."""
+    """Equal stretches of every tile, counted from the start of the text."""
     names = [part.split()[0] for part in PIECE_TYPE.split(", ")]
     for batch in batches:
-        rows, block, size = [], [], 0
+        rows = []
         for *tile, words in zip(*(column.to_pylist() for column in batch.columns[:6]), batch.column(6), strict=True):
             a, b, first, low, high, total = tile
             coded = np.frombuffer(words.as_buffer(), "<i4").astype(np.int64)
-            if len(coded) < total:
-                for period, start, end in zip(*equal_stretches(coded, low, high, cut=True), strict=True):
-                    rows.append((a, b, period, first + start, first + end))
-                continue
-            if size + len(coded) > BLOCK_WORDS:
-                rows += _solve_block(block)
-                block, size = [], 0
-            block.append((a, b, high, coded))
-            size += len(coded)
-        yield _batch(rows + _solve_block(block), names)
-
-
-def _solve_block(block: list[tuple[int, int, int, np.ndarray]]) -> list[tuple]:
-    if not block:
-        return []
-    bounds = np.cumsum([0, *(len(words) + 1 for *_, words in block)])
-    joined = np.concatenate([np.append(words, -1 - number) for number, (*_, words) in enumerate(block)])
-    period, first, last = equal_stretches(joined, 0, max(high for _, _, high, _ in block), cut=False)
-    owner = np.searchsorted(bounds, first, "right") - 1
-    return [
-        (*block[text][:2], p, a - bounds[text], b - bounds[text])
-        for text, p, a, b in zip(owner, period, first, last, strict=True)
-    ]
+            for period, start, end in zip(*equal_stretches(coded, low, high, cut=len(coded) < total), strict=True):
+                rows.append((a, b, period, first + start, first + end))
+        yield _batch(rows, names)
+
+
+def whole_text_runs(texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
+    """Runs ``(start, period, length)`` of each text, solved side by side and kept apart by unique numbers."""
+    found: list[dict] = [{} for _ in texts]
+    bounds = np.cumsum([0, *(len(words) + 1 for words in texts)])
+    joined = np.concatenate([np.append(words, -1 - number) for number, words in enumerate(texts)])
+    longest = max(len(words) for words in texts)
+    top = max(longest // MIN_REPEATS, 1).bit_length() - 1
+    for period, first, last in zip(*(part.tolist() for part in equal_stretches(joined, 0, top, cut=False)), strict=True):
+        text = int(np.searchsorted(bounds, first, "right")) - 1
+        length = last - first + period
+        if length >= max(MIN_WORDS, MIN_REPEATS * period):
+            place = (first - int(bounds[text]), length)
+            found[text][place] = min(period, found[text].get(place, period))
+    return [sorted((start, period, length) for (start, length), period in runs.items()) for runs in found]
+
+
+def _solve_short(text_at: int, schema: StructType):
+    """Add the runs of texts of one tile."""
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("period", pa.int64()), ("length", pa.int64())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs, block, size = [], [], 0
+            for text in batch.column(text_at):
+                numbers: dict[bytes, int] = {}
+                words = (text.as_py() or "").encode().split()
+                block.append(np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int64))
+                size += len(words)
+                if size > BLOCK_WORDS:
+                    runs += whole_text_runs(block)
+                    block, size = [], 0
+            runs += whole_text_runs(block) if block else []
+            made = [[{"start": s, "period": p, "length": n} for s, p, n in found] for found in runs]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(made, kind)], schema.names)
+
+    return run
 
 
 def text_runs(texts: DataFrame) -> DataFrame:
     """Runs of texts given as ``a``, ``b`` (two hashes) and ``text``: one row ``a, b, runs`` a text that has any."""
-    tiles = texts.select("a", "b", "text").mapInArrow(_make_tiles, TILE_TYPE)
+    tiles = texts.select("a", "b", "text").mapInArrow(_make_tiles(TILE_WORDS), TILE_TYPE)
     pieces = tiles.repartition("a", "b", "first", "low").mapInArrow(_solve_tiles, PIECE_TYPE).distinct()
     ordered = Window.partitionBy("a", "b", "period").orderBy("first", "last")
     before = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
@@ -196,12 +222,17 @@ def find_runs(docs: DataFrame, text: str = "text", name: str = "runs") -> DataFr
     underscore if ``docs`` has one of its name.
     """
     name, a, b = (unused_name(docs, column) for column in (name, "text_hash_a", "text_hash_b"))
-    marks = [F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")]
-    found = persist_output(docs.sparkSession, text_runs(docs.select(*marks, F.col(text).alias("text"))), "word-runs", "runs")
-    hashed = docs.withColumns({a: F.xxhash64(text), b: F.xxhash64(F.lit(1), text)})
+    # A word and the gap after it take two characters at least.
+    long = F.coalesce(F.length(text) >= 2 * TILE_WORDS, F.lit(False))
+    schema = docs.withColumn(name, F.array().cast(RUNS_TYPE)).schema
+    short = docs.filter(~long).mapInArrow(_solve_short(docs.columns.index(text), schema), schema)
+
+    hashed = docs.filter(long).withColumns({a: F.xxhash64(text), b: F.xxhash64(F.lit(1), text)})
+    found = text_runs(hashed.select(F.col(a).alias("a"), F.col(b).alias("b"), F.col(text).alias("text")))
+    found = persist_output(docs.sparkSession, found, "word-runs", "runs")
     found = found.select(F.col("a").alias(a), F.col("b").alias(b), F.col("runs").alias(name))
-    joined = hashed.join(found, [a, b], "left")
-    return joined.select(*docs.columns, F.coalesce(name, F.array().cast(RUNS_TYPE)).alias(name))
+    tiled = hashed.join(found, [a, b], "left").select(*docs.columns, F.coalesce(name, F.array().cast(RUNS_TYPE)).alias(name))
+    return short.unionAll(tiled)
 
 
 def collapse_runs(docs: DataFrame, text: str = "text", runs: str = "runs", name: str = "collapsed") -> DataFrame:

@@ -83,9 +83,9 @@ def _looping_words(rng: random.Random, most: int) -> list[str]:
     return words
 
 
-@pytest.mark.parametrize("tile", [32, 1 << 16])
+@pytest.mark.parametrize("tile", [32, 64, 1 << 13])
 def test_runs_match_a_plain_search(spark, monkeypatch, tile):
-    monkeypatch.setattr(word_runs.tile_bounds, "__defaults__", (tile,))
+    monkeypatch.setattr(word_runs, "TILE_WORDS", tile)
     rng = random.Random(3)
     texts = [None, "", "a", "a a a a a", "a a a a a a"] + ["\n ".join(_looping_words(rng, 300)) for _ in range(60)]
     texts += texts[-3:]
