@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_int, strip_space
-from quarry.operators import features, metrics, profile, quantiles, sampling
+from quarry.operators import features, intervals, metrics, profile, quantiles, sampling
 from quarry.operators.joins import label_presence
 from quarry.sources.tables import read_table
 from quarry.sources.writer import persist_outputs, publish
@@ -186,10 +186,10 @@ def delay_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
     on one side only), ``profile`` (eleven statistics of the typed numeric
     input) and ``confusion`` (actual rows, predicted columns).
     """
-    typed = typed_flights(flights(spark, root))
+    typed = typed_flights(split_records(flights(spark, root)))
     train, test = (
-        side.select(*CATEGORICAL, *NUMERIC, delay_flag().alias("label"))
-        for side in _split_rows(typed.where(F.col("ArrDelay").isNotNull()))
+        typed.where((F.col("split") == side) & F.col("ArrDelay").isNotNull()).select(*CATEGORICAL, *NUMERIC, delay_flag().alias("label"))
+        for side in ("train", "test")
     )
     train = train.cache()
     indexers = [features.category_indexer(CATEGORICAL, "skip")]
@@ -219,30 +219,26 @@ def delay_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
     }
 
 
-def flight_delay_label_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    """Arrival delays, taken as classes, found on only one side of a 70/30 split of whole records.
+def split_records(raw: DataFrame) -> DataFrame:
+    """Raw records with ``split``, 70/30 by a hash of the whole record as stored.
 
-    A classifier can neither learn nor be tested on such a class.
+    Records have no key. Exact repeats land on the same side, so no copy of a
+    training record is ever tested on.
     """
-    raw = flights(spark, root)
     record = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in raw.columns])
-    delays = raw.select(record.alias("record"), parse_int("ArrDelay").alias("arr_delay")).where("arr_delay IS NOT NULL")
-    sides = sampling.hash_split(delays, "record", CLASSIFIER_SEED).groupBy("arr_delay").agg(
-        F.min("split").alias("side"), F.max("split").alias("other"), F.count(F.lit(1)).alias("records")
-    )
-    return sides.where("side = other").drop("other")
+    return sampling.hash_split(raw.withColumn("_record", record), "_record", CLASSIFIER_SEED).drop("_record")
 
 
-def _split_rows(data: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """70/30 split of records that have no key: hash of the whole record.
+def flight_delay_label_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delays, taken as classes, found on only one side of the delay classifier's split.
 
-    Exact repeats of a record land on the same side, which keeps a record's
-    copies from appearing in both train and test.
+    A classifier can neither learn nor be tested on such a class.
     """
-    key = F.xxhash64(*[F.col(c) for c in data.columns])
-    keyed = data.withColumn("_key", key)
-    train, test = sampling.split_parts(keyed, "_key", CLASSIFIER_SEED)
-    return train.drop("_key"), test.drop("_key")
+    delays = split_records(flights(spark, root)).select("split", parse_int("ArrDelay").alias("arr_delay"))
+    sides = delays.where("arr_delay IS NOT NULL").groupBy("arr_delay").agg(
+        F.min("split").alias("side"), F.max("split").alias("other"), F.count(F.lit(1)).alias("records")
+    )
+    return sides.where("side = other").drop("other")
 
 
 def flight_delay_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -250,6 +246,23 @@ def flight_delay_classifier(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, "flight_delay_classifier", delay_classifier_report(spark, root), "summary")
 
 
+def flights_in_air(spark: SparkSession, root: str) -> DataFrame:
+    """The most flights that each carrier has in the air at once on each day, and the first minute with that number.
+
+    Repeated records count once. A flight takes off at its scheduled departure
+    plus delay and taxi time; flights with an unknown time are left out.
+    """
+    flown = typed_flights(flights(spark, root)).distinct().filter("AirTime > 0")
+    scheduled = F.unix_date("flight_date") * 1440 + F.expr("CRSDepTime div 100 * 60 + CRSDepTime % 100")
+    takeoff = flown.select("UniqueCarrier", "AirTime", (scheduled + F.col("DepDelay") + F.col("TaxiOut")).alias("takeoff"))
+    timed = takeoff.withColumn("landing", F.col("takeoff") + F.col("AirTime"))
+    busiest = intervals.busiest_per_period(timed, "UniqueCarrier", "takeoff", "landing", 1440)
+    day = F.date_from_unix_date(F.col("period").cast("int"))
+    minute = F.col("first_at") % 1440
+    first_at = F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), F.floor(minute / 60), minute % 60, F.lit(0))
+    return busiest.select("UniqueCarrier", day.alias("day"), F.col("most").alias("most_in_air"), first_at.alias("first_at"))
+
+
 # Reference SQL (DuckDB dialect) over a view named ``flights``; each states
 # what the job of the same name returns, for independent checking.
 _INT_TEXT = (
@@ -313,3 +326,25 @@ TYPED_FLIGHTS_SQL = "SELECT " + ", ".join(
         "LateAircraftDelay",
     ]
 ) + ", make_date(Year, Month, DayofMonth) AS flight_date FROM flights"
+
+FLIGHTS_IN_AIR_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT * REPLACE ({", ".join(f"{_INT_TEXT.format(c=c)} AS {c}" for c in TEXT_INT_COLUMNS)}) FROM flights
+),
+timed AS (
+  SELECT UniqueCarrier, AirTime, TRY_CAST(format('{{:04d}}-{{:02d}}-{{:02d}}', Year, Month, DayofMonth) AS TIMESTAMP)
+    + to_minutes(CRSDepTime // 100 * 60 + CRSDepTime % 100 + DepDelay + TaxiOut) AS takeoff
+  FROM f WHERE AirTime > 0
+),
+spans AS (SELECT UniqueCarrier, takeoff, takeoff + to_minutes(AirTime) AS landing FROM timed WHERE takeoff IS NOT NULL),
+moments AS (
+  SELECT UniqueCarrier, takeoff AS moment FROM spans
+  UNION SELECT UniqueCarrier, unnest(generate_series(date_trunc('day', takeoff) + INTERVAL 1 DAY, landing - INTERVAL 1 MINUTE, INTERVAL 1 DAY)) FROM spans
+),
+counts AS (
+  SELECT m.UniqueCarrier, m.moment, count(*) AS flying FROM moments m JOIN spans s
+    ON s.UniqueCarrier = m.UniqueCarrier AND s.takeoff <= m.moment AND m.moment < s.landing GROUP BY ALL
+)
+SELECT UniqueCarrier, CAST(moment AS DATE) AS day, max(flying) AS most_in_air, arg_min(moment, (-flying, moment)) AS first_at
+FROM counts GROUP BY ALL
+"""

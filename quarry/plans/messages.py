@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import FMClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
@@ -406,8 +406,10 @@ def model_comparison_report(spark: SparkSession, root: str) -> dict[str, DataFra
     split, train, test = filtered_features(spark, root)
     train, test = train.cache(), test.cache()
     models = {
-        # Gradient-style fit: raw feature scale, as a plain SGD solver sees it.
-        "logistic_sgd": LogisticRegression(maxIter=100, regParam=0.001, standardization=False),
+        # Gradient steps on samples of the rows. A factorization machine whose factors start at nothing is a logistic model.
+        "logistic_sgd": FMClassifier(
+            solver="gd", factorSize=1, initStd=1e-12, regParam=0.001, maxIter=100, stepSize=1.0, miniBatchFraction=0.2, seed=1
+        ),
         "logistic_lbfgs": LogisticRegression(regParam=0.001),
         "linear_svm": LinearSVC(maxIter=100, regParam=0.001, standardization=False),
     }
