@@ -50,7 +50,10 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
+        #: Words that follow a space, and words that open a text or a line.
         self.known: dict[str, bytes] = {}
+        self.opening: dict[str, bytes] = {}
+        self.line_break = self._ids("\n")
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each whole text, in order. Texts are read in blocks of about a million characters."""
@@ -63,24 +66,38 @@ class WordEncoder:
 
     def _part(self, text: str) -> bytes:
         known, (first, *words) = self.known, _words(text)
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        opening = array("I", self.tokenizer.encode(first, add_special_tokens=False).ids).tobytes()
-        return opening + b"".join([known.get(word) or self._learn(word) for word in words])
+        for kept in (known, self.opening):
+            if len(kept) > KNOWN_WORDS:
+                kept.clear()
+        return self._ids(first) + b"".join([known.get(word) or self._learn(word) for word in words])
 
     def _learn(self, word: str) -> bytes:
-        """Ids of a word after a space. Latin letters with or without a stop at the end need no further splitting."""
-        letters = word.rstrip(".,;:!?")
-        if letters.isalpha() and max(letters) < "\u0250":
-            spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            found = [token.id for token in self.model.tokenize(chr(_BYTE_CHARACTERS[32]) + spelled)]
-            if stop := word[len(letters) :]:
-                found += [token.id for token in self.model.tokenize(stop)]
-        else:
-            found = self.tokenizer.encode(" " + word, add_special_tokens=False).ids
-        self.known[word] = ids = array("I", found).tobytes()
+        """Ids of a word after a space. Line breaks between visible characters are tokens of their own."""
+        first, *others = word.split("\n")
+        if others and [first, *others] == word.split():
+            lines = [self.line_break + (self.opening.get(other) or self._open(other)) for other in others]
+            return (self.known.get(first) or self._learn(first)) + b"".join(lines)
+        self.known[word] = ids = self._plain_ids(word, chr(_BYTE_CHARACTERS[32])) or self._ids(" " + word)
+        return ids
+
+    def _open(self, word: str) -> bytes:
+        self.opening[word] = ids = self._plain_ids(word, "") or self._ids(word)
         return ids
 
+    def _plain_ids(self, word: str, before: str) -> bytes | None:
+        """Ids of Latin letters with or without a stop at the end, which need no further splitting; else None."""
+        letters = word.rstrip(".,;:!?")
+        if not letters.isalpha() or max(letters) >= "\u0250":
+            return None
+        spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        tokens = self.model.tokenize(before + spelled)
+        if stop := word[len(letters) :]:
+            tokens += self.model.tokenize(stop)
+        return array("I", [token.id for token in tokens]).tobytes()
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
