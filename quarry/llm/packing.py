@@ -170,7 +170,9 @@ def write_length_buckets(pieces: DataFrame, folder: str, longest: int = 2048) ->
     tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = F.greatest(F.ceil(F.col("length") * tasks / longest), F.lit(1))
     dealt = pieces.repartition("length", F.pmod(F.xxhash64("document", "start"), shares))
-    dealt.withColumn("sequence_id", F.monotonically_increasing_id()).write.partitionBy("length").parquet(folder)
+    numbered = dealt.withColumn("sequence_id", F.monotonically_increasing_id())
+    # Ids leave half of their bytes empty, which only a compression by frequency makes use of.
+    numbered.write.partitionBy("length").option("compression", "zstd").parquet(folder)
     schema = StructType([field for field in pieces.schema if field.name != "length"])
     schema.add("sequence_id", LongType()).add("length", LongType())
     return pieces.sparkSession.read.schema(schema).parquet(folder)
