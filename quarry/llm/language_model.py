@@ -9,18 +9,20 @@ to one. Every n-gram of the training texts counts, however rare.
 
 Only states of up to two symbols, of which there are no more than the alphabet
 allows, are gathered and sent to every task. All longer states stay in a
-distributed table. Texts are put into chunks; each chunk asks for the arcs that
-its own texts take, and gets back one cost for each.
+distributed table. Texts are put into chunks; each chunk gets the states and
+arcs that its own texts need. An arc that no training text holds is replaced by
+its way over the failure arcs. Then every text is walked once from left to
+right, from state to state, adding up the costs of the arcs taken.
 
 Next to it stands a plain word-frequency score. Its vocabulary is treated
-alike: counts are joined to the word list of each chunk, and each chunk gets
-back only the counts of its own words.
+alike: each chunk gets back only the counts of its own words.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,17 +39,22 @@ from quarry.sources.tables import read_table
 ORDER, SHORT = 6, 3
 END, SPACE = 10, 32
 CHUNK_BYTES = 24 << 20
-#: N-grams of all chunks that are weighted together, on average.
+#: N-grams (or words) of all chunks that are weighted together, on average.
 GROUP = 1_000_000
+#: Symbols that one lane of a walk reads.
+LANE = 256
 ALPHA = 0.1
 
 _SYMBOLS = LOWER.copy()
 _SYMBOLS[~NOT_SPACE] = SPACE
 _SYMBOLS[255] = END
 
-CHUNK_SCHEMA = """chunk bigint, keys array<bigint>, held array<boolean>, sizes array<int>, blocks array<binary>,
-    words array<bigint>, counts array<int>, n_grams int, grams binary, gram_counts binary,
+CHUNK_SCHEMA = """chunk bigint, blocks array<struct<size: int, data: binary, keys: array<bigint>, held: array<boolean>>>,
+    n_trained bigint, n_words int, words binary, word_counts binary, n_grams int, grams binary, gram_counts binary,
     short_grams array<bigint>, short_counts array<bigint>"""
+_LISTS = {"keys": "array<bigint>", "held": "array<boolean>"}
+#: The context before a text: end marks only.
+_START = np.uint64(sum(END << (8 * place) for place in range(ORDER - 1)))
 
 
 def symbols(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -119,12 +126,12 @@ def _unpack(packed: pa.Scalar, size: int, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed.as_buffer(), size * np.dtype(kind).itemsize, "zstd"), kind)
 
 
-def _pack_grams(grams: np.ndarray) -> bytes:
-    """Sorted n-grams as the differences between them."""
-    return _pack(np.diff(grams, prepend=np.uint64(0)))
+def _pack_sorted(values: np.ndarray) -> bytes:
+    """Sorted n-grams or word hashes as the differences between them."""
+    return _pack(np.diff(values, prepend=np.uint64(0)))
 
 
-def _unpack_grams(packed: pa.Scalar, size: int) -> np.ndarray:
+def _unpack_sorted(packed: pa.Scalar, size: int) -> np.ndarray:
     return np.cumsum(_unpack(packed, size, np.uint64), dtype=np.uint64)
 
 
@@ -142,44 +149,47 @@ def _find_tokens(read: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, span_hashes(read, starts, ends)
 
 
+_CHUNK_TYPE = pa.schema([
+    ("chunk", pa.int64()),
+    ("blocks", pa.list_(pa.struct([
+        ("size", pa.int32()), ("data", pa.binary()), ("keys", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())),
+    ]))),
+    ("n_trained", pa.int64()), ("n_words", pa.int32()), ("words", pa.binary()), ("word_counts", pa.binary()),
+    ("n_grams", pa.int32()), ("grams", pa.binary()), ("gram_counts", pa.binary()),
+    ("short_grams", pa.list_(pa.int64())), ("short_counts", pa.list_(pa.int64())),
+])
+
+
 def _make_chunk(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
     table = pa.Table.from_batches(rows).combine_chunks()
-    texts, held = table["text"].combine_chunks(), table["held"].to_numpy()
-    sizes, packed, words, grams = [], [], [], []
+    texts, held, keys = table["text"].combine_chunks(), table["held"].to_numpy(), table["key"].to_pylist()
+    parts, words, grams = [], [], []
     for first, read, starts in symbols(texts):
         lengths = np.diff(np.append(starts, len(read)))
-        trained = np.repeat(~held[first : first + len(starts)], lengths)
+        own = slice(first, first + len(starts))
+        trained = np.repeat(~held[own], lengths)
         at, hashes = _find_tokens(read)
         words.append(_count(hashes, trained[at]))
         grams.append(_count(symbol_ngrams(read), trained))
-        sizes.append(len(read))
-        packed.append(_pack(read))
+        parts.append({"size": len(read), "data": _pack(read), "keys": keys[own], "held": held[own].tolist()})
         if len(grams) == 8:
             words, grams = [_merge(words)], [_merge(grams)]
     (words, counts), (grams, gram_counts) = _merge(words), _merge(grams)
     short_grams, short_counts = _add_up(_suffixes(grams, SHORT), gram_counts)
-
-    one = lambda values, kind: pa.array([values], pa.list_(kind))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([uuid.uuid4().int >> 65]),
-            one(table["key"].to_pylist(), pa.int64()),
-            one(held, pa.bool_()),
-            one(sizes, pa.int32()),
-            one(packed, pa.binary()),
-            one(words.view(np.int64), pa.int64()),
-            one(counts.astype(np.int32), pa.int32()),
-            pa.array([len(grams)], pa.int32()),
-            pa.array([_pack_grams(grams)], pa.binary()),
-            pa.array([_pack(gram_counts.astype(np.int32))], pa.binary()),
-            one(short_grams.view(np.int64), pa.int64()),
-            one(short_counts, pa.int64()),
-        ],
-        [
-            "chunk", "keys", "held", "sizes", "blocks", "words", "counts", "n_grams", "grams", "gram_counts", "short_grams",
-            "short_counts",
-        ],
-    )
+    row = {
+        "chunk": uuid.uuid4().int >> 65,
+        "blocks": parts,
+        "n_trained": int(counts.sum()),
+        "n_words": len(words),
+        "words": _pack_sorted(words),
+        "word_counts": _pack(counts.astype(np.int32)),
+        "n_grams": len(grams),
+        "grams": _pack_sorted(grams),
+        "gram_counts": _pack(gram_counts.astype(np.int32)),
+        "short_grams": short_grams.view(np.int64),
+        "short_counts": short_counts,
+    }
+    return pa.RecordBatch.from_pylist([row], _CHUNK_TYPE)
 
 
 def _make_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,81 +309,155 @@ def _groups_of(grams: np.ndarray, groups: int) -> np.ndarray:
     return (mix(_suffixes(grams >> np.uint64(8), SHORT)) % np.uint64(groups)).astype(np.int64)
 
 
-def _deal_grams(groups: int):
+def _word_groups(words: np.ndarray, groups: int) -> np.ndarray:
+    """Group of each word, by the range its hash lies in; sorted words stay in order."""
+    return ((words >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+
+
+def _deal(groups: int, group_of: Callable[[np.ndarray, int], np.ndarray]):
+    """Cut what each chunk counted (chunk, size, sorted values, counts) into one piece for each group."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, size, grams, counts in zip(*batch.columns, strict=True):
-                grams, counts = _unpack_grams(grams, size.as_py()), _unpack(counts, size.as_py(), np.int32)
-                group = _groups_of(grams, groups)
+            for chunk, size, values, counts in zip(*batch.columns, strict=True):
+                values, counts = _unpack_sorted(values, size.as_py()), _unpack(counts, size.as_py(), np.int32)
+                group = group_of(values, groups)
                 order = np.argsort(group, kind="stable")
-                grams, counts, group = grams[order], counts[order], group[order]
-                cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
-                spans = [slice(*ends) for ends in zip(cuts[:-1], cuts[1:], strict=True)]
+                values, counts, group = values[order], counts[order], group[order]
+                starts = np.flatnonzero(np.diff(group, prepend=-1))
+                spans = [slice(*ends) for ends in zip(starts, [*starts[1:], len(group)], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([chunk.as_py()] * len(spans), pa.int64()),
-                        pa.array(group[cuts[:-1]].astype(np.int32)),
-                        pa.array(np.diff(cuts).astype(np.int32)),
-                        pa.array([_pack_grams(grams[span]) for span in spans], pa.binary()),
+                        pa.array(group[starts].astype(np.int32)),
+                        pa.array([span.stop - span.start for span in spans], pa.int32()),
+                        pa.array([_pack_sorted(values[span]) for span in spans], pa.binary()),
                         pa.array([_pack(counts[span]) for span in spans], pa.binary()),
                     ],
-                    ["chunk", "group", "n_grams", "grams", "gram_counts"],
+                    ["chunk", "part", "size", "values", "counts"],
                 )
 
     return run
 
 
+def _read_group(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """What each chunk holds of a group; all its distinct values, and how often training texts hold them."""
+    sizes = table["size"].to_pylist()
+    values = [_unpack_sorted(part, size) for part, size in zip(table["values"], sizes, strict=True)]
+    counts = np.concatenate([_unpack(part, size, np.int32) for part, size in zip(table["counts"], sizes, strict=True)])
+    return values, *_add_up(np.concatenate(values), counts.astype(np.int64))
+
+
+def _answer(table: pa.Table, answers: list[np.ndarray], kinds: int) -> pa.Table:
+    return pa.table({
+        "chunk": table["chunk"],
+        "part": table["part"],
+        "size": table["size"],
+        "data": pa.array(map(_pack, answers), pa.binary()),
+        "kinds": pa.array([kinds] + [0] * (len(answers) - 1), pa.int64()),
+    })
+
+
 def _arc_costs(shared):
     """For the n-grams that each chunk has in a group: the log10 probabilities, in the same order."""
 
     def weigh(table: pa.Table) -> pa.Table:
-        sizes = table["n_grams"].to_pylist()
-        grams = [_unpack_grams(part, size) for part, size in zip(table["grams"], sizes, strict=True)]
-        counts = np.concatenate([_unpack(part, size, np.int32) for part, size in zip(table["gram_counts"], sizes, strict=True)])
-        found, times = _add_up(np.concatenate(grams), counts.astype(np.int64))
+        grams, found, times = _read_group(table)
         costs = np.log10(arc_chances(found, times, shared.value)).astype(np.float32)
-        return pa.table({
-            "chunk": table["chunk"],
-            "group": table["group"],
-            "costs": pa.array([costs[np.searchsorted(found, part)].tobytes() for part in grams], pa.binary()),
-        })
+        return _answer(table, [costs[np.searchsorted(found, part)] for part in grams], int((times > 0).sum()))
 
     return weigh
 
 
+def _total_counts(table: pa.Table) -> pa.Table:
+    """For the words that each chunk has in a group: their counts in all training texts, in the same order."""
+    words, found, times = _read_group(table)
+    return _answer(table, [times[np.searchsorted(found, part)] for part in words], int((times > 0).sum()))
+
+
+class ChunkAutomaton:
+    """The states and arcs that the texts of one chunk need.
+
+    A state is a context of five symbols; its arcs lie side by side. Which
+    symbols have an arc is kept as bits, so the arc of a symbol is found by
+    counting the bits before it.
+    """
+
+    def __init__(self, grams: np.ndarray, costs: np.ndarray):
+        contexts = grams >> np.uint64(8)
+        new = np.diff(contexts, prepend=~np.uint64(0)) != 0
+        self.contexts, state = contexts[new], np.cumsum(new) - 1
+        self.costs = costs
+        after = np.where(grams & np.uint64(255) == END, _START, _suffixes(grams, ORDER - 1))
+        self.next_state = self.find(after)
+        symbol = grams & np.uint64(255)
+        slot = state * 4 + (symbol >> np.uint64(6)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(slot, prepend=-1))
+        self.bits, self.first = np.zeros(4 * len(self.contexts), np.uint64), np.zeros(4 * len(self.contexts), np.int32)
+        self.bits[slot[starts]] = np.bitwise_or.reduceat(np.uint64(1) << (symbol & np.uint64(63)), starts)
+        self.first[slot[starts]] = starts
+
+    def find(self, contexts: np.ndarray) -> np.ndarray:
+        """Number of the state of each context."""
+        return np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1).astype(np.int32)
+
+    def walk(self, read: np.ndarray) -> np.ndarray:
+        """Cost of each symbol of texts that lie side by side, read from left to right.
+
+        An end mark leads back to the start state. Lanes of equal length are
+        walked together: five symbols lead to the same state from anywhere, so
+        those before a lane tell where it begins.
+        """
+        lanes = -(-len(read) // LANE)
+        padded = np.full(5 + lanes * LANE, END, np.uint8)
+        padded[5 : 5 + len(read)] = read
+        context = np.full(lanes, _START)
+        for back in range(5):
+            symbol = padded[back : back + lanes * LANE : LANE].astype(np.uint64)
+            context = np.where(symbol == END, _START, _suffixes(context << np.uint64(8) | symbol, ORDER - 1))
+        state = self.find(context)
+        steps = np.ascontiguousarray(padded[5:].reshape(lanes, LANE).T)
+        quarter, before = steps >> 6, (np.uint64(1) << (np.arange(64, dtype=np.uint64))) - np.uint64(1)
+        out = np.empty((LANE, lanes), np.float32)
+        for step in range(LANE):
+            slot = state.astype(np.int64) * 4 + quarter[step]
+            arc = self.first[slot] + np.bitwise_count(self.bits[slot] & before[steps[step] & 63])
+            out[step], state = self.costs[arc], self.next_state[arc]
+        return out.T.reshape(-1)[: len(read)]
+
+
 def _score_chunks(total: int, kinds: int, texts: int, groups: int):
     floor = total + ALPHA * (kinds + 1)
     end = np.log10((texts + ALPHA) / floor)
 
     def score(table: pa.Table) -> pa.Table:
-        of = lambda name: table[name][0]
-        words = of("words").values.to_numpy().view(np.uint64)
-        counts = np.zeros(len(words), np.int64)
-        if of("known").is_valid:
-            known = of("known").values
-            counts[known.field("place").to_numpy()] = known.field("count").to_numpy()
-        logs = np.log10((counts + ALPHA) / floor)
-        grams = _unpack_grams(of("grams"), of("n_grams").as_py())
-        parts = sorted((part["group"].as_py(), part["costs"].as_py()) for part in of("arcs"))
+        pieces = defaultdict(list)
+        for row, kind in enumerate(table["kind"].to_pylist()):
+            pieces[kind].append((table["part"][row].as_py(), table["size"][row].as_py(), row))
+        of = lambda kind, read: [read(table["data"][row], size) for _, size, row in sorted(pieces[kind])]
+        (grams,), (words,) = of("grams", _unpack_sorted), of("words", _unpack_sorted)
         costs = np.empty(len(grams), np.float32)
-        costs[np.argsort(_groups_of(grams, groups), kind="stable")] = np.frombuffer(b"".join(part for _, part in parts), np.float32)
-        grams, scored = pa.array(grams), []
-        for size, block in zip(of("sizes").as_py(), of("blocks"), strict=True):
-            read = _unpack(block, size, np.uint8)
+        costs[np.argsort(_groups_of(grams, groups), kind="stable")] = np.concatenate(
+            of("costs", lambda data, size: _unpack(data, size, np.float32))
+        )
+        counts = np.concatenate([np.empty(0, np.int64), *of("counts", lambda data, size: _unpack(data, size, np.int64))])
+        logs = np.log10((counts + ALPHA) / floor)
+        automaton, scored = ChunkAutomaton(grams, costs), []
+        for _, size, row in pieces["texts"]:
+            read = _unpack(table["data"][row], size, np.uint8)
             ends = np.flatnonzero(read == END)
-            arcs = pc.index_in(pa.array(symbol_ngrams(read)), grams).to_numpy()
             at, hashes = _find_tokens(read)
             place, bounds = np.searchsorted(words, hashes), np.searchsorted(at, ends)
             by_text = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds], prepend=0)
-            scored.append((
-                np.diff(bounds, prepend=0) + 1,
-                by_text(counts[place] > 0).astype(np.int64) + (texts > 0),
-                by_text(logs[place]) + end,
-                np.add.reduceat(costs[arcs], np.append(0, ends[:-1] + 1), dtype=np.float64),
-            ))
-        made = map(np.concatenate, zip(*scored, strict=True))
-        names = ["key", "held_out", "n_tokens", "n_known", "base_score", "score"]
-        return pa.table([of("keys").values, of("held").values, *made], names)
+            scored.append(pa.table({
+                "key": table["keys"][row].values,
+                "held_out": table["held"][row].values,
+                "n_tokens": np.diff(bounds, prepend=0) + 1,
+                "n_known": by_text(counts[place] > 0).astype(np.int64) + (texts > 0),
+                "base_score": by_text(logs[place]) + end,
+                "score": np.add.reduceat(automaton.walk(read), np.append(0, ends[:-1] + 1), dtype=np.float64),
+            }))
+        return pa.concat_tables(scored)
 
     return score
 
@@ -386,7 +470,8 @@ def language_model_scores(docs: DataFrame, key: str = "doc_id", text: str = "tex
     tokens seen in training; ``train_tokens``; ``base_score``, the smoothed
     word-frequency log10 probability; and ``score``, that of the automaton.
     Null texts count as empty; a null key is never held out; repeated rows are
-    all counted and all scored. Other columns are not returned.
+    all counted and all scored. Keys are whole numbers. Other columns are not
+    returned.
     """
     spark = docs.sparkSession
     held = F.coalesce(F.crc32(F.col(key).cast("string")) % 10 == 0, F.lit(False))
@@ -400,45 +485,45 @@ def language_model_scores(docs: DataFrame, key: str = "doc_id", text: str = "tex
         "gram"
     ).agg(F.sum("count").alias("count")).write.parquet(f"{folder}/short-grams")
     automaton = spark.sparkContext.broadcast(fit_automaton(spark.read.parquet(f"{folder}/short-grams")))
-    texts, grams = chunks.agg(
-        F.coalesce(F.sum(F.size(F.filter("held", lambda held: ~held))), F.lit(0)),
-        F.coalesce(F.sum("n_grams"), F.lit(0)),
-    ).first()
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    in_training = F.aggregate("blocks", F.lit(0), lambda sum, block: sum + F.size(F.filter(block["held"], lambda held: ~held)))
+    texts, trained, words, grams = chunks.agg(total(in_training), total("n_trained"), total("n_words"), total("n_grams")).first()
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), grams // GROUP)
-    arcs = (
+    word_groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), words // GROUP)
+    dealt = "chunk bigint, part int, size int, values binary, counts binary"
+    answered = "chunk bigint, part int, size int, data binary, kinds bigint"
+    costs = (
         chunks.select("chunk", "n_grams", "grams", "gram_counts")
-        .mapInArrow(_deal_grams(groups), "chunk bigint, group int, n_grams int, grams binary, gram_counts binary")
-        .groupBy("group")
-        .applyInArrow(_arc_costs(automaton), "chunk bigint, group int, costs binary")
-        .groupBy("chunk")
-        .agg(F.collect_list(F.struct("group", "costs")).alias("arcs"))
-    )
-
-    listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "item"))
-    totals = (
-        listed.groupBy(F.col("item.words").alias("word")).agg(F.sum("item.counts").alias("count")).filter("count > 0")
+        .mapInArrow(_deal(groups, _groups_of), dealt)
+        .groupBy("part")
+        .applyInArrow(_arc_costs(automaton), answered)
     )
-    totals.write.parquet(f"{folder}/words")
-    totals = spark.read.parquet(f"{folder}/words")
-    kinds, words = totals.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-
-    known = (
-        listed.select("chunk", "place", F.col("item.words").alias("word"))
-        .join(totals, "word")
-        .groupBy("chunk")
-        .agg(F.collect_list(F.struct("place", "count")).alias("known"))
+    chunks.select("chunk", "n_words", "words", "word_counts").mapInArrow(_deal(word_groups, _word_groups), dealt).groupBy(
+        "part"
+    ).applyInArrow(_total_counts, answered).write.option("compression", "none").parquet(f"{folder}/word-counts")
+    counts = spark.read.parquet(f"{folder}/word-counts")
+    kinds = counts.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
+
+    def pieces(kind: str, rows: DataFrame, size: str = "size", data: str = "data", part: str = "part") -> DataFrame:
+        found = {"chunk": F.col("chunk"), "kind": F.lit(kind), "part": F.expr(part), "size": F.col(size), "data": F.col(data)}
+        lists = {name: F.col(name) if name in rows.columns else F.lit(None).cast(of) for name, of in _LISTS.items()}
+        return rows.select(*(column.alias(name) for name, column in (found | lists).items()))
+
+    every = (
+        pieces("texts", chunks.select("chunk", F.inline("blocks")), part="0")
+        .unionByName(pieces("grams", chunks.select("chunk", "n_grams", "grams"), "n_grams", "grams", "0"))
+        .unionByName(pieces("words", chunks.select("chunk", "n_words", "words"), "n_words", "words", "0"))
+        .unionByName(pieces("costs", costs))
+        .unionByName(pieces("counts", counts))
     )
     return (
-        chunks.select("chunk", "keys", "held", "sizes", "blocks", "words", "n_grams", "grams")
-        .join(arcs, "chunk")
-        .join(known, "chunk", "left")
-        .groupBy("chunk")
+        every.groupBy("chunk")
         .applyInArrow(
-            _score_chunks(words + texts, kinds + (texts > 0), texts, groups),
+            _score_chunks(trained + texts, kinds + (texts > 0), texts, groups),
             "key bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double",
         )
         .select(
-            F.col("key").alias(key), "held_out", "n_tokens", "n_known", F.lit(words + texts).cast("bigint").alias("train_tokens"),
+            F.col("key").alias(key), "held_out", "n_tokens", "n_known", F.lit(trained + texts).cast("bigint").alias("train_tokens"),
             "base_score", "score",
         )
     )
