@@ -118,24 +118,23 @@ def _occurrences(search: Search, block: Block, words: Words) -> Iterator[tuple[i
             at += 1
 
 
-def _search_texts(texts: pa.Array, searches: list[Search]) -> tuple[list[int], list[list[int]], list[list[str]]]:
-    """For each text: its number of words, positions of the words that are hit, and the items found."""
-    counts, hits, items = [], [], []
+def _search_texts(texts: pa.Array, searches: list[Search], window: int) -> Iterator[dict]:
+    """For each text: its number of words, positions of the words that are hit, the items found, and whether any is a passage."""
     for block in blocks(texts):
         words = find_words(block, LETTERS_DIGITS, lower=True)
-        size = len(block.bounds) - 1
         hit: dict[int, set[int]] = defaultdict(set)
         found: dict[int, set[str]] = defaultdict(set)
+        counts, passages = np.diff(words.bounds).tolist(), set()
         for search in searches:
             for start, number in _occurrences(search, block, words):
                 text = int(np.searchsorted(words.bounds, start, "right")) - 1
                 offset = start - int(words.bounds[text])
                 hit[text].update(range(offset, offset + search.length))
                 found[text].update(search.items[number])
-        counts += np.diff(words.bounds).tolist()
-        hits += [sorted(hit[text]) if text in hit else [] for text in range(size)]
-        items += [sorted(found[text]) if text in found else [] for text in range(size)]
-    return counts, hits, items
+                if search.length in (window, counts[text]):
+                    passages.add(text)
+        for text, count in enumerate(counts):
+            yield {"n_words": count, "hits": sorted(hit.get(text, ())), "items": sorted(found.get(text, ())), "passage": text in passages}
 
 
 def pattern_groups(
@@ -156,45 +155,45 @@ def find_contamination(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
     window: int = WINDOW, max_patterns: int = 200_000, name: str = "contamination",
 ) -> DataFrame:
-    """Add a struct with ``n_words``, ``n_hit`` (words inside any occurrence) and ``items`` (sorted ids found).
+    """Add a struct with ``n_words``, ``n_hit`` (words inside any occurrence), ``items`` (sorted ids found) and ``passage``.
 
+    ``passage`` says that a whole window occurs, or that a shorter item is the whole text.
     Words are compared lower-cased and without punctuation. Null or empty
     texts have no words and are clean; so is everything if the benchmark has
     no words. Repeated items and repeated documents are each reported.
     """
     docs = docs.drop(name)
     part, kept = unused_name(docs, "found"), docs.columns
-    out = docs.withColumn(part, F.lit(None).cast("struct<n_words: bigint, hits: array<int>, items: array<string>>"))
+    out = docs.withColumn(part, F.lit(None).cast("struct<n_words: bigint, hits: array<int>, items: array<string>, passage: boolean>"))
     first = True
     for searches in pattern_groups(benchmark, item, item_text, window, max_patterns):
-        out, first = _search(out, text, part, searches), False
+        out, first = _search(out, text, part, searches, window), False
     if first:
-        out = _search(out, text, part, [])
+        out = _search(out, text, part, [], window)
     made = F.struct(
         F.col(f"{part}.n_words").alias("n_words"),
         F.size(f"{part}.hits").cast("bigint").alias("n_hit"),
         F.col(f"{part}.items").alias("items"),
+        F.col(f"{part}.passage").alias("passage"),
     )
     return out.select(*(F.col(f"`{column}`") for column in kept), made.alias(name))
 
 
-def _search(docs: DataFrame, text: str, part: str, searches: list[Search]) -> DataFrame:
+def _search(docs: DataFrame, text: str, part: str, searches: list[Search], window: int) -> DataFrame:
     """Search for one more group of patterns and merge what it finds into column ``part``."""
     shared = docs.sparkSession.sparkContext.broadcast(searches)
-    kind = pa.struct([("n_words", pa.int64()), ("hits", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
+    kind = pa.struct([("n_words", pa.int64()), ("hits", pa.list_(pa.int32())), ("items", pa.list_(pa.string())), ("passage", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 place = batch.schema.names.index(part)
-                made = [
-                    {"n_words": count, "hits": hits, "items": items}
-                    for count, hits, items in zip(*_search_texts(batch.column(text), shared.value), strict=True)
-                ]
+                made = list(_search_texts(batch.column(text), shared.value, window))
                 for row, earlier in enumerate(batch.column(place).to_pylist()):
                     if earlier:
                         for key in ("hits", "items"):
                             made[row][key] = sorted({*earlier[key], *made[row][key]})
+                        made[row]["passage"] |= earlier["passage"]
                 columns = list(batch.columns)
                 columns[place] = pa.array(made, kind)
                 yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
@@ -203,9 +202,13 @@ def _search(docs: DataFrame, text: str, part: str, searches: list[Search]) -> Da
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The documents without any benchmark passage, with their columns as they were."""
+    """The documents without any benchmark passage, with their columns as they were.
+
+    An item shorter than a window, such as a single word, occurs in many clean
+    texts; it counts only where it is the whole text.
+    """
     name = unused_name(docs, "contamination")
-    return find_contamination(docs, benchmark, text, name=name).filter(F.col(f"{name}.n_hit") == 0).drop(name)
+    return find_contamination(docs, benchmark, text, name=name).filter(~F.col(f"{name}.passage")).drop(name)
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

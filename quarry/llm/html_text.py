@@ -12,6 +12,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,6 +35,8 @@ TOKEN = re.compile(
     r"|(?P<text>[^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
+#: What hides the rest of a page that has no further ``>``.
+UNENDED = re.compile(r"<(?:!--|(?:script|style|template|noscript|svg|iframe|object)\b)", re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub "
@@ -59,14 +62,47 @@ class PageBlock:
     linked: int
 
 
+@lru_cache(maxsize=100_000)
+def _deeper(path: Path, names: Path) -> Path:
+    """The path with more names; one that adds nothing to the path's vector is left out, so deep pages have short paths."""
+    taken = {_slot(name) for name in path}
+    for name in names:
+        if _slot(name) not in taken:
+            taken.add(_slot(name))
+            path = (*path, name)
+    return path
+
+
+def _slot(name: str) -> int:
+    return zlib.crc32(name.encode()) % PATH_SIZE
+
+
+def _tokens(html: str) -> Iterator[tuple[str | None, str, str | None, str | None]]:
+    """Text, or tag, closing slash and attributes. What follows the last ``>`` holds no tag, so none is sought there."""
+    end, hidden = html.rfind(">") + 1, False
+    for match in TOKEN.finditer(html, 0, end):
+        yield match["text"], (match["tag"] or "").lower(), match["close"], match["attributes"]
+        if match.end() == end:
+            raw, comment = match["raw"], match[0].startswith("<!--")
+            hidden = not re.search("-->$" if comment else rf"</{raw}\s*>$", match[0][4:], re.IGNORECASE | re.DOTALL) if raw or comment else False
+    if end < len(html) and not hidden:
+        rest = UNENDED.search(html, end)
+        yield html[end : rest.start() if rest else len(html)], "", None, None
+
+
 def page_blocks(html: str) -> list[PageBlock]:
     """Text blocks in page order: references decoded, white space made single; unclosed tags are tolerated."""
     found: list[PageBlock] = []
-    stack: list[tuple[str, Path]] = []
+    stack: list[tuple[str, Path, bool]] = [("", (), False)]
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     path: Path = ()
     linked = 0
 
+    def close(place: int) -> None:
+        opened.subtract(tag for tag, *_ in stack[place:])
+        del stack[place:]
+
     def finish() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
@@ -75,34 +111,34 @@ def page_blocks(html: str) -> list[PageBlock]:
         pieces.clear()
         linked = 0
 
-    for match in TOKEN.finditer(html):
-        text, tag = match["text"], (match["tag"] or "").lower()
+    for text, tag, closing, attributes in _tokens(html):
         if text is not None:
             text = unescape(text) if "&" in text else text
             if not pieces:
-                path = tuple(name for _, names in stack for name in names)
+                path = stack[-1][1]
             pieces.append(text)
-            if any(name == "a" for name, _ in stack):
+            if stack[-1][2]:
                 linked += len(text)
             continue
         if not tag:
             continue
         if tag not in INLINE:
             finish()
-        if match["close"]:
-            place = next((at for at in range(len(stack) - 1, -1, -1) if stack[at][0] == tag), None)
-            if place is not None:
-                del stack[place:]
+        if closing:
+            if opened[tag]:
+                close(next(at for at in range(len(stack) - 1, 0, -1) if stack[at][0] == tag))
         elif tag not in VOID:
-            if tag in SELF_ENDING:
-                for at in range(len(stack) - 1, -1, -1):
+            if tag in SELF_ENDING and opened[tag]:
+                for at in range(len(stack) - 1, 0, -1):
                     if stack[at][0] == tag:
-                        del stack[at:]
+                        close(at)
                         break
                     if stack[at][0] not in INLINE:
                         break
-            names = " ".join("".join(part) for part in NAMES.findall(match["attributes"]))
-            stack.append((tag, (tag, *(f".{name}" for name in re.findall(r"[a-z]+", names.lower())))))
+            names = " ".join("".join(part) for part in NAMES.findall(attributes))
+            own = (tag, *(f".{name}" for name in re.findall(r"[a-z]+", names.lower())))
+            stack.append((tag, _deeper(stack[-1][1], own), stack[-1][2] or tag == "a"))
+            opened[tag] += 1
     finish()
     return found
 
@@ -111,7 +147,7 @@ def page_blocks(html: str) -> list[PageBlock]:
 def _path_vector(path: Path) -> np.ndarray:
     out = np.zeros(PATH_SIZE, np.float32)
     for name in path:
-        out[zlib.crc32(name.encode()) % PATH_SIZE] = 1
+        out[_slot(name)] = 1
     return out
 
 

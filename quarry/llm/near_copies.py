@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quarry.llm.components import connected_components
 from quarry.llm.texts import NOT_SPACE, blocks, find_words, mix, unused_name, word_windows
@@ -243,15 +242,20 @@ def near_copy_components(
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
-    """One row of each component of near copies, that with the smallest key; columns stay as they were."""
+    """One row of each component of near copies; columns stay as they were.
+
+    A row is told from others by a hash of its key and text, so different texts
+    survive when their key is null or repeated; of rows that agree in both, one
+    stays. Texts without words are copies of nothing.
+    """
     spark = docs.sparkSession
-    found = near_copy_components(docs, key, text, shingle, percent)
-    found.filter(F.col(key) == F.col("component_id")).select(F.col(key).alias("kept")).distinct().write.parquet(
-        path := f"{job_folder(spark, 'kept-documents')}/keys"
-    )
-    kept = docs.join(spark.read.parquet(path).withColumnRenamed("kept", name := unused_name(docs, "kept")), F.col(key) == F.col(name), "left_semi")
     row = unused_name(docs, "row")
-    return kept.withColumn(row, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(text)))).filter(F.col(row) == 1).drop(row)
+    rows = docs.withColumn(row, F.xxhash64(key, text))
+    found = near_copy_components(rows, row, text, shingle, percent)
+    found.filter(F.col(row) == F.col("component_id")).select(row).distinct().write.parquet(
+        path := f"{job_folder(spark, 'kept-documents')}/rows"
+    )
+    return rows.join(spark.read.parquet(path), row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -34,11 +34,12 @@ from quarry.sources.tables import read_table
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "id", "secret")
 LABELS = ("none", *KINDS)
-MAX_SPAN_WORDS = 5
+#: Longest entities that are looked for; a single word may be longer.
+MAX_SPAN_WORDS, MAX_SPAN_CHARS = 5, 1000
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -51,11 +52,8 @@ Span = tuple[str, int, int]
 
 def passes_luhn(digits: str) -> bool:
     """The checksum of card numbers."""
-    total = 0
-    for place, digit in enumerate(reversed(digits)):
-        value = int(digit) * (1 + place % 2)
-        total += value - 9 * (value > 9)
-    return total % 10 == 0
+    single, doubled = digits[::-2], digits[-2::-2]
+    return sum(n * single.count(str(n)) + (2 * n - 9 * (n > 4)) * doubled.count(str(n)) for n in range(1, 10)) % 10 == 0
 
 
 def _only_digits(text: str) -> str:
@@ -177,6 +175,8 @@ class SpanModel:
         """(first word, end, scores) of every span of up to five words; only single words may be no entity."""
         for end in range(1, len(words) + 1):
             for start in range(max(0, end - MAX_SPAN_WORDS), end):
+                if end - start > 1 and words[end - 1][1] - words[start][0] > MAX_SPAN_CHARS:
+                    continue
                 span = text[words[start][0] : words[end - 1][1]]
                 if end - start == 1 or EVIDENCE.search(span) and "\n" not in span:
                     scores = self.scores(span)

@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+import time
 import zlib
 
 import pytest
@@ -134,6 +135,44 @@ def test_benchmark_passages_are_found_in_every_grouping(spark, docs, rows):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == len(rows)
 
 
+def test_short_items_remove_no_long_text(spark):
+    # Made-up benchmark items: a single word, and twelve words.
+    item = "which of these twelve plain words comes last in the whole row"
+    items = spark.createDataFrame([("short", "yes"), ("long", item), ("none", None)], "item_id string, text string")
+    texts = [(1, f"she said yes and {'went on ' * 30}"), (2, "Yes!"), (3, f"so, {item.upper()}?"), (4, None), (5, "which of these")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    assert {row.doc_id for row in decontamination.drop_contaminated(docs, items).collect()} == {1, 4, 5}
+
+
+def test_copies_go_and_rows_with_odd_keys_stay(spark, rows):
+    texts = dict(rows)
+    table = [(None, texts[0]), (None, texts[5]), (7, texts[20]), (7, texts[21]), (7, texts[21]), (8, texts[2]), (None, None), (9, "")]
+    docs = spark.createDataFrame([(*row, "x") for row in table], "doc_id bigint, text string, row string").repartition(3)
+    kept = near_copies.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    found = collections.Counter(row.text for row in kept.collect())
+    assert found.pop(texts[0], 0) + found.pop(texts[2], 0) == 1
+    assert found == {texts[5]: 1, texts[20]: 1, texts[21]: 1, None: 1, "": 1}
+
+
+def test_long_odd_texts_take_linear_time():
+    started = time.monotonic()
+    model = personal_data.train_span_model()
+    trained = time.monotonic()
+    assert personal_data.pattern_spans("7" * 1_000_000 + ".1.2.3 10.0.0.1") == [("ip", 1_000_007, 1_000_015)]
+    personal_data.personal_spans("a b " + "7" * 1_000_000 + " c d", model)
+    assert [block.text for block in html_text.page_blocks("x" + "<a " * 100_000)] == ["x" + ("<a " * 100_000).strip()]
+    assert len(html_text.page_blocks("<div>x" * 10_000)) == 10_000
+    assert time.monotonic() - trained < 20, trained - started
+
+
+def test_text_after_the_last_tag(spark):
+    texts = lambda html: [block.text for block in html_text.page_blocks(html)]
+    assert texts("a > b <!-- c") == ["a > b"]
+    assert texts("a<script>b</i>c") == texts("a<!-->b") == ["a"]
+    assert texts("<p>a</p><SCRIPT>b</script>c <i") == ["a", "c <i"]
+
+
 def test_personal_data_is_found_and_masked(spark):
     # All addresses, numbers and keys are made up for the test.
     text = "Écrire à jo.doe@mail.example.org, +1 (555) 010-2345 or 10.0.0.300 then 192.0.2.7; password=9f8e7d6c5b4a39281f fin"
