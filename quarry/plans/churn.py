@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics, ordering, profile, sampling
+from quarry.operators.survival import survival_curve
 from quarry.sources.tables import read_table
 from quarry.sources.writer import persist_output, publish
 
@@ -112,6 +113,24 @@ def churn_risk_deciles(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over a view named ``churn_accounts``.
+def churn_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of accounts that stay beyond each account length, with and without an international plan."""
+    curve = survival_curve(churn_accounts(spark, root), "International_plan", "Account_length", F.col("Churn") == "True")
+    return curve.withColumnRenamed("ended", "left_here")
+
+
+ACCOUNT_SURVIVAL_SQL = """
+WITH c AS (
+  SELECT International_plan, Account_length, count(*) AS n, count(*) FILTER (WHERE Churn = 'True') AS left_here
+  FROM churn_accounts GROUP BY ALL),
+r AS (
+  SELECT *, CAST(sum(n) OVER (PARTITION BY International_plan ORDER BY Account_length DESC) AS BIGINT) AS at_risk FROM c)
+SELECT International_plan, Account_length, at_risk, left_here,
+       product(1 - left_here / at_risk) OVER (PARTITION BY International_plan ORDER BY Account_length) AS survival
+FROM r WHERE left_here > 0
+"""
+
+
 def _audit_sql() -> str:
     from quarry.functions.hashing import unit_hash_sql
 

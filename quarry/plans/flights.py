@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_int, strip_space
 from quarry.operators import features, intervals, metrics, profile, quantiles, sampling
+from quarry.operators.drift import distribution_shift
 from quarry.operators.joins import label_presence
 from quarry.sources.tables import read_table
 from quarry.sources.writer import persist_outputs, publish
@@ -246,6 +247,11 @@ def flight_delay_classifier(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, "flight_delay_classifier", delay_classifier_report(spark, root), "summary")
 
 
+def flight_year_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each input of the delay classifier has moved since the first year, to decide when to refit it."""
+    return distribution_shift(typed_flights(flights(spark, root)), "Year", NUMERIC, CATEGORICAL)
+
+
 def flights_in_air(spark: SparkSession, root: str) -> DataFrame:
     """The most flights that each carrier has in the air at once on each day, and the first minute with that number.
 
@@ -348,3 +354,20 @@ counts AS (
 SELECT UniqueCarrier, CAST(moment AS DATE) AS day, max(flying) AS most_in_air, arg_min(moment, (-flying, moment)) AS first_at
 FROM counts GROUP BY ALL
 """
+
+INPUT_DRIFT_SQL = f"""
+WITH v AS (
+  {" UNION ALL ".join(
+    [f"SELECT Year, '{c}' AS feature, CAST({c} AS VARCHAR) AS t, NULL::DOUBLE AS x FROM flights" for c in CATEGORICAL]
+    + [f"SELECT Year, '{c}', NULL, {_INT_TEXT.format(c=f'CAST({c} AS VARCHAR)')} FROM flights" for c in NUMERIC])}),
+years AS (SELECT DISTINCT Year AS y, (SELECT min(Year) FROM flights) AS first FROM flights),
+n AS (
+  SELECT feature, y, t, x, count(*) FILTER (WHERE Year = y) AS n, count(*) FILTER (WHERE Year = first) AS b
+  FROM v, years WHERE y > first AND (t IS NOT NULL OR x IS NOT NULL) GROUP BY ALL),
+r AS (
+  SELECT *, sum(n) OVER u AS up_n, sum(b) OVER u AS up_b, sum(n) OVER a AS all_n, sum(b) OVER a AS all_b FROM n
+  WINDOW u AS (PARTITION BY feature, y ORDER BY x), a AS (PARTITION BY feature, y))
+SELECT feature, y AS Year, CAST(sum(b) AS BIGINT) AS base_records, CAST(sum(n) AS BIGINT) AS year_records,
+       CASE WHEN count(x) > 0 THEN max(abs(up_n / all_n - up_b / all_b)) ELSE sum(abs(n / all_n - b / all_b)) / 2 END AS shift
+FROM r GROUP BY feature, y
+"""

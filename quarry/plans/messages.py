@@ -26,6 +26,7 @@ from quarry.functions.parsing import strip_space
 from quarry.operators import decomposition, metrics, sampling, text
 from quarry.operators import models as models_op
 from quarry.operators.annotate import annotate_partitions
+from quarry.operators.selection import marker_terms
 from quarry.sources.tables import read_table
 from quarry.sources.writer import persist_outputs, publish
 
@@ -205,6 +206,14 @@ def message_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 # Naive Bayes ----------------------------------------------------------------------
 
+def spam_marker_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words whose presence separates spam from ham beyond chance, to choose features and explain the spam filters."""
+    valid = messages(spark, root).select("label", tx.drop_empty(tx.whitespace_tokens("message")).alias("tokens"))
+    return marker_terms(valid, "tokens", F.col("label") == POSITIVE_LABEL).select(
+        F.col("term").alias("token"), F.col("positives").alias("spam_lines"), F.col("negatives").alias("ham_lines"), "chi_square", "selected"
+    )
+
+
 BAYES_SEED = "42"
 
 
