@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from quarry.operators import decomposition
+from quarry.operators import clustering, decomposition
 from quarry.plans import churn, flowers, inventory, lifespan, outlets, pen_digits
 
 
@@ -21,8 +22,6 @@ def test_cluster_selection_laws(spark, medium):
 
 def test_cluster_examples_laws(spark, small):
     data, model = flowers.final_model(spark, small)
-    from quarry.operators import clustering
-
     assigned = {r.flower_id: r.cluster for r in clustering.assign(data, model).collect()}
     ex = flowers.cluster_examples(spark, small).collect()
     for c in set(assigned.values()):
@@ -31,6 +30,20 @@ def test_cluster_examples_laws(spark, small):
         assert shown == members[:4]
 
 
+def test_distances_of_very_wide_sparse_rows(spark):
+    width = 1 << 20
+    slots = [{i % 7 * 1000: 1.0, width - 1: float(i % 5)} for i in range(2000)]
+    df = spark.createDataFrame([(i, Vectors.sparse(width, s)) for i, s in enumerate(slots)], ["id", "features"]).coalesce(2)
+    model = KMeans(k=2, seed=1, maxIter=2).fit(df)
+    assigned = clustering.assign(df, model).select("id", "cluster", "sq_dist").collect()
+    used = [*range(0, 7000, 1000), width - 1]
+    centres = [c[used] for c in model.clusterCenters()]
+    rows = np.array([[slots[r.id].get(j, 0.0) for j in used] for r in assigned])
+    away = np.array([((rows - c) ** 2).sum(axis=1) for c in centres])
+    assert len(assigned) == 2000 and np.allclose([r.sq_dist for r in assigned], away.min(axis=0))
+    assert np.allclose(away[[r.cluster for r in assigned], range(2000)], away.min(axis=0))
+
+
 def test_flower_spectrum_matches_numpy(spark, small):
     pdf = flowers.flowers(spark, small).toPandas()
     x = pdf[flowers.MEASURES].to_numpy()
