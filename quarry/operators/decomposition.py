@@ -2,16 +2,18 @@
 
 Spark's ``PCA`` forms the full covariance matrix (features x features) and
 decomposes it on the driver, which is memory- and time-bound for thousands
-of hashed text features.  Here the top ``k`` components come from a block
-Krylov method: every step multiplies the centred covariance by a
-(features x (k + oversample)) block, which is one distributed pass in which
-each task adds ``x (x . V)`` for its rows; only such blocks (a few MB each)
-are reduced and orthonormalised on the driver.  Rows stay sparse throughout
-and are centred implicitly.
+of hashed text features.  Here the rows are read once, for the sums of
+products of the features that occur together; that table stays distributed
+and stops growing once all pairs have been seen.  The top ``k`` components
+come from a block Krylov method: every step multiplies the centred covariance
+by a (features x (k + oversample)) block in one pass over the table, and only
+such blocks (a few MB each) are orthonormalised on the driver.  Rows stay
+sparse throughout and are centred implicitly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +23,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.models import keep_for_fits
+
 
 @dataclass
 class Components:
@@ -47,35 +51,57 @@ def _row_vectors(values) -> tuple[np.ndarray, np.ndarray] | None:
     return idx, v[idx]
 
 
-def _piece_product(rows: list[tuple[np.ndarray, np.ndarray]], block: np.ndarray, out: np.ndarray) -> None:
-    """Add X^T X B of some non-empty sparse rows to ``out``."""
+def _pair_sums(rows: list[tuple[np.ndarray, np.ndarray]], n: int, most: int = 1 << 22) -> Iterator[pd.DataFrame]:
+    """Sums of x_i x_j over some non-empty sparse rows, each pair of slots once a row; at most about ``most`` pairs at a time."""
     at = np.concatenate([indices for indices, _ in rows])
-    values = np.concatenate([values for _, values in rows])[:, None]
+    values = np.concatenate([values for _, values in rows])
     lengths = np.array([len(indices) for indices, _ in rows])
-    products = np.add.reduceat(values * block[at], np.cumsum(lengths) - lengths)
-    order = np.argsort(at, kind="stable")
-    found, starts = np.unique(at[order], return_index=True)
-    out[found] += np.add.reduceat((values * np.repeat(products, lengths, axis=0))[order], starts)
-
-
-def _gram_block(df: DataFrame, column: str, block: np.ndarray, piece: int = 256) -> np.ndarray:
-    """X^T X B summed over all rows, as (features x block width)."""
-    shared = df.sparkSession.sparkContext.broadcast(block)
+    partners = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(at))  # a slot pairs with itself and the later ones of its row
+    upto = np.cumsum(partners)
+    first = 0
+    while first < len(at):
+        last = max(first + 1, int(np.searchsorted(upto, upto[first] + most)))
+        count = partners[first:last]
+        left = np.repeat(np.arange(first, last), count)
+        right = left + np.arange(len(left)) - np.repeat(np.cumsum(count) - count, count)
+        pairs, place = np.unique(at[left] * n + at[right], return_inverse=True)
+        sums = np.bincount(place, values[left] * values[right])
+        yield pd.DataFrame({"i": (pairs // n).astype("int32"), "j": (pairs % n).astype("int32"), "total": sums})
+        first = last
+
+
+def _gram_rows(df: DataFrame, column: str, n: int) -> DataFrame:
+    """X^T X as one row per slot ``i`` with its non-zero entries; its size depends on the slots, not on the rows of ``df``."""
 
     def partial(batches):
-        total = np.zeros_like(shared.value)
         for pdf in batches:
             rows = [row for row in map(_row_vectors, pdf[column]) if row is not None and len(row[0])]
-            for first in range(0, len(rows), piece):
-                _piece_product(rows[first : first + piece], shared.value, total)
-        found = np.flatnonzero(total.any(axis=1))
-        yield pd.DataFrame({"j": found.astype("int32"), "part": list(total[found])})
+            if rows:
+                yield from _pair_sums(rows, n)
+
+    parts = df.select(column).mapInPandas(partial, "i int, j int, total double")
+    sums = parts.groupBy("i", "j").agg(F.sum("total").alias("total"))
+    mirrored = sums.where("i <> j").select(F.col("j").alias("i"), F.col("i").alias("j"), "total")
+    entries = sums.unionByName(mirrored).groupBy("i").agg(F.collect_list(F.struct("j", "total")).alias("entries"))
+    return entries.select("i", F.col("entries.j").alias("at"), F.col("entries.total").alias("totals"))
+
+
+def _gram_block(gram: DataFrame, block: np.ndarray, piece: int = 256) -> np.ndarray:
+    """X^T X B as (features x block width), from the rows of X^T X."""
+    shared = gram.sparkSession.sparkContext.broadcast(block)
+
+    def product(batches):
+        for pdf in batches:
+            for first in range(0, len(pdf), piece):
+                some = pdf.iloc[first : first + piece]
+                dense = np.zeros((len(some), len(shared.value)))
+                for row, at, totals in zip(dense, some["at"], some["totals"]):
+                    row[at] = totals
+                yield pd.DataFrame({"i": some["i"], "part": list(dense @ shared.value)})
 
-    parts = df.select(column).mapInPandas(partial, "j int, part array<double>")
-    summed = parts.groupBy("j").agg(Summarizer.sum(array_to_vector("part")).alias("part"))
     out = np.zeros_like(block)
-    for r in summed.collect():
-        out[r.j] = r.part.toArray()
+    for r in gram.mapInPandas(product, "i int, part array<double>").collect():
+        out[r.i] = r.part
     shared.unpersist()
     return out
 
@@ -96,9 +122,10 @@ def fit_components(
     total = float(stats["variance"].toArray().sum())
     m = int(stats["count"])
     n = mean.shape[0]
+    gram = keep_for_fits(_gram_rows(df, column, n))
 
     def cov_times(block: np.ndarray) -> np.ndarray:
-        g = _gram_block(df, column, block)
+        g = _gram_block(gram, block)
         return (g - m * np.outer(mean, mean @ block)) / max(m - 1, 1)
 
     block, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((n, min(n, k + oversample))))
@@ -120,6 +147,7 @@ def fit_components(
         if not block.shape[1]:
             break
         block, _ = np.linalg.qr(block - basis @ (basis.T @ block))
+    gram.unpersist()
     signs = np.sign(loadings[np.argmax(np.abs(loadings), axis=0), np.arange(loadings.shape[1])])
     loadings = loadings * np.where(signs == 0, 1.0, signs)
     return Components(mean, loadings, np.maximum(vals, 0.0), total)

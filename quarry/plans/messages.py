@@ -480,7 +480,7 @@ COMPONENTS = 100
 def pca_classifier_report(spark: SparkSession, root: str, k: int = COMPONENTS) -> dict[str, DataFrame]:
     """TF-IDF reduced to the top-k components of centred train rows, then logistic.
 
-    Components come from distributed subspace iteration on the sparse train
+    Components come from distributed subspace iteration over the sparse train
     rows; train and test rows are centred with the train mean and projected
     with the same loadings.
     """
@@ -497,9 +497,9 @@ def pca_classifier_report(spark: SparkSession, root: str, k: int = COMPONENTS) -
     comps = decomposition.fit_components(tr, "tfidf", k)
     train_rows = decomposition.project(tr, "tfidf", comps).cache()
     model = LogisticRegression(regParam=0.001).fit(train_rows)
-    scored = model.transform(decomposition.project(te, "tfidf", comps)).withColumn(
-        "_score", metrics.positive_score("probability")
-    )
+    scored = model.transform(decomposition.project(te, "tfidf", comps)).select(
+        "label", "prediction", metrics.positive_score("probability").alias("_score")
+    ).cache()
     roc, _ = metrics.curve_areas(scored, "label", "_score")
     summary = metrics.binary_confusion(scored).select(
         "test_rows", "accuracy", F.lit(roc).alias("roc_auc"), F.lit(comps.explained).alias("explained")
@@ -507,6 +507,7 @@ def pca_classifier_report(spark: SparkSession, root: str, k: int = COMPONENTS) -
     summary = spark.createDataFrame(summary.collect(), summary.schema)  # one report row, before unpersisting
     tr.unpersist()
     train_rows.unpersist()
+    scored.unpersist()
     split.unpersist()
     return {"summary": summary}
 

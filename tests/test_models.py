@@ -85,6 +85,13 @@ def test_components_settle_on_a_slowly_falling_spectrum(spark):
     assert np.allclose(np.abs((leading * comps.loadings).sum(axis=0)), 1, atol=1e-6)
 
 
+def test_components_where_a_task_has_no_rows(spark):
+    df = spark.createDataFrame([(Vectors.sparse(4, {0: 3.0, 2: 1.0}),), (Vectors.sparse(4, {2: 2.0}),), (Vectors.sparse(4, {}),)], ["v"])
+    comps = decomposition.fit_components(df.where("v IS NULL").union(df.coalesce(1)), "v", 2)
+    dense = np.array([[3, 0, 1, 0], [0, 0, 2, 0], [0, 0, 0, 0]])
+    assert np.allclose(comps.variances, np.linalg.eigvalsh(np.cov(dense, rowvar=False))[::-1][:2])
+
+
 def test_classifier_reports_laws(spark, small):
     rows = flowers.flower_classifier_comparison(spark, small).collect()
     assert len(rows) == 6 and len({r.test_rows for r in rows}) == 1
