@@ -46,6 +46,17 @@ def py_lines(small):
     return _py_lines(small)
 
 
+def test_split_for_fits_has_few_partitions(spark, small):
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        split, train, test = msg.split_messages(spark, small)
+        assert train.count() + test.count() == msg.messages(spark, small).count()
+        assert split.rdd.getNumPartitions() <= max(8, 2 * spark.sparkContext.defaultParallelism)
+        split.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def test_parse_matches_python_rules(spark, small, py_lines):
     valid, bad = py_lines
     got_valid, got_bad = msg.parse_lines(msg.sms_lines(spark, small))
