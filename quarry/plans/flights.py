@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_int, strip_space
-from quarry.operators import features, intervals, metrics, profile, quantiles, sampling
+from quarry.operators import features, intervals, metrics, models, profile, quantiles, sampling
 from quarry.operators.drift import distribution_shift
 from quarry.operators.joins import label_presence
 from quarry.sources.tables import read_table
@@ -188,18 +188,17 @@ def delay_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
     input) and ``confusion`` (actual rows, predicted columns).
     """
     typed = typed_flights(split_records(flights(spark, root)))
-    train, test = (
-        typed.where((F.col("split") == side) & F.col("ArrDelay").isNotNull()).select(*CATEGORICAL, *NUMERIC, delay_flag().alias("label"))
-        for side in ("train", "test")
+    records = models.keep_for_fits(
+        typed.where(F.col("ArrDelay").isNotNull()).select("split", *CATEGORICAL, *NUMERIC, delay_flag().alias("label"))
     )
-    train = train.cache()
+    train, test = (records.where(F.col("split") == side).drop("split") for side in ("train", "test"))
     indexers = [features.category_indexer(CATEGORICAL, "skip")]
     assembler = VectorAssembler(
         inputCols=[f"{c}Indexed" for c in CATEGORICAL] + NUMERIC, outputCol="features", handleInvalid="skip"
     )
     lr = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8)
     model = Pipeline(stages=[*indexers, assembler, OneVsRest(classifier=lr, parallelism=2)]).fit(train)
-    scored = model.transform(test)
+    scored = model.transform(test).select("label", "prediction").cache()
     quality = metrics.multiclass_summary(scored)
     train_labels = train.select("label").distinct()
     test_labels = test.select("label").distinct()
@@ -216,7 +215,7 @@ def delay_classifier_report(spark: SparkSession, root: str) -> dict[str, DataFra
         "profile": profile.numeric_profile(typed, profile.numeric_columns(typed)),
         "confusion": metrics.confusion_counts(scored),
         "model": model,
-        "cached": [train],
+        "cached": [records, scored],
     }
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering, decomposition
-from quarry.plans import churn, flowers, inventory, lifespan, outlets, pen_digits
+from quarry.plans import churn, flights, flowers, inventory, lifespan, outlets, pen_digits
 
 
 def test_cluster_selection_laws(spark, medium):
@@ -44,6 +44,14 @@ def test_distances_of_very_wide_sparse_rows(spark):
     assert np.allclose(away[[r.cluster for r in assigned], range(2000)], away.min(axis=0))
 
 
+def test_delay_figures_share_one_scoring(spark, small):
+    report = flights.delay_classifier_report(spark, small)
+    assert all("InMemoryTableScan" in report[t]._jdf.queryExecution().toString() for t in ("summary", "confusion", "one_side_labels"))
+    assert sum(r["count"] for r in report["confusion"].collect()) == report["summary"].first().test_rows
+    for cached in report["cached"]:
+        cached.unpersist()
+
+
 def test_flower_spectrum_matches_numpy(spark, small):
     pdf = flowers.flowers(spark, small).toPandas()
     x = pdf[flowers.MEASURES].to_numpy()
