@@ -27,77 +27,107 @@ from quarry.sources.tables import read_table
 
 #: A space between two visible characters, where byte-level pre-tokenizers always start a new word.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
-_WIDE_GAP = re.compile(r"\s | \s")
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 22
 KNOWN_WORDS = 1 << 19
+#: Longer words, such as whole texts in scripts without spaces, are not remembered.
+LONGEST_KNOWN = 64
 OUTPUT_PIECES = 1024
 
 #: How byte-level tokenizers write bytes as characters: visible ones as themselves, the others from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARACTERS = {byte: 256 + at for at, byte in enumerate(byte for byte in range(256) if byte not in _VISIBLE)}
+_SPACE = chr(_BYTE_CHARACTERS[32])
 
+#: White space of one byte, bytes that may end a visible character, and white space of two and of three bytes.
+_BLANK = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
+_INK = (np.arange(256) > 32) & (np.arange(256) != 127)
+_WIDE_BLANKS = [[int.from_bytes(chr(at).encode()) for at in span if chr(at).isspace()] for span in (range(128, 2048), range(2048, 55296))]
 
-def _words(text: str) -> list[str]:
-    """The text without the spaces at which it can be cut."""
-    if text[:1].isspace() or text[-1:].isspace() or _WIDE_GAP.search(text):
-        return _CUT.split(text)
-    return text.split(" ")
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text where white space follows a visible character, and a new word always starts."""
+    starts = np.flatnonzero(_BLANK[data[1:]] & _INK[data[:-1]]) + 1
+    wide = np.flatnonzero(data[starts - 1] > 127)
+    last, before, first = (data[starts[wide] - back].astype(np.int32) for back in (1, 2, 3))
+    two, three = _WIDE_BLANKS
+    blank = np.isin(before << 8 | last, two) | np.isin(first << 16 | before << 8 | last, three)
+    return np.delete(starts, wide[blank])
 
 
 class WordEncoder:
-    """Token ids of texts, as little-endian unsigned 32-bit numbers; a word met before isn't encoded again."""
+    """Token ids of texts, as little-endian unsigned 32-bit numbers.
+
+    Each distinct word of a block of texts is looked up once, and one met before isn't encoded again.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        #: Words that follow a space, and words that open a text or a line.
+        #: Ids of words with the white space before them.
         self.known: dict[str, bytes] = {}
-        self.opening: dict[str, bytes] = {}
-        self.line_break = self._ids("\n")
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Ids of each whole text, in order. Texts are read in blocks of about a million characters."""
+        """Ids of each whole text, in order. Texts are read in blocks of about four million characters."""
+        block, chars = [], 0
         for text in texts:
-            parts, start = [], 0
-            while cut := _CUT.search(text, start + BLOCK_CHARS):
-                parts.append(self._part(text[start : cut.start()]))
-                start = cut.start()
-            yield b"".join([*parts, self._part(text[start:])])
-
-    def _part(self, text: str) -> bytes:
-        known, (first, *words) = self.known, _words(text)
-        for kept in (known, self.opening):
-            if len(kept) > KNOWN_WORDS:
-                kept.clear()
-        return self._ids(first) + b"".join([known.get(word) or self._learn(word) for word in words])
+            if chars + len(text) > BLOCK_CHARS:
+                yield from self._block(block)
+                block, chars = [], 0
+            if len(text) > BLOCK_CHARS:
+                yield b"".join([ids for part in self._parts(text) for ids in self._block([part])])
+            else:
+                block.append(text)
+                chars += len(text)
+        yield from self._block(block)
+
+    def _parts(self, text: str) -> Iterator[str]:
+        start = 0
+        while cut := _CUT.search(text, start + BLOCK_CHARS):
+            yield text[start : cut.start()]
+            start = cut.start()
+        yield text[start:]
+
+    def _block(self, texts: list[str]) -> Iterator[bytes]:
+        column = pa.array(texts, pa.large_string())
+        ends = np.frombuffer(column.buffers()[1], np.int64)[: len(texts) + 1] if texts else np.zeros(1, np.int64)
+        data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[: ends[-1]]
+        if not len(data):
+            yield from [b""] * len(texts)
+            return
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[word_starts(data)] = cuts[ends] = True
+        starts = np.flatnonzero(cuts)
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), column.buffers()[2]).dictionary_encode()
+        known, distinct = self.known, words.dictionary.to_numpy(zero_copy_only=False)
+        ids = [known.get(word) or self._learn(word) for word in distinct]
+        if len(known) > KNOWN_WORDS:
+            self.known = {word: found for word, found in zip(distinct, ids, strict=True) if len(word) <= LONGEST_KNOWN}
+        found = pa.array(ids, pa.large_binary()).take(words.indices)
+        places = np.frombuffer(found.buffers()[1], np.int64)[np.searchsorted(starts, ends)].tolist()
+        tokens = found.buffers()[2].to_pybytes()
+        for first, last in zip(places[:-1], places[1:], strict=True):
+            yield tokens[first:last]
 
     def _learn(self, word: str) -> bytes:
-        """Ids of a word after a space. Line breaks between visible characters are tokens of their own."""
-        first, *others = word.split("\n")
-        if others and [first, *others] == word.split():
-            lines = [self.line_break + (self.opening.get(other) or self._open(other)) for other in others]
-            return (self.known.get(first) or self._learn(first)) + b"".join(lines)
-        self.known[word] = ids = self._plain_ids(word, chr(_BYTE_CHARACTERS[32])) or self._ids(" " + word)
+        """Ids of a new word. A line break before it and stops after it are tokens of their own."""
+        known = self.known
+        letters = word[1:] if word[0] == " " else word
+        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
+            # Latin letters need no further splitting.
+            spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            tokens = self.model.tokenize(spelled if letters is word else _SPACE + spelled)
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        elif word[0] == "\n" and len(word) > 1 and not word[1].isspace():
+            ids = (known.get("\n") or self._learn("\n")) + (known.get(word[1:]) or self._learn(word[1:]))
+        elif (stem := letters.rstrip(".,;:!?")) != letters and stem.isalpha():
+            at = len(stem) - len(letters)
+            ids = (known.get(word[:at]) or self._learn(word[:at])) + (known.get(word[at:]) or self._learn(word[at:]))
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(word) <= LONGEST_KNOWN:
+            known[word] = ids
         return ids
 
-    def _open(self, word: str) -> bytes:
-        self.opening[word] = ids = self._plain_ids(word, "") or self._ids(word)
-        return ids
-
-    def _plain_ids(self, word: str, before: str) -> bytes | None:
-        """Ids of Latin letters with or without a stop at the end, which need no further splitting; else None."""
-        letters = word.rstrip(".,;:!?")
-        if not letters.isalpha() or max(letters) >= "\u0250":
-            return None
-        spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-        tokens = self.model.tokenize(before + spelled)
-        if stop := word[len(letters) :]:
-            tokens += self.model.tokenize(stop)
-        return array("I", [token.id for token in tokens]).tobytes()
-
-    def _ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -40,6 +41,26 @@ def test_words_encoded_alone_give_the_ids_of_the_text(monkeypatch, block):
     assert list(packing.WordEncoder(_definition()).encode(texts)) == expected
 
 
+@pytest.mark.parametrize("block", [40, 1 << 20])
+def test_white_space_of_every_kind_gives_the_ids_of_the_text(monkeypatch, block):
+    monkeypatch.setattr(packing, "BLOCK_CHARS", block)
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 5)
+    rng = random.Random(2)
+    characters = "ab,1'\u00e0\u00e9\u4e2d\u200b\x00\x1c\x7f\x85\xa0\u2003\u2028\u3000\t\r\n  "
+    texts = ["".join(rng.choice(characters) for _ in range(rng.randint(0, 60))) for _ in range(400)]
+    plain = Tokenizer.from_str(_definition())
+    expected = [np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert list(packing.WordEncoder(_definition()).encode(texts)) == expected
+
+
+def test_a_word_is_encoded_once_whatever_stands_around_it():
+    encoder = packing.WordEncoder(_definition())
+    model, calls = encoder.model, []
+    encoder.model = SimpleNamespace(tokenize=lambda word: calls.append(word) or model.tokenize(word))
+    assert len(list(encoder.encode(["x ab, ab. ab! ab\nab", "ab, x ab; ab"]))) == 2
+    assert calls and len(calls) == len(set(calls))
+
+
 def test_pieces_cover_each_document_once(spark, tmp_path):
     texts = _odd_texts()
     rows = [(None if at == 5 else at, text, "x", 0) for at, text in enumerate(texts)]
